@@ -206,6 +206,275 @@ FROM (SELECT *, CASE characteristic WHEN 'А' THEN 1 WHEN 'П' THEN -1 END AS s
 """
 
 
+POSTING_SIDE_TOTALS_SQL = """
+WITH cr AS (SELECT oper_date, credit_account_rk AS account_rk, sum(credit_amount) AS a, count(*) AS n
+            FROM gl_postings GROUP BY 1, 2),
+     db AS (SELECT oper_date, debet_account_rk AS account_rk, sum(debet_amount) AS a, count(*) AS n
+            FROM gl_postings GROUP BY 1, 2)
+SELECT coalesce(cr.oper_date, db.oper_date) AS oper_date, coalesce(cr.account_rk, db.account_rk) AS account_rk,
+       CAST(coalesce(cr.a, 0) AS DECIMAL(23,8)) AS credit_amount, CAST(coalesce(db.a, 0) AS DECIMAL(23,8)) AS debet_amount,
+       coalesce(cr.n, 0) AS credit_postings, coalesce(db.n, 0) AS debet_postings
+FROM cr FULL OUTER JOIN db ON cr.oper_date = db.oper_date AND cr.account_rk = db.account_rk
+"""
+
+UNMATCHED_POSTING_ACCOUNTS_SQL = """
+WITH named AS (SELECT credit_account_rk AS a FROM gl_postings
+               UNION ALL
+               SELECT debet_account_rk FROM gl_postings WHERE debet_account_rk IS DISTINCT FROM credit_account_rk),
+     c AS (SELECT a AS account_rk, count(*) AS postings FROM named GROUP BY 1),
+     x AS (SELECT c.*, EXISTS (SELECT 1 FROM acct_balance b WHERE b.account_rk = c.account_rk) AS in_snapshots,
+                  EXISTS (SELECT 1 FROM acct_versions v WHERE v.account_rk = c.account_rk) AS in_versions FROM c)
+SELECT * FROM x WHERE NOT in_snapshots OR NOT in_versions
+"""
+
+POSTINGS_FOR_ACCOUNTS_SQL = """
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, src_file, loaded_at
+FROM gl_postings WHERE credit_account_rk IN (7002, 7003) OR debet_account_rk IN (7002, 7003)
+"""
+
+_SETTLEMENT_PREFIX = """(SELECT substr(account_number, 1, 5) FROM acct_versions WHERE account_rk = 7001
+ ORDER BY data_actual_date DESC LIMIT 1)"""
+
+ACCOUNTS_BY_PREFIX_SQL = f"""
+SELECT data_actual_date, data_actual_end_date, account_rk, account_number, char_type, currency_rk, currency_code
+FROM acct_versions WHERE starts_with(account_number, {_SETTLEMENT_PREFIX})
+"""
+
+INTERLEDGER_FLOWS_SQL = """
+WITH p AS (SELECT *, row_number() OVER () AS rid FROM gl_postings),
+c AS (SELECT p.rid, arg_max(substr(v.account_number, 1, 5), v.data_actual_date) AS pre
+      FROM p JOIN acct_versions v ON v.account_rk = p.credit_account_rk
+       AND v.data_actual_date <= p.oper_date AND p.oper_date <= v.data_actual_end_date GROUP BY p.rid),
+d AS (SELECT p.rid, arg_max(substr(v.account_number, 1, 5), v.data_actual_date) AS pre
+      FROM p JOIN acct_versions v ON v.account_rk = p.debet_account_rk
+       AND v.data_actual_date <= p.oper_date AND p.oper_date <= v.data_actual_end_date GROUP BY p.rid)
+SELECT CAST(date_trunc('month', p.oper_date) AS DATE) AS month, c.pre AS credit_prefix, d.pre AS debet_prefix,
+       count(*) AS postings, CAST(coalesce(sum(p.credit_amount), 0) AS DECIMAL(23,8)) AS credit_amount,
+       CAST(coalesce(sum(p.debet_amount), 0) AS DECIMAL(23,8)) AS debet_amount
+FROM p LEFT JOIN c USING (rid) LEFT JOIN d USING (rid) GROUP BY 1, 2, 3
+"""
+
+TOP_ACCOUNTS_BY_TURNOVER_SQL = "WITH t AS (" + TURNOVER_RANGE_SQL + """),
+m AS (SELECT CAST(date_trunc('month', on_date) AS DATE) AS month, account_rk,
+             CAST(sum(debet_amount_rub + credit_amount_rub) AS DECIMAL(23,8)) AS turnover_rub FROM t GROUP BY 1, 2)
+SELECT month, CAST(rk AS INTEGER) AS rank, account_rk, turnover_rub FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY turnover_rub DESC, account_rk) AS rk FROM m)
+WHERE rk <= 10
+"""
+
+LATE_POSTING_DAYS_SQL = """
+SELECT oper_date, count(*) FILTER (WHERE late) AS late_postings,
+       count(DISTINCT src_file) FILTER (WHERE late) AS late_files, max(loaded_at) AS last_loaded_at,
+       CAST(max(CASE WHEN late THEN CAST(loaded_at AS DATE) - oper_date END) AS INTEGER) AS max_delay_days
+FROM (SELECT *, loaded_at >= CAST(oper_date + 1 AS TIMESTAMPTZ) AS late FROM gl_postings)
+GROUP BY 1 HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+DUPLICATE_POSTINGS_SQL = """
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, src_file, loaded_at,
+       count(*) AS copies
+FROM gl_postings GROUP BY ALL HAVING count(*) > 1
+"""
+
+POSTING_FILES_SUMMARY_SQL = """
+SELECT src_file, count(*) AS row_count, min(oper_date) AS first_oper_date, max(oper_date) AS last_oper_date,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(*) FILTER (WHERE loaded_at >= CAST(oper_date + 1 AS TIMESTAMPTZ)) AS late_rows,
+       count(*) FILTER (WHERE credit_amount IS NULL OR debet_amount IS NULL) AS null_amount_rows
+FROM gl_postings GROUP BY 1
+"""
+
+HEAVY_HITTER_ACCOUNTS_SQL = """
+WITH named AS (SELECT credit_account_rk AS a FROM gl_postings
+               UNION ALL
+               SELECT debet_account_rk FROM gl_postings WHERE debet_account_rk IS DISTINCT FROM credit_account_rk),
+     n AS (SELECT count(*) AS n FROM gl_postings)
+SELECT a AS account_rk, count(*) AS postings, count(*) / max(n.n) AS share
+FROM named, n GROUP BY 1 HAVING count(*) >= 0.01 * max(n.n)
+"""
+
+VALID_ACCOUNTS_ON_SQL = """
+SELECT data_actual_date, data_actual_end_date, account_rk, account_number, char_type, currency_rk, currency_code
+FROM (SELECT *, row_number() OVER (PARTITION BY account_rk ORDER BY data_actual_date DESC) AS rn FROM acct_versions
+      WHERE data_actual_date <= DATE '2018-01-20' AND DATE '2018-01-20' <= data_actual_end_date) WHERE rn = 1
+"""
+
+ACCOUNT_VERSION_ISSUES_SQL = """
+WITH o AS (SELECT *, lag(data_actual_end_date) OVER w AS pe, lag(char_type) OVER w AS pt FROM acct_versions
+           WINDOW w AS (PARTITION BY account_rk ORDER BY data_actual_date, data_actual_end_date, char_type)),
+g AS (SELECT account_rk, count(*) AS versions, count(*) FILTER (WHERE data_actual_date <= pe) AS "overlaps",
+             count(*) FILTER (WHERE data_actual_date > pe + 1) AS gaps,
+             count(*) FILTER (WHERE pt IS NOT NULL AND char_type <> pt) AS type_changes,
+             bool_or(char_type IS NULL OR char_type NOT IN ('А', 'П')) AS unknown_type
+      FROM o GROUP BY 1)
+SELECT * FROM g WHERE "overlaps" > 0 OR gaps > 0 OR type_changes > 0 OR unknown_type
+"""
+
+RATE_RANGE_ISSUES_SQL = """
+WITH r AS (SELECT DISTINCT currency_rk, data_actual_date AS s, data_actual_end_date AS e FROM fx_rates),
+o AS (SELECT *, lag(e) OVER w AS pe, lag(s) OVER w AS ps FROM r
+      WINDOW w AS (PARTITION BY currency_rk ORDER BY s, e NULLS FIRST))
+SELECT currency_rk, 'gap' AS issue, pe AS from_date, s - 1 AS to_date FROM o
+WHERE ps IS NOT NULL AND pe IS NOT NULL AND s > pe
+UNION ALL
+SELECT currency_rk, 'overlap', s,
+       CASE WHEN pe IS NULL AND e IS NULL THEN NULL
+            WHEN pe IS NULL THEN e - 1 WHEN e IS NULL THEN pe - 1 ELSE least(pe, e) - 1 END
+FROM o WHERE ps IS NOT NULL AND (pe IS NULL OR s < pe)
+UNION ALL
+SELECT DISTINCT currency_rk, 'none', CAST(NULL AS DATE), CAST(NULL AS DATE) FROM acct_versions
+WHERE currency_rk NOT IN (SELECT currency_rk FROM fx_rates WHERE currency_rk IS NOT NULL)
+"""
+
+_LATEST_VERSION = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_rk
+   ORDER BY data_actual_date DESC) AS rn FROM acct_versions) WHERE rn = 1)"""
+
+SNAPSHOT_CURRENCY_CONFLICTS_SQL = f"""
+SELECT b.on_date, b.account_rk, b.currency_rk AS snapshot_currency_rk, l.currency_rk AS account_currency_rk
+FROM acct_balance b JOIN {_LATEST_VERSION} l USING (account_rk)
+WHERE b.currency_rk IS NULL OR b.currency_rk <> l.currency_rk
+"""
+
+ATTACH_LEDGER_SQL = """
+WITH a AS (SELECT account_rk, substr(account_number, 1, 5) AS la FROM (
+             SELECT *, row_number() OVER (PARTITION BY account_rk
+               ORDER BY (data_actual_date <= DATE '2018-01-31') DESC, data_actual_date DESC) AS rn
+             FROM acct_versions) WHERE rn = 1),
+l AS (SELECT CAST(ledger_account AS VARCHAR) AS k, chapter, ledger_account_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY ledger_account
+          ORDER BY (start_date <= DATE '2018-01-31') DESC, start_date DESC) AS rn FROM ledger_chart) WHERE rn = 1)
+SELECT a.account_rk, a.la AS ledger_account, l.chapter, l.ledger_account_name, l.k IS NOT NULL AS matched
+FROM a LEFT JOIN l ON l.k = a.la
+"""
+
+TURNOVER_CONTROL_TOTALS_SQL = "WITH t AS (" + TURNOVER_RANGE_SQL + f"""),
+lp AS (SELECT account_rk, substr(account_number, 1, 5) AS prefix FROM {_LATEST_VERSION})
+SELECT lp.prefix, CAST(sum(t.debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub,
+       CAST(sum(t.credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub,
+       count(DISTINCT t.account_rk) AS accounts
+FROM t LEFT JOIN lp USING (account_rk) GROUP BY 1
+"""
+
+SNAPSHOT_BALANCE_BREAKS_SQL = "WITH m AS (" + BALANCE_RANGE_SQL + """)
+SELECT s.on_date, s.account_rk, CAST(s.balance_out AS DECIMAL(23,8)) AS snapshot_balance,
+       m.balance_out AS mart_balance, CAST(s.balance_out - m.balance_out AS DECIMAL(23,8)) AS difference,
+       (s.balance_out - m.balance_out) = 0 AS matches
+FROM acct_balance s LEFT JOIN m USING (on_date, account_rk)
+WHERE s.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
+"""
+
+CURRENCY_SPLIT_BALANCES_SQL = "WITH m AS (" + BALANCE_RANGE_SQL + """),
+v AS (SELECT m.on_date, m.account_rk, m.balance_out_rub,
+             arg_max(substr(a.account_number, 1, 5), a.data_actual_date) AS pre,
+             arg_max(a.currency_code, a.data_actual_date) AS code
+      FROM m LEFT JOIN acct_versions a ON a.account_rk = m.account_rk AND a.data_actual_date <= m.on_date
+      GROUP BY 1, 2, 3),
+g AS (SELECT on_date, pre AS prefix,
+             CAST(coalesce(sum(CASE WHEN code IN ('810', '643') THEN balance_out_rub END), 0) AS DECIMAL(23,8)) AS balance_rub,
+             CAST(coalesce(sum(CASE WHEN code IS NOT NULL AND code NOT IN ('810', '643') THEN balance_out_rub END), 0) AS DECIMAL(23,8)) AS balance_val,
+             CAST(coalesce(sum(balance_out_rub), 0) AS DECIMAL(23,8)) AS balance_total
+      FROM v GROUP BY 1, 2)
+SELECT *, CAST(round(balance_total * 0.001, 8) AS DECIMAL(23,8)) AS r_balance_total FROM g
+"""
+
+_JAN_BALANCE = "WITH " + _balance_body(SPAN_LO, "DATE '2018-01-31'") + f"""
+SELECT b.on_date, b.account_rk, b.balance_out, {_rub('b.balance_out', 'r.reduced_cource')} AS balance_out_rub
+FROM bal b LEFT JOIN rate_day r ON r.currency_rk = b.currency_rk AND r.on_date = b.on_date
+"""
+
+LEDGER_PREFIX_CHECK_SQL = f"""
+WITH acct AS (
+  SELECT DISTINCT account_rk, CASE WHEN currency_code IN ('810', '643') THEN 'rub' ELSE 'val' END AS split
+  FROM acct_versions WHERE starts_with(account_number, {_SETTLEMENT_PREFIX})
+  UNION
+  SELECT DISTINCT account_rk, 'all' FROM acct_versions WHERE starts_with(account_number, {_SETTLEMENT_PREFIX})),
+seed AS ({SEED_SQL}),
+t AS ({TURNOVER_RANGE_SQL}),
+b AS ({_JAN_BALANCE}),
+splits AS (SELECT * FROM (VALUES ('rub'), ('val'), ('all')) v(split))
+SELECT s.split,
+  (SELECT CAST(sum(x.balance_out) AS DECIMAL(23,8)) FROM seed x JOIN acct a USING (account_rk) WHERE a.split = s.split) AS opening_balance,
+  (SELECT CAST(sum(x.balance_out_rub) AS DECIMAL(23,8)) FROM seed x JOIN acct a USING (account_rk) WHERE a.split = s.split) AS opening_balance_rub,
+  (SELECT CAST(sum(x.debet_amount_rub) AS DECIMAL(23,8)) FROM t x JOIN acct a USING (account_rk)
+    WHERE a.split = s.split AND x.on_date <= DATE '2018-01-31') AS debet_rub,
+  (SELECT CAST(sum(x.credit_amount_rub) AS DECIMAL(23,8)) FROM t x JOIN acct a USING (account_rk)
+    WHERE a.split = s.split AND x.on_date <= DATE '2018-01-31') AS credit_rub,
+  (SELECT CAST(sum(x.balance_out) AS DECIMAL(23,8)) FROM b x JOIN acct a USING (account_rk)
+    WHERE a.split = s.split AND x.on_date = DATE '2018-01-31') AS closing_balance,
+  (SELECT CAST(sum(x.balance_out_rub) AS DECIMAL(23,8)) FROM b x JOIN acct a USING (account_rk)
+    WHERE a.split = s.split AND x.on_date = DATE '2018-01-31') AS closing_balance_rub
+FROM splits s
+"""
+
+LOAN_HOLIDAY_INFO_SQL = """
+SELECT d.deal_rk, h.effective_from_date, h.effective_to_date, d.agreement_rk, d.account_rk, d.client_rk,
+       d.department_rk, d.product_rk, p.product_name, d.deal_type_cd, d.deal_start_date, d.deal_name,
+       d.deal_num AS deal_number, CAST(d.deal_sum AS DECIMAL(23,8)) AS deal_sum, h.loan_holiday_type_cd,
+       h.loan_holiday_start_date, h.loan_holiday_finish_date, h.loan_holiday_fact_finish_date,
+       h.loan_holiday_finish_flg, h.loan_holiday_last_possible_date
+FROM loan_deals d
+LEFT JOIN loan_holidays h ON h.deal_rk = d.deal_rk AND h.effective_from_date = d.effective_from_date
+LEFT JOIN loan_products p ON p.product_rk = d.product_rk AND p.effective_from_date = d.effective_from_date
+"""
+
+DEAL_VERSIONS_ON_SQL = """
+SELECT DISTINCT * FROM loan_deals
+WHERE effective_from_date <= DATE '2023-06-30' AND DATE '2023-06-30' <= effective_to_date
+"""
+
+LOAN_VERSION_MISMATCHES_SQL = """
+WITH v AS (SELECT DISTINCT deal_rk, effective_from_date, product_rk FROM loan_deals),
+x AS (SELECT v.*,
+        (SELECT count(*) FROM loan_holidays h WHERE h.deal_rk = v.deal_rk
+           AND h.effective_from_date = v.effective_from_date) AS holidays_same,
+        (SELECT count(*) FROM loan_holidays h WHERE h.deal_rk = v.deal_rk
+           AND (h.effective_from_date IS NULL OR v.effective_from_date IS NULL
+                OR h.effective_from_date <> v.effective_from_date)) AS holidays_other,
+        EXISTS (SELECT 1 FROM loan_products p WHERE p.product_rk = v.product_rk
+                  AND p.effective_from_date = v.effective_from_date) AS product_same,
+        EXISTS (SELECT 1 FROM loan_products p WHERE p.product_rk = v.product_rk) AS product_known
+      FROM v)
+SELECT * FROM x WHERE (holidays_other > 0 AND holidays_same = 0) OR (product_known AND NOT product_same)
+"""
+
+HOLIDAY_SUMMARY_BY_PRODUCT_SQL = "WITH m AS (" + LOAN_HOLIDAY_INFO_SQL + """),
+h AS (SELECT product_rk, loan_holiday_type_cd, deal_rk, loan_holiday_start_date,
+             coalesce(bool_or(loan_holiday_finish_flg), false) AS fin
+      FROM m WHERE loan_holiday_start_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT product_rk, loan_holiday_type_cd, count(DISTINCT deal_rk) AS deals, count(*) AS holidays,
+       count(*) FILTER (WHERE fin) AS finished
+FROM h GROUP BY 1, 2
+"""
+
+EVENT_DURATIONS_SQL = """
+SELECT event_id, log_id, table_name, status, message, start_time, end_time,
+       CASE WHEN end_time IS NOT NULL AND start_time IS NOT NULL THEN end_time - start_time END AS duration
+FROM load_log
+"""
+
+RUN_HISTORY_SQL = """
+WITH e AS (SELECT *, coalesce(end_time, start_time) AS t FROM load_log),
+l AS (SELECT log_id, status, message FROM (
+        SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY t DESC NULLS LAST, event_id DESC) AS rn FROM e)
+      WHERE rn = 1),
+g AS (SELECT log_id, min(table_name) AS table_name, min(start_time) AS start_time, max(end_time) AS end_time
+      FROM load_log GROUP BY 1)
+SELECT g.log_id, g.table_name, g.start_time, g.end_time, l.status, l.message,
+       g.end_time - g.start_time AS duration
+FROM g JOIN l USING (log_id)
+"""
+
+RUN_SUMMARY_BY_TABLE_SQL = "WITH h AS (" + RUN_HISTORY_SQL + """)
+SELECT table_name, count(*) AS runs,
+       count(*) FILTER (WHERE status IN ('Success', 'COMPLETED')) AS succeeded,
+       count(*) FILTER (WHERE status IN ('Failed', 'FAILED')) AS failed,
+       count(*) FILTER (WHERE status = 'No Data') AS no_data,
+       count(*) FILTER (WHERE status IN ('In Progress', 'STARTED')) AS unfinished,
+       to_microseconds(CAST(sum(epoch_us(end_time) - epoch_us(start_time)) AS BIGINT)) AS total_duration
+FROM h GROUP BY 1
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "fill_turnover_range": TURNOVER_RANGE_SQL,
@@ -219,4 +488,30 @@ def oracle_queries() -> dict[str, str]:
         "form_101_quarter": FORM_101_QUARTER_SQL,
         "form_101_odd_date": FORM_101_ODD_DATE_SQL,
         "form_101_rouble_identity": FORM_101_ROUBLE_IDENTITY_SQL,
+        "posting_side_totals": POSTING_SIDE_TOTALS_SQL,
+        "unmatched_posting_accounts": UNMATCHED_POSTING_ACCOUNTS_SQL,
+        "postings_for_accounts": POSTINGS_FOR_ACCOUNTS_SQL,
+        "accounts_by_prefix": ACCOUNTS_BY_PREFIX_SQL,
+        "interledger_flows": INTERLEDGER_FLOWS_SQL,
+        "top_accounts_by_turnover": TOP_ACCOUNTS_BY_TURNOVER_SQL,
+        "late_posting_days": LATE_POSTING_DAYS_SQL,
+        "duplicate_postings": DUPLICATE_POSTINGS_SQL,
+        "posting_files_summary": POSTING_FILES_SUMMARY_SQL,
+        "heavy_hitter_accounts": HEAVY_HITTER_ACCOUNTS_SQL,
+        "valid_accounts_on": VALID_ACCOUNTS_ON_SQL,
+        "account_version_issues": ACCOUNT_VERSION_ISSUES_SQL,
+        "rate_range_issues": RATE_RANGE_ISSUES_SQL,
+        "snapshot_currency_conflicts": SNAPSHOT_CURRENCY_CONFLICTS_SQL,
+        "attach_ledger": ATTACH_LEDGER_SQL,
+        "turnover_control_totals": TURNOVER_CONTROL_TOTALS_SQL,
+        "snapshot_balance_breaks": SNAPSHOT_BALANCE_BREAKS_SQL,
+        "currency_split_balances": CURRENCY_SPLIT_BALANCES_SQL,
+        "ledger_prefix_check": LEDGER_PREFIX_CHECK_SQL,
+        "refresh_loan_holiday_info": LOAN_HOLIDAY_INFO_SQL,
+        "deal_versions_on": DEAL_VERSIONS_ON_SQL,
+        "loan_version_mismatches": LOAN_VERSION_MISMATCHES_SQL,
+        "holiday_summary_by_product": HOLIDAY_SUMMARY_BY_PRODUCT_SQL,
+        "event_durations": EVENT_DURATIONS_SQL,
+        "run_history": RUN_HISTORY_SQL,
+        "run_summary_by_table": RUN_SUMMARY_BY_TABLE_SQL,
     }

@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators import balance as bal
-from ledgerline.operators import form101, turnover
+from ledgerline.operators import controls, form101, loans, runlog, turnover
+from ledgerline.operators import postings as post
 from ledgerline.operators.temporal import lit_date
 from ledgerline.plans import marts
 from ledgerline.plans.marts import BALANCE, REPORT, SPAN_END, SPAN_START, TURNOVER
@@ -154,3 +155,180 @@ def form_101_odd_date(spark: SparkSession, root: str) -> DataFrame:
 def form_101_rouble_identity(spark: SparkSession, root: str) -> DataFrame:
     """Closing rouble balance against opening plus or minus turnover."""
     return form101.rouble_identity(form_101_for(_src(spark, root), REPORT_DATE))
+
+
+# --- postings -----------------------------------------------------------------
+
+
+SETTLEMENT_ACCOUNT = 7001
+
+
+def posting_side_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw per-day, per-account side totals over all postings."""
+    return post.posting_side_totals(_src(spark, root).gl_postings)
+
+
+def unmatched_posting_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Posting accounts unknown to the snapshots or the account dimension."""
+    src = _src(spark, root)
+    return post.unmatched_posting_accounts(src.gl_postings, src.acct_balance, src.acct_versions)
+
+
+def postings_for_accounts(spark: SparkSession, root: str, accounts: tuple[int, ...] = (7002, 7003)) -> DataFrame:
+    """Every posting that touches a listed account."""
+    return post.postings_for_accounts(_src(spark, root).gl_postings, list(accounts))
+
+
+def settlement_prefix(src: Tables, account_rk: int = SETTLEMENT_ACCOUNT) -> str | None:
+    """Ledger prefix of an account's latest version (a single value)."""
+    row = (src.acct_versions.where(F.col("account_rk") == account_rk)
+           .orderBy(F.col("data_actual_date").desc()).select("account_number").first())
+    return None if row is None or row.account_number is None else row.account_number[:5]
+
+
+def accounts_by_prefix(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+    """Account versions under a ledger prefix, by version date then account."""
+    src = _src(spark, root)
+    prefix = prefix if prefix is not None else settlement_prefix(src)
+    v = src.acct_versions
+    if prefix is None:
+        return v.limit(0)
+    return v.where(F.col("account_number").startswith(prefix)).orderBy("data_actual_date", "account_rk")
+
+
+def interledger_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly money flows between ledger prefixes."""
+    src = _src(spark, root)
+    return post.interledger_flows(src.gl_postings, src.acct_versions)
+
+
+def top_accounts_by_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the ten accounts with the largest rouble turnover."""
+    return post.top_accounts_by_turnover(turnover_mart(_src(spark, root)))
+
+
+def late_posting_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days that received postings after they closed."""
+    return post.late_posting_days(_src(spark, root).gl_postings)
+
+
+def duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of identical posting rows."""
+    return post.duplicate_postings(_src(spark, root).gl_postings)
+
+
+def posting_files_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting source file summary."""
+    return post.posting_files_summary(_src(spark, root).gl_postings)
+
+
+def approx_active_accounts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active accounts per day."""
+    return post.approx_active_accounts_daily(_src(spark, root).gl_postings)
+
+
+def approx_posting_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate monthly quantiles of credit amounts."""
+    return post.approx_posting_amount_quantiles(_src(spark, root).gl_postings)
+
+
+def heavy_hitter_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts on at least 1% of postings."""
+    return post.heavy_hitter_accounts(_src(spark, root).gl_postings)
+
+
+# --- controls -----------------------------------------------------------------
+
+def valid_accounts_on(spark: SparkSession, root: str, day: dt.date = dt.date(2018, 1, 20)) -> DataFrame:
+    """The account dimension as of one day."""
+    return controls.valid_accounts_on(_src(spark, root).acct_versions, day)
+
+
+def account_version_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with overlapping, gapped, retyped or unknown-type versions."""
+    return controls.account_version_issues(_src(spark, root).acct_versions)
+
+
+def rate_range_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps and overlaps in rate ranges; currencies without any rate."""
+    src = _src(spark, root)
+    return controls.rate_range_issues(src.fx_rates, src.acct_versions)
+
+
+def snapshot_currency_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots whose currency disagrees with the account's."""
+    src = _src(spark, root)
+    return controls.snapshot_currency_conflicts(src.acct_balance, src.acct_versions)
+
+
+def attach_ledger(spark: SparkSession, root: str, day: dt.date = dt.date(2018, 1, 31)) -> DataFrame:
+    """Each account with its ledger chapter and name."""
+    src = _src(spark, root)
+    return controls.attach_ledger(src.acct_versions, src.ledger_chart, day)
+
+
+def turnover_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rouble turnover control totals per ledger prefix."""
+    src = _src(spark, root)
+    return controls.turnover_control_totals(turnover_mart(src), src.acct_versions)
+
+
+def snapshot_balance_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """In-span snapshots against rolled-forward balances."""
+    src = _src(spark, root)
+    return controls.snapshot_balance_breaks(src.acct_balance, balance_mart(src), SPAN_START, SPAN_END)
+
+
+def currency_split_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Daily balances per ledger prefix split by currency."""
+    src = _src(spark, root)
+    return controls.currency_split_balances(balance_mart(src), src.acct_versions, SPAN_START, SPAN_END)
+
+
+def ledger_prefix_check(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+    """Opening, turnover and closing control sums for one ledger prefix over
+    January 2018."""
+    src = _src(spark, root)
+    prefix = prefix if prefix is not None else settlement_prefix(src)
+    lo, hi = SPAN_START, dt.date(2018, 1, 31)
+    return controls.ledger_prefix_check(spark, src.acct_versions, seed_mart(src), turnover_mart(src, lo, hi),
+                                        balance_mart(src, lo, hi), prefix or "", lo, hi)
+
+
+# --- loans ----------------------------------------------------------------------
+
+def loan_mart(src: Tables) -> DataFrame:
+    return loans.loan_holiday_info(src.loan_deals, src.loan_holidays, src.loan_products)
+
+
+def deal_versions_on(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 6, 30)) -> DataFrame:
+    """Distinct deal versions in force on one day."""
+    return loans.deal_versions_on(_src(spark, root).loan_deals, day)
+
+
+def loan_version_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Deal versions whose holidays or product sit under other dates."""
+    src = _src(spark, root)
+    return loans.loan_version_mismatches(src.loan_deals, src.loan_holidays, src.loan_products)
+
+
+def holiday_summary_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Deals, holidays and finished holidays per product and holiday type."""
+    return loans.holiday_summary_by_product(loan_mart(_src(spark, root)))
+
+
+# --- run log ----------------------------------------------------------------------
+
+def event_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Each run-log event with its duration."""
+    return runlog.event_durations(_src(spark, root).load_log)
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run from the run-log events."""
+    return runlog.run_history(_src(spark, root).load_log)
+
+
+def run_summary_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """Run outcomes and total run time per table."""
+    return runlog.run_summary_by_table(runlog.run_history(_src(spark, root).load_log))
