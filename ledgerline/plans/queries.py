@@ -15,13 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators import balance as bal
-from ledgerline.operators import controls, form101, loans, runlog, turnover
+from ledgerline.operators import cleanse, controls, form101, loans, reconcile, runlog, turnover
 from ledgerline.operators import postings as post
 from ledgerline.operators.temporal import lit_date
-from ledgerline.plans import marts
+from ledgerline.plans import loads, marts
 from ledgerline.plans.marts import BALANCE, REPORT, SPAN_END, SPAN_START, TURNOVER
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import fresh_warehouse
+from ledgerline.schemas import ALL_TARGETS
+from ledgerline.sources import extracts
 from ledgerline.sources.tables import Tables
 
 SEED_DAY = SPAN_START - dt.timedelta(days=1)
@@ -332,3 +334,151 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
 def run_summary_by_table(spark: SparkSession, root: str) -> DataFrame:
     """Run outcomes and total run time per table."""
     return runlog.run_summary_by_table(runlog.run_history(_src(spark, root).load_log))
+
+
+# --- extracts -------------------------------------------------------------------
+
+def _lines(src: Tables) -> DataFrame:
+    return src.extract_lines
+
+
+def read_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Every extract data line as a map of header name to field text."""
+    return extracts.read_extract(_lines(_src(spark, root)))
+
+
+def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Target, charset, BOM, line ends, separator and size of each file."""
+    return extracts.extract_manifest(_lines(_src(spark, root)))
+
+
+def extract_header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Header columns present, missing and unknown per file."""
+    return extracts.extract_header_check(_lines(_src(spark, root)))
+
+
+def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    """Lines kept by the first-line-per-raw-key rule."""
+    recs = extracts.records(_lines(_src(spark, root)))
+    return cleanse.dedup_keep_first(recs).select("file_name", "line_no")
+
+
+def cast_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct date texts of the core extracts and their parsed dates."""
+    return cleanse.cast_dates(extracts.records(_lines(_src(spark, root))))
+
+
+def cast_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct numeric texts of the core extracts and their exact values."""
+    return cleanse.cast_numbers(extracts.records(_lines(_src(spark, root))))
+
+
+def normalize_currency_code(spark: SparkSession, root: str) -> DataFrame:
+    """Currency code texts and their normalised integer form."""
+    return cleanse.normalize_currency_code(extracts.records(_lines(_src(spark, root))))
+
+
+def conform_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Constraint violation counts per core target and rule."""
+    return cleanse.conform_violations(extracts.records(_lines(_src(spark, root))))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected core lines, written to the quarantine table."""
+    wh = _wh(spark, "quarantine")
+    wh.overwrite(cleanse.quarantine(extracts.records(_lines(_src(spark, root)))), loads.QUARANTINE)
+    return wh.read(loads.QUARANTINE)
+
+
+def _current(src: Tables, target: str) -> DataFrame:
+    return getattr(src, loads.table_for(target)).select(*ALL_TARGETS[target].columns)
+
+
+def _load(spark: SparkSession, root: str, target: str) -> DataFrame:
+    src, wh = _src(spark, root), _wh(spark, f"load-{target}")
+    res = loads.load_target(wh, _lines(src), _current(src, target), target)
+    if res.status != "Success":
+        raise RuntimeError(res.message)
+    return wh.read(res.table).select(*ALL_TARGETS[target].columns)
+
+
+def load_balance_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot table after loading the balance extracts."""
+    return _load(spark, root, "ft_balance_f")
+
+
+def load_account_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Account dimension after loading the account extracts."""
+    return _load(spark, root, "md_account_d")
+
+
+def load_posting_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Posting table replaced by the posting extracts."""
+    return _load(spark, root, "ft_posting_f")
+
+
+def load_currency_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Currency dimension after loading the currency extracts."""
+    return _load(spark, root, "md_currency_d")
+
+
+def load_rate_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Rate dimension after loading the rate extracts."""
+    return _load(spark, root, "md_exchange_rate_d")
+
+
+def load_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Chart of accounts after loading its partial extract."""
+    return _load(spark, root, "md_ledger_account_s")
+
+
+def load_product_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Product table after appending the missing extract rows."""
+    return _load(spark, root, "product_info")
+
+
+def load_deal_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Deal table after appending the missing extract rows."""
+    return _load(spark, root, "deal_info")
+
+
+def load_all_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every target independently; a status row per target."""
+    src, wh = _src(spark, root), _wh(spark, "load-all")
+    current = {t: _current(src, t) for t in ALL_TARGETS}
+    results = loads.load_all(wh, _lines(src), current)
+    rows = [(r.table if r.target != "ft_posting_f" else "gl_postings", r.status, r.rows_before, r.rows_after,
+             r.rejected) for r in results]
+    return spark.createDataFrame(rows, "target string, status string, rows_before bigint, rows_after bigint, "
+                                       "rejected bigint")
+
+
+def upsert_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted, updated and unchanged keys per balance and account file."""
+    src = _src(spark, root)
+    recs = extracts.records(_lines(src))
+    parts = []
+    for target in ("ft_balance_f", "md_account_d"):
+        spec = ALL_TARGETS[target]
+        accepted = cleanse.checked(recs, target).where(F.col("reason").isNull())
+        parts.append(reconcile.change_counts(_current(src, target), accepted, spec))
+    return parts[0].unionByName(parts[1])
+
+
+def _extract_rows(src: Tables, target: str) -> DataFrame:
+    spec = ALL_TARGETS[target]
+    return cleanse.typed(extracts.records(_lines(src)), target).select(*spec.columns)
+
+
+def diff_products(spark: SparkSession, root: str) -> DataFrame:
+    """Two-way difference between the product extract and table."""
+    src = _src(spark, root)
+    cols = ALL_TARGETS["product_info"].columns
+    return reconcile.table_diff(_extract_rows(src, "product_info"), src.loan_products, cols)
+
+
+def diff_deals(spark: SparkSession, root: str) -> DataFrame:
+    """Two-way difference between the deal extract and table."""
+    src = _src(spark, root)
+    cols = ALL_TARGETS["deal_info"].columns
+    return reconcile.table_diff(_extract_rows(src, "deal_info"), src.loan_deals, cols)
