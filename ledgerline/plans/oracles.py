@@ -475,6 +475,31 @@ FROM h GROUP BY 1
 """
 
 
+MONTH_END_CLOSE_SQL = _form_101_sql(["DATE '2018-04-01'"], "DATE '2018-03-31'")
+
+_FIELDS_AS_TEXT = ", ".join(
+    ["coalesce(strftime(from_date, '%Y-%m-%d'), '')", "coalesce(strftime(to_date, '%Y-%m-%d'), '')",
+     "coalesce(chapter, '')", "coalesce(ledger_account, '')", "coalesce(characteristic, '')"]
+    + [f"coalesce(CAST({m} AS VARCHAR), '')" for m in
+       [x for fam in _MEASURES for x in (fam, "r_" + fam)]])
+
+EXPORT_FORM_101_CSV_SQL = "WITH f AS (" + FORM_101_SQL + """)
+SELECT 'from_date;to_date;chapter;ledger_account;characteristic;""" + ";".join(
+    x for fam in _MEASURES for x in (fam, "r_" + fam)) + """' AS line
+UNION ALL
+SELECT concat_ws(';', """ + _FIELDS_AS_TEXT + """) FROM f
+"""
+
+_LATE_DAYS = """(SELECT DISTINCT oper_date FROM gl_postings
+  WHERE loaded_at >= TIMESTAMPTZ '2018-02-05 00:00:00+00'
+    AND oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31')"""
+
+RESTATE_LATE_TURNOVER_SQL = "SELECT * FROM (" + TURNOVER_RANGE_SQL + ") WHERE on_date IN " + _LATE_DAYS
+
+RESTATE_LATE_BALANCES_SQL = ("SELECT * FROM (" + BALANCE_RANGE_SQL + ") WHERE on_date >= (SELECT min(oper_date) FROM "
+                             + _LATE_DAYS + ")")
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "fill_turnover_range": TURNOVER_RANGE_SQL,
@@ -514,4 +539,9 @@ def oracle_queries() -> dict[str, str]:
         "event_durations": EVENT_DURATIONS_SQL,
         "run_history": RUN_HISTORY_SQL,
         "run_summary_by_table": RUN_SUMMARY_BY_TABLE_SQL,
+        "month_end_close": MONTH_END_CLOSE_SQL,
+        "export_form_101_csv": EXPORT_FORM_101_CSV_SQL,
+        "import_form_101_csv": FORM_101_SQL,
+        "restate_late_turnover": RESTATE_LATE_TURNOVER_SQL,
+        "restate_late_balances": RESTATE_LATE_BALANCES_SQL,
     }

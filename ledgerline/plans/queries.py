@@ -18,7 +18,7 @@ from ledgerline.operators import balance as bal
 from ledgerline.operators import cleanse, controls, form101, loans, reconcile, runlog, turnover
 from ledgerline.operators import postings as post
 from ledgerline.operators.temporal import lit_date
-from ledgerline.plans import loads, marts
+from ledgerline.plans import loads, loan_repair, marts, reports
 from ledgerline.plans.marts import BALANCE, REPORT, SPAN_END, SPAN_START, TURNOVER
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import fresh_warehouse
@@ -482,3 +482,100 @@ def diff_deals(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     cols = ALL_TARGETS["deal_info"].columns
     return reconcile.table_diff(_extract_rows(src, "deal_info"), src.loan_deals, cols)
+
+
+# --- loan jobs --------------------------------------------------------------------
+
+def _loan_warehouse(spark: SparkSession, src: Tables, label: str) -> Warehouse:
+    """A fresh warehouse holding copies of the source loan tables."""
+    wh = _wh(spark, label)
+    for name in ("loan_deals", "loan_holidays", "loan_products"):
+        wh.overwrite(getattr(src, name), name)
+    return wh
+
+
+def refresh_loan_holiday_info(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the payment-holiday mart, full replace."""
+    src = _src(spark, root)
+    wh = _loan_warehouse(spark, src, "loans")
+    loan_repair.refresh_loan_holiday_info(wh)
+    return loan_repair.read_mart(wh)
+
+
+def reconcile_loan_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Repair run: snapshots, diffs, backfill from the extracts, then the
+    rebuilt holiday mart."""
+    src = _src(spark, root)
+    wh = _loan_warehouse(spark, src, "loan-repair")
+    loan_repair.reconcile_loans(wh, _extract_rows(src, "deal_info"), _extract_rows(src, "product_info"))
+    return loan_repair.read_mart(wh)
+
+
+# --- report files and chains ----------------------------------------------------------
+
+def _report_warehouse(spark: SparkSession, src: Tables, report_date: dt.date, label: str) -> tuple[Warehouse, tuple]:
+    wh = _wh(spark, label)
+    _, hi = form101.reporting_period(report_date)
+    _build_marts(src, wh, hi)
+    return wh, marts.fill_form_101(src, wh, report_date)
+
+
+def export_form_101_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the Form 101 export file for report date 2018-02-01."""
+    src = _src(spark, root)
+    wh, period = _report_warehouse(spark, src, REPORT_DATE, "export")
+    path = wh.path("exports/f101")
+    status = reports.export_form_101_csv(wh, period, path)
+    if status != "Success":
+        return spark.createDataFrame([], "line string")
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def import_form_101_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The report copy table after re-importing the 2018-02-01 export."""
+    src = _src(spark, root)
+    wh, period = _report_warehouse(spark, src, REPORT_DATE, "import")
+    path = wh.path("exports/f101")
+    reports.export_form_101_csv(wh, period, path)
+    reports.import_form_101_csv(wh, path)
+    return marts.read_report(wh, marts.REPORT_COPY)
+
+
+def month_end_close(spark: SparkSession, root: str) -> DataFrame:
+    """The March 2018 close: marts, Form 101 for 2018-04-01, export and import."""
+    src, wh = _src(spark, root), _wh(spark, "close")
+    period = reports.month_end_close(src, wh, dt.date(2018, 4, 1), wh.path("exports/f101"))
+    return reports.report_rows(wh, period)
+
+
+BUILD_TIME = dt.datetime(2018, 2, 5, tzinfo=dt.timezone.utc)
+
+
+def _built_before(spark: SparkSession, src: Tables, label: str, built_at: dt.datetime) -> Warehouse:
+    """A warehouse whose marts were built at ``built_at``: from the postings
+    that had arrived by then."""
+    wh = _wh(spark, label)
+    early = src.gl_postings.where(F.col("loaded_at") < F.lit(built_at))
+    marts.fill_turnover(src, wh, SPAN_START, SPAN_END, postings=early)
+    marts.seed_balances(src, wh, SEED_DAY)
+    marts.fill_balances(src, wh, SPAN_START, SPAN_END, postings=early)
+    return wh
+
+
+def restate_late_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover rows of the days restated after the marts built on
+    2018-02-05 received late postings."""
+    src = _src(spark, root)
+    wh = _built_before(spark, src, "restate-turnover", BUILD_TIME)
+    days = reports.restate_late(src, wh, BUILD_TIME, SPAN_START, SPAN_END)
+    return marts.read_mart(wh, TURNOVER).where(F.col("on_date").isin(*[lit_date(d) for d in days]))
+
+
+def restate_late_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Balance rows from the first day with late postings to the span end."""
+    src = _src(spark, root)
+    wh = _built_before(spark, src, "restate-balances", BUILD_TIME)
+    days = reports.restate_late(src, wh, BUILD_TIME, SPAN_START, SPAN_END)
+    if not days:
+        return marts.read_mart(wh, BALANCE).limit(0)
+    return marts.read_mart(wh, BALANCE, days[0], SPAN_END)
