@@ -23,7 +23,7 @@ from ledgerline.plans.marts import BALANCE, REPORT, SPAN_END, SPAN_START, TURNOV
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import fresh_warehouse
 from ledgerline.schemas import ALL_TARGETS
-from ledgerline.sources import extracts
+from ledgerline.sources import encoding, extracts
 from ledgerline.sources.tables import Tables
 
 SEED_DAY = SPAN_START - dt.timedelta(days=1)
@@ -347,6 +347,11 @@ def read_extract(spark: SparkSession, root: str) -> DataFrame:
     return extracts.read_extract(_lines(_src(spark, root)))
 
 
+def guess_file_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Each extract line decoded with its file's guessed charset."""
+    return encoding.guess_file_encoding(_lines(_src(spark, root)))
+
+
 def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Target, charset, BOM, line ends, separator and size of each file."""
     return extracts.extract_manifest(_lines(_src(spark, root)))
