@@ -56,13 +56,15 @@ def drop_trailing_cr(text: Column) -> Column:
     return F.regexp_replace(text, "\r$", "")
 
 
-def split_fields(text: Column, sep: Column | str) -> Column:
+def split_fields(text: Column, sep: str) -> Column:
     """Fields of one CSV line as an array, with '"' quoting: a quoted field
     may contain the separator, and a doubled quote inside it stands for one
     quote. Unquoted fields are kept verbatim; empty fields become NULL."""
-    sep_col = F.lit(sep) if isinstance(sep, str) else sep
-    pattern = F.concat(F.lit("(?:^|"), sep_col, F.lit(')("(?:[^"]|"")*"|[^'), sep_col, F.lit("]*)"))
-    raw = F.regexp_extract_all(text, pattern, F.lit(1))
+    # Every field is matched together with the separator before it (the
+    # line gets one in front), so no match is empty and an empty first
+    # field cannot make the scan skip a character.
+    pattern = F.lit(sep + '("(?:[^"]|"")*"|[^' + sep + ']*)')
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), text), pattern, F.lit(1))
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

@@ -108,3 +108,18 @@ def test_upsert_matches_sequential_load(ds, spark, target):
     acc_df = cleanse.checked(extracts.records(lines), target).where(F.col("reason").isNull())
     got = reconcile.upsert(current, acc_df, spec)
     assert_same_rows(rows_of(got), n(want), f"upsert {target}")
+
+
+# Made-up lines for the test, not real extract data.
+@pytest.mark.parametrize("text,sep,want", [
+    (";21132;renamed;2008-01-01", ";", [None, "21132", "renamed", "2008-01-01"]),
+    ('a;"b;c";""', ";", ["a", "b;c", None]),
+    ('x,"say ""hi""",', ",", ["x", 'say "hi"', None]),
+    ("", ";", [None]),
+    (";;", ";", [None, None, None]),
+    (" lead; trail ", ";", [" lead", " trail "]),
+])
+def test_split_fields(spark, text, sep, want):
+    from ledgerline.functions.text import split_fields
+    got = spark.createDataFrame([(text,)], "t string").select(split_fields(F.col("t"), sep).alias("v")).first().v
+    assert got == want
