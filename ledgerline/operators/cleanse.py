@@ -180,3 +180,18 @@ def quarantine(recs: DataFrame) -> DataFrame:
     parts = [checked(recs, t).where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.lit(t).alias("target"), "reason", "line_text") for t in CORE_TARGETS]
     return _union(parts)
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Column names in lower case."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def validate(df: DataFrame, checks: dict[str, Column]) -> dict[str, int]:
+    """Counts the rows breaking each named check (a column that is true for
+    a good row) in one aggregate; a loader fails when any count is
+    positive."""
+    if not checks:
+        return {}
+    row = df.agg(*[F.count_if(~F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()]).first()
+    return {name: int(row[name]) for name in checks}

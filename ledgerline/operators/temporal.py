@@ -60,3 +60,13 @@ def expand_to_days(df: DataFrame, start: str, end: str, lo: dt.date, hi: dt.date
     last_day = F.least(F.coalesce(last, lit_date(hi)), lit_date(hi))
     days = F.when(first_day <= last_day, F.sequence(first_day, last_day))
     return df.select("*", F.explode(days).alias(out))
+
+
+def period_slice(df: DataFrame, start: dt.date, end: dt.date, accounts: list[int] | None = None,
+                 day_col: str = "on_date") -> DataFrame:
+    """Rows of ``[start, end]`` (inclusive), optionally only of the listed
+    accounts, in day then account order."""
+    out = df.where(F.col(day_col).between(lit_date(start), lit_date(end)))
+    if accounts is not None:
+        out = out.where(F.col("account_rk").isin(*accounts))
+    return out.orderBy(day_col, "account_rk")

@@ -92,7 +92,9 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
             if bad:
                 raise LoadFailed(f"{bad} currency code(s) are not numeric")
         result, rejected = prepare(lines, current, target)
-        wh.overwrite(result, table)
+        # Staged first: ``current`` may be the target table itself, which
+        # cannot be overwritten while it is being read.
+        wh.overwrite(wh.stage(result, f"load-{target}"), table)
         n_rejected = 0
         if target not in LOAN_TARGETS:
             rejected = wh.stage(rejected, f"rejected-{target}")

@@ -500,6 +500,20 @@ RESTATE_LATE_BALANCES_SQL = ("SELECT * FROM (" + BALANCE_RANGE_SQL + ") WHERE on
                              + _LATE_DAYS + ")")
 
 
+BALANCE_CONTROL_TOTALS_SQL = "WITH b AS (" + _JAN_BALANCE + """)
+SELECT CAST(sum(balance_out) AS DECIMAL(23,8)) AS balance_out, CAST(sum(balance_out_rub) AS DECIMAL(23,8)) AS balance_out_rub
+FROM b WHERE on_date = DATE '2018-01-31' AND account_rk IN (7001, 7002, 7003)
+"""
+
+TURNOVER_BY_CURRENCY_DAILY_SQL = "WITH t AS (" + TURNOVER_RANGE_SQL + """),
+c AS (SELECT account_rk, currency_rk FROM (SELECT account_rk, currency_rk,
+        row_number() OVER (PARTITION BY account_rk ORDER BY on_date DESC) AS rn FROM acct_balance) WHERE rn = 1)
+SELECT t.on_date, c.currency_rk, CAST(sum(t.debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub,
+       CAST(sum(t.credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub, count(*) AS accounts
+FROM t LEFT JOIN c USING (account_rk) GROUP BY 1, 2
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "fill_turnover_range": TURNOVER_RANGE_SQL,
@@ -544,4 +558,6 @@ def oracle_queries() -> dict[str, str]:
         "import_form_101_csv": FORM_101_SQL,
         "restate_late_turnover": RESTATE_LATE_TURNOVER_SQL,
         "restate_late_balances": RESTATE_LATE_BALANCES_SQL,
+        "balance_control_totals": BALANCE_CONTROL_TOTALS_SQL,
+        "turnover_by_currency_daily": TURNOVER_BY_CURRENCY_DAILY_SQL,
     }

@@ -297,6 +297,22 @@ def ledger_prefix_check(spark: SparkSession, root: str, prefix: str | None = Non
                                         balance_mart(src, lo, hi), prefix or "", lo, hi)
 
 
+SETTLEMENT_ACCOUNTS = (7001, 7002, 7003)
+
+
+def balance_control_totals(spark: SparkSession, root: str, day: dt.date = dt.date(2018, 1, 31)) -> DataFrame:
+    """Balance and rouble balance of the settlement accounts on one day, as a
+    controller recomputes them from the balance mart."""
+    src = _src(spark, root)
+    return controls.balance_control_totals(balance_mart(src, SPAN_START, day), list(SETTLEMENT_ACCOUNTS), day)
+
+
+def turnover_by_currency_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rouble turnover per day and account currency."""
+    src = _src(spark, root)
+    return controls.turnover_by_currency_daily(turnover_mart(src), src.acct_balance)
+
+
 # --- loans ----------------------------------------------------------------------
 
 def loan_mart(src: Tables) -> DataFrame:
