@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerline.operators.skew import skew_safe_left_join
 from ledgerline.operators.temporal import lit_date
 
 HOLIDAY_COLUMNS = ["loan_holiday_type_cd", "loan_holiday_start_date", "loan_holiday_finish_date",
@@ -18,23 +19,20 @@ def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame
     """Every deal row with the holidays of the same deal and version date and
     the products of the same key and version date. Each combination of
     matches is a row (repeats multiply); no match gives NULLs. The effective
-    dates come from the holiday, so they are NULL without one."""
-    d = deals.alias("d")
-    h = holidays.alias("h")
-    p = products.select("product_rk", "product_name", "effective_from_date").alias("p")
-    j = (d.join(h, (F.col("d.deal_rk") == F.col("h.deal_rk"))
-                & (F.col("d.effective_from_date") == F.col("h.effective_from_date")), "left")
-         .join(p, (F.col("d.product_rk") == F.col("p.product_rk"))
-               & (F.col("d.effective_from_date") == F.col("p.effective_from_date")), "left"))
+    dates come from the holiday, so they are NULL without one. The holiday
+    join splits deals holding a large share of all holidays."""
+    h = holidays.select(*[F.col(c).alias(f"h_{c}") for c in holidays.columns])
+    p = products.select(*[F.col(c).alias(f"p_{c}") for c in ("product_rk", "product_name", "effective_from_date")])
+    j = skew_safe_left_join(deals, h, ["deal_rk", "effective_from_date"], ["h_deal_rk", "h_effective_from_date"])
+    j = j.join(p, (F.col("product_rk") == F.col("p_product_rk"))
+               & (F.col("effective_from_date") == F.col("p_effective_from_date")), "left")
     return j.select(
-        F.col("d.deal_rk").alias("deal_rk"), F.col("h.effective_from_date").alias("effective_from_date"),
-        F.col("h.effective_to_date").alias("effective_to_date"),
-        *[F.col(f"d.{c}").alias(c) for c in ("agreement_rk", "account_rk", "client_rk", "department_rk",
-                                             "product_rk")],
-        F.col("p.product_name").alias("product_name"),
-        *[F.col(f"d.{c}").alias(c) for c in ("deal_type_cd", "deal_start_date", "deal_name")],
-        F.col("d.deal_num").alias("deal_number"), F.col("d.deal_sum").cast("decimal(23,8)").alias("deal_sum"),
-        *[F.col(f"h.{c}").alias(c) for c in HOLIDAY_COLUMNS])
+        "deal_rk", F.col("h_effective_from_date").alias("effective_from_date"),
+        F.col("h_effective_to_date").alias("effective_to_date"),
+        "agreement_rk", "account_rk", "client_rk", "department_rk", "product_rk",
+        F.col("p_product_name").alias("product_name"), "deal_type_cd", "deal_start_date", "deal_name",
+        F.col("deal_num").alias("deal_number"), F.col("deal_sum").cast("decimal(23,8)").alias("deal_sum"),
+        *[F.col(f"h_{c}").alias(c) for c in HOLIDAY_COLUMNS])
 
 
 def deal_versions_on(deals: DataFrame, day: dt.date) -> DataFrame:

@@ -11,9 +11,6 @@ copy table; there is no key, so importing twice doubles the rows.
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
-
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from ledgerline.operators.form101 import reporting_period
@@ -64,12 +61,6 @@ def export_form_101_csv(wh: Warehouse, period: tuple[dt.date, dt.date], path: st
     return "Success"
 
 
-def export_file(path: str) -> str:
-    """The data file inside an export folder."""
-    parts = sorted(p for p in glob.glob(os.path.join(path, "part-*")) if not p.endswith(".crc"))
-    return parts[0] if parts else path
-
-
 def read_export(spark, path: str) -> DataFrame:
     """An exported file read with the report's declared types: no type
     guessing, no quoting, empty fields as NULL."""

@@ -74,3 +74,15 @@ def test_run_history_picks_last_event(spark):
     assert h[12].status == "STARTED" and h[12].duration == dt.timedelta(hours=-2)
     s = {r.table_name: r for r in runlog.run_summary_by_table(runlog.run_history(events)).collect()}["t"]
     assert (s.runs, s.succeeded, s.unfinished, s.total_duration) == (3, 1, 2, dt.timedelta(0))
+
+
+def test_skew_safe_left_join_equals_plain_join(spark):
+    from ledgerline.operators.skew import skew_safe_left_join
+    from tests.helpers import assert_same_rows, rows_of
+    left = spark.createDataFrame([(k, d, f"l{k}{d}") for k in (1, 2, 3, None) for d in (0, 1)] + [(1, 0, "l10")],
+                                 "k int, d int, lv string")
+    right = spark.createDataFrame([(1, 0, f"hot{i}") for i in range(500)] + [(2, 1, "a"), (2, 1, "a"), (None, 0, "n"),
+                                   (9, 9, "x")], "rk int, rd int, rv string")
+    got = skew_safe_left_join(left, right, ["k", "d"], ["rk", "rd"], hot_share=0.1, salts=7)
+    want = left.join(right, (left.k == right.rk) & (left.d == right.rd), "left")
+    assert_same_rows(rows_of(got.select(*want.columns)), rows_of(want), "skew-safe join")
