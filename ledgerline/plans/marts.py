@@ -167,6 +167,37 @@ def fill_form_101(src: Tables, wh: Warehouse, report_date: dt.date) -> tuple[dt.
     return lo, hi
 
 
+def fill_form_101_from_sources(src: Tables, wh: Warehouse, report_dates: list[dt.date]) -> list[tuple]:
+    """Replace the report slices of several report dates, computing the
+    turnover and balance marts they need in the same plan instead of reading
+    written marts. The marts are persisted once and shared by the reports."""
+    from pyspark import StorageLevel
+
+    periods = [reporting_period(r) for r in report_dates]
+    hi = max(p[1] for p in periods)
+    log = RunLog(wh)
+
+    def body():
+        seed = opening_balances(src.acct_balance, src.fx_rates, SPAN_START - dt.timedelta(days=1))
+        bal = balance_range(src.acct_versions, src.acct_balance, src.gl_postings, src.fx_rates, SPAN_START, hi)
+        balances = seed.select("on_date", "account_rk", "balance_out_rub").unionByName(
+            bal.select("on_date", "account_rk", "balance_out_rub")).persist(StorageLevel.MEMORY_AND_DISK)
+        turn = turnover_range(src.gl_postings, src.acct_balance, src.fx_rates, SPAN_START, hi).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            reports = None
+            for r in report_dates:
+                one = form_101(src.acct_versions, src.ledger_chart, balances, turn, r)
+                reports = one if reports is None else reports.unionByName(one)
+            wh.replace_slices(reports, REPORT, ["from_date", "to_date"], periods)
+        finally:
+            balances.unpersist()
+            turn.unpersist()
+
+    logged(log, REPORT, "fill_f101_round_f", body, [f"{lo.isoformat()}..{hi_.isoformat()}" for lo, hi_ in periods])
+    return periods
+
+
 def read_report(wh: Warehouse, table: str = REPORT, period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     df = wh.read(table, FORM_101).select(*FORM_101.fieldNames())
     if period is not None:

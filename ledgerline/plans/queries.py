@@ -130,22 +130,17 @@ def _build_marts(src: Tables, wh: Warehouse, hi: dt.date) -> None:
 
 
 def fill_form_101(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
-    """Form 101 for one report date: marts, then the report slice."""
+    """Form 101 for one report date, written as the report's period slice."""
     src, wh = _src(spark, root), _wh(spark, "form101")
-    _, hi = form101.reporting_period(report_date)
-    _build_marts(src, wh, hi)
-    period = marts.fill_form_101(src, wh, report_date)
+    (period,) = marts.fill_form_101_from_sources(src, wh, [report_date])
     return marts.read_report(wh, REPORT, period)
 
 
 def form_101_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Form 101 for January, February and March 2018 in one run: the marts
-    are written once and each report reads them."""
+    are computed once and shared by the three reports."""
     src, wh = _src(spark, root), _wh(spark, "form101-quarter")
-    dates = [dt.date(2018, 2, 1), dt.date(2018, 3, 1), dt.date(2018, 4, 1)]
-    _build_marts(src, wh, max(form101.reporting_period(r)[1] for r in dates))
-    for r in dates:
-        marts.fill_form_101(src, wh, r)
+    marts.fill_form_101_from_sources(src, wh, [dt.date(2018, 2, 1), dt.date(2018, 3, 1), dt.date(2018, 4, 1)])
     return marts.read_report(wh, REPORT)
 
 
@@ -536,9 +531,8 @@ def reconcile_loan_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def _report_warehouse(spark: SparkSession, src: Tables, report_date: dt.date, label: str) -> tuple[Warehouse, tuple]:
     wh = _wh(spark, label)
-    _, hi = form101.reporting_period(report_date)
-    _build_marts(src, wh, hi)
-    return wh, marts.fill_form_101(src, wh, report_date)
+    (period,) = marts.fill_form_101_from_sources(src, wh, [report_date])
+    return wh, period
 
 
 def export_form_101_csv(spark: SparkSession, root: str) -> DataFrame:
