@@ -195,3 +195,27 @@ def validate(df: DataFrame, checks: dict[str, Column]) -> dict[str, int]:
         return {}
     row = df.agg(*[F.count_if(~F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()]).first()
     return {name: int(row[name]) for name in checks}
+
+
+def cast_columns(df: DataFrame, rules: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Casts text columns by rule: ``('datetime', pattern)``, ``('date',
+    fmt)``, ``('numeric', None)`` or ``('string', None)``. Bad text gives
+    NULL, never an error; NULL stays NULL; columns absent from ``df`` are
+    skipped."""
+    out = df
+    for name, (kind, arg) in rules.items():
+        if name not in df.columns:
+            continue
+        c = F.col(name)
+        if kind == "datetime":
+            val = F.try_to_timestamp(c, F.lit(arg)) if arg else F.try_to_timestamp(c)
+        elif kind == "date":
+            val = parse_date(c, arg)
+        elif kind == "numeric":
+            val = parse_decimal(c)
+        elif kind == "string":
+            val = c.cast("string")
+        else:
+            raise ValueError(f"unknown cast kind {kind!r}")
+        out = out.withColumn(name, val)
+    return out

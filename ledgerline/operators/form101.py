@@ -35,6 +35,20 @@ def currency_split(code) -> F.Column:
     return F.when(code.isin(*ROUBLE_CODES), F.lit("rub")).when(code.isNotNull(), F.lit("val"))
 
 
+def currency_split_totals(df: DataFrame, keys: list[str], measures: list[str],
+                          split_col: str = "split") -> DataFrame:
+    """Per key: each measure summed three ways in one aggregate - over rows
+    whose split is 'rub', over 'val' rows, and over all rows - as
+    ``<measure>_rub``, ``<measure>_val`` and ``<measure>_total``; an empty
+    sum is 0."""
+    aggs = []
+    for m in measures:
+        for split in FORM_101_SPLITS:
+            val = F.col(m) if split == "total" else F.when(F.col(split_col) == split, F.col(m))
+            aggs.append(F.coalesce(money(F.sum(val)), zero_money()).alias(f"{m}_{split}"))
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def ledger_as_of(ledger: DataFrame, day: dt.date) -> DataFrame:
     """(ledger_account as text, chapter, ledger_account_name) of the chart
     version starting latest on or before ``day``, else the latest. The chart
@@ -88,12 +102,8 @@ def form_101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnov
     with_ledger = per_account.join(ledger_as_of(ledger, hi),
                                    per_account["ledger_account"] == F.col("ledger_key"), "left")
 
-    aggs = []
-    for fam in FORM_101_FAMILIES:
-        for split in FORM_101_SPLITS:
-            val = F.col(fam) if split == "total" else F.when(F.col("split") == split, F.col(fam))
-            aggs.append(F.coalesce(money(F.sum(val)), zero_money()).alias(f"{fam}_{split}"))
-    grouped = with_ledger.groupBy("chapter", "ledger_account", "characteristic").agg(*aggs)
+    grouped = currency_split_totals(with_ledger, ["chapter", "ledger_account", "characteristic"],
+                                    list(FORM_101_FAMILIES))
 
     cols = [lit_date(lo).alias("from_date"), lit_date(hi).alias("to_date"),
             "chapter", "ledger_account", "characteristic"]

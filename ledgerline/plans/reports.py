@@ -19,30 +19,10 @@ from ledgerline.plans import marts
 from ledgerline.plans.marts import REPORT, REPORT_COPY, SPAN_START
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
 from ledgerline.schemas import FORM_101
+from ledgerline.sources.csv_files import export_csv
 from ledgerline.sources.tables import Tables
 
 
-def format_field(name: str, dtype: T.DataType) -> F.Column:
-    c = F.col(name)
-    if isinstance(dtype, T.DateType):
-        s = F.date_format(c, "yyyy-MM-dd")
-    elif isinstance(dtype, T.DecimalType):
-        s = c.cast(T.DecimalType(dtype.precision, 8)).cast("string")
-    else:
-        s = c.cast("string")
-    return F.coalesce(s, F.lit(""))
-
-
-def report_lines(report: DataFrame) -> DataFrame:
-    """(line) of the export file, header first. The single output partition
-    keeps the header on top."""
-    names = FORM_101.fieldNames()
-    header = report.sparkSession.createDataFrame([(";".join(names), 0)], "line string, _o int")
-    body = report.select(F.concat_ws(";", *[format_field(f.name, f.dataType) for f in FORM_101.fields]).alias("line"),
-                         F.lit(1).alias("_o"))
-    return header.unionByName(body).orderBy("_o").coalesce(1).select("line")
-
-
 def export_form_101_csv(wh: Warehouse, period: tuple[dt.date, dt.date], path: str) -> str:
     """Writes the period's rows to ``path`` (a folder holding one part file),
     replacing an older export. Returns 'Success', or 'No Data' when the
@@ -55,7 +35,7 @@ def export_form_101_csv(wh: Warehouse, period: tuple[dt.date, dt.date], path: st
         log.event(run, "dm_f101_round_f", "No Data", "the report period has no rows", start, now())
         log.flush()
         return "No Data"
-    report_lines(report).write.mode("overwrite").option("lineSep", "\n").text(path)
+    export_csv(report.select(*FORM_101.fieldNames()), path)
     log.event(run, "dm_f101_round_f", "Success", f"exported to {path}", start, now())
     log.flush()
     return "Success"

@@ -123,3 +123,35 @@ def test_split_fields(spark, text, sep, want):
     from ledgerline.functions.text import split_fields
     got = spark.createDataFrame([(text,)], "t string").select(split_fields(F.col("t"), sep).alias("v")).first().v
     assert got == want
+
+
+def test_read_extract_files_keeps_bytes_and_order(spark, tmp_path):
+    from ledgerline.sources.csv_files import read_extract_files
+    folder = tmp_path / "files"
+    folder.mkdir()
+    # Made-up extract files for the test.
+    files = {
+        "ft_balance_f_a.csv": "﻿ON_DATE;ACCOUNT_RK\r\n" + "".join(f"0{i % 9 + 1}.01.2018;{i}\r\n" for i in range(400)),
+        "md_ledger_account_s_b.csv": ("LEDGER_ACCOUNT;LEDGER_ACCOUNT_NAME\n20202;Касса\n\n30102;Счета, прочие ").encode("cp1251"),
+    }
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode("utf-8") if isinstance(content, str) else content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = read_extract_files(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = []
+    for name in files:
+        data = (folder / name).read_bytes()
+        if data.startswith(b"\xef\xbb\xbf"):
+            data = data[3:]
+        parts = data.split(b"\n")
+        if parts[-1] == b"":
+            parts = parts[:-1]
+        want += [(name, i + 1, p) for i, p in enumerate(parts)]
+    assert sorted((r.file_name, r.line_no, bytes(r.line)) for r in got) == sorted(want)
+    recs = {(r.file_name, r.line_no): r.fields for r in extracts.read_extract(read_extract_files(spark, str(folder))).collect()}
+    assert recs[("md_ledger_account_s_b.csv", 4)] == {"ledger_account": "30102", "ledger_account_name": "Счета, прочие "}
+    assert recs[("ft_balance_f_a.csv", 2)] == {"on_date": "01.01.2018", "account_rk": "0"}

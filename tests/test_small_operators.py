@@ -86,3 +86,14 @@ def test_skew_safe_left_join_equals_plain_join(spark):
     got = skew_safe_left_join(left, right, ["k", "d"], ["rk", "rd"], hot_share=0.1, salts=7)
     want = left.join(right, (left.k == right.rk) & (left.d == right.rd), "left")
     assert_same_rows(rows_of(got.select(*want.columns)), rows_of(want), "skew-safe join")
+
+
+def test_cast_columns(spark):
+    df = spark.createDataFrame([("2018-01-05 10:11:12", "12.50", "x", "5.1.2018"), ("bad", "1e5", None, "31.2.2018")],
+                               "ts string, n string, s string, d string")
+    out = cleanse.cast_columns(df, {"ts": ("datetime", "yyyy-MM-dd HH:mm:ss"), "n": ("numeric", None),
+                                    "s": ("string", None), "d": ("date", "dmy."), "absent": ("numeric", None)})
+    rows = out.collect()
+    assert rows[0].ts == dt.datetime(2018, 1, 5, 10, 11, 12) and rows[1].ts is None
+    assert rows[0].n == Decimal("12.5") and rows[1].n is None
+    assert rows[0].d == dt.date(2018, 1, 5) and rows[1].d is None and rows[1].s is None
