@@ -566,12 +566,14 @@ def month_end_close(spark: SparkSession, root: str) -> DataFrame:
 BUILD_TIME = dt.datetime(2018, 2, 5, tzinfo=dt.timezone.utc)
 
 
-def _built_before(spark: SparkSession, src: Tables, label: str, built_at: dt.datetime) -> Warehouse:
+def _built_before(spark: SparkSession, src: Tables, label: str, built_at: dt.datetime,
+                  turnover: bool = True) -> Warehouse:
     """A warehouse whose marts were built at ``built_at``: from the postings
     that had arrived by then."""
     wh = _wh(spark, label)
     early = src.gl_postings.where(F.col("loaded_at") < F.lit(built_at))
-    marts.fill_turnover(src, wh, SPAN_START, SPAN_END, postings=early)
+    if turnover:
+        marts.fill_turnover(src, wh, SPAN_START, SPAN_END, postings=early)
     marts.seed_balances(src, wh, SEED_DAY)
     marts.fill_balances(src, wh, SPAN_START, SPAN_END, postings=early)
     return wh
@@ -589,8 +591,8 @@ def restate_late_turnover(spark: SparkSession, root: str) -> DataFrame:
 def restate_late_balances(spark: SparkSession, root: str) -> DataFrame:
     """Balance rows from the first day with late postings to the span end."""
     src = _src(spark, root)
-    wh = _built_before(spark, src, "restate-balances", BUILD_TIME)
-    days = reports.restate_late(src, wh, BUILD_TIME, SPAN_START, SPAN_END)
+    wh = _built_before(spark, src, "restate-balances", BUILD_TIME, turnover=False)
+    days = reports.restate_late(src, wh, BUILD_TIME, SPAN_START, SPAN_END, turnover=False)
     if not days:
         return marts.read_mart(wh, BALANCE).limit(0)
     return marts.read_mart(wh, BALANCE, days[0], SPAN_END)

@@ -98,11 +98,12 @@ def report_rows(wh: Warehouse, period: tuple[dt.date, dt.date]) -> DataFrame:
     return marts.read_report(wh, REPORT, period)
 
 
-def restate_late(src: Tables, wh: Warehouse, built_at: dt.datetime, lo: dt.date, hi: dt.date) -> list[dt.date]:
+def restate_late(src: Tables, wh: Warehouse, built_at: dt.datetime, lo: dt.date, hi: dt.date,
+                 turnover: bool = True) -> list[dt.date]:
     """After postings arrive late, restate the turnover of the days they
-    belong to and the balances from the first such day to ``hi``; earlier
-    days stay untouched. Returns the affected days (a bounded list: at most
-    the days of the span)."""
+    belong to (unless ``turnover`` is False) and the balances from the first
+    such day to ``hi``; earlier days stay untouched. Returns the affected
+    days (a bounded list: at most the days of the span)."""
     p = src.gl_postings
     affected = [r.oper_date for r in (p.where((F.col("loaded_at") >= F.lit(built_at))
                                               & F.col("oper_date").between(lit_date(lo), lit_date(hi)))
@@ -110,6 +111,7 @@ def restate_late(src: Tables, wh: Warehouse, built_at: dt.datetime, lo: dt.date,
     affected.sort()
     if not affected:
         return []
-    marts.fill_turnover(src, wh, affected[0], affected[-1], only_days=affected)
+    if turnover:
+        marts.fill_turnover(src, wh, affected[0], affected[-1], only_days=affected)
     marts.fill_balances(src, wh, affected[0], hi, from_mart=affected[0] > lo)
     return affected

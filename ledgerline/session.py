@@ -33,25 +33,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (or
+    the checkpoint folder already set on the context).
 
-    On a local master with no setting, a fresh temporary folder is created
-    and registered as the checkpoint folder; on a cluster the setting must
-    exist, because a machine-local folder would not be visible to executors.
+    On a local master with neither, a fresh temporary folder becomes the
+    checkpoint folder; on a cluster the setting must exist, because a
+    machine-local folder would not be visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def warehouse_root(spark: SparkSession) -> str:
