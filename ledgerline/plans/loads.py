@@ -50,8 +50,11 @@ def target_records(lines: DataFrame, target: str) -> DataFrame:
     return records(lines.where(F.col("file_name").startswith(target)))
 
 
-def prepare(lines: DataFrame, current: DataFrame | None, target: str) -> tuple[DataFrame, DataFrame]:
-    """(resulting table, rejected lines) of loading ``target``'s files; lazy."""
+def prepare(lines: DataFrame, current: DataFrame | None, target: str,
+            stage=None) -> tuple[DataFrame, DataFrame]:
+    """(resulting table, rejected lines) of loading ``target``'s files; lazy.
+    ``stage``, when given, materialises the checked rows once so that the
+    result and the rejected lines do not decode and check the files twice."""
     spec = ALL_TARGETS[target]
     recs = target_records(lines, target)
     if target in LOAN_TARGETS:
@@ -60,7 +63,10 @@ def prepare(lines: DataFrame, current: DataFrame | None, target: str) -> tuple[D
         empty = recs.limit(0).select("file_name", "line_no", F.lit(target).alias("target"),
                                      F.lit(None).cast("string").alias("reason"), "line_text")
         return current.select(*spec.columns).unionByName(new), empty
-    c = checked(recs, target)
+    keep = ["file_name", "line_no", "line_text", "reason", *spec.columns, *[f"_s_{c}" for c in spec.columns]]
+    c = checked(recs, target).select(*keep)
+    if stage is not None:
+        c = stage(c)
     rejected = c.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.lit(target).alias("target"), "reason", "line_text")
     accepted = c.where(F.col("reason").isNull())
@@ -91,7 +97,8 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
             bad = bad_currency_codes(lines)
             if bad:
                 raise LoadFailed(f"{bad} currency code(s) are not numeric")
-        result, rejected = prepare(lines, current, target)
+        result, rejected = prepare(lines, current, target,
+                                   stage=lambda df: wh.stage(df, f"checked-{target}"))
         # Staged first: ``current`` may be the target table itself, which
         # cannot be overwritten while it is being read.
         wh.overwrite(wh.stage(result, f"load-{target}"), table)
