@@ -514,6 +514,24 @@ FROM t LEFT JOIN c USING (account_rk) GROUP BY 1, 2
 """
 
 
+DORMANT_ACCOUNTS_SQL = "WITH b AS (" + _JAN_BALANCE + """),
+acct AS (SELECT DISTINCT account_rk FROM acct_versions
+         WHERE data_actual_date <= DATE '2018-01-31' AND data_actual_end_date >= DATE '2018-01-01'),
+active AS (SELECT credit_account_rk AS account_rk FROM gl_postings
+           WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
+           UNION SELECT debet_account_rk FROM gl_postings
+           WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'),
+pre AS (SELECT account_rk, substr(account_number, 1, 5) AS prefix FROM (
+          SELECT *, row_number() OVER (PARTITION BY account_rk
+            ORDER BY (data_actual_date <= DATE '2018-01-31') DESC, data_actual_date DESC) AS rn
+          FROM acct_versions) WHERE rn = 1)
+SELECT a.account_rk, pre.prefix, b.balance_out AS closing_balance, b.balance_out_rub AS closing_balance_rub
+FROM acct a LEFT JOIN pre USING (account_rk)
+LEFT JOIN b ON b.account_rk = a.account_rk AND b.on_date = DATE '2018-01-31'
+WHERE a.account_rk NOT IN (SELECT account_rk FROM active WHERE account_rk IS NOT NULL)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "fill_turnover_range": TURNOVER_RANGE_SQL,
@@ -560,4 +578,5 @@ def oracle_queries() -> dict[str, str]:
         "restate_late_balances": RESTATE_LATE_BALANCES_SQL,
         "balance_control_totals": BALANCE_CONTROL_TOTALS_SQL,
         "turnover_by_currency_daily": TURNOVER_BY_CURRENCY_DAILY_SQL,
+        "dormant_accounts": DORMANT_ACCOUNTS_SQL,
     }

@@ -308,6 +308,14 @@ def turnover_by_currency_daily(spark: SparkSession, root: str) -> DataFrame:
     return controls.turnover_by_currency_daily(turnover_mart(src), src.acct_balance)
 
 
+def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts valid in January 2018 without a posting in it, with their
+    ledger prefix and closing balance."""
+    src = _src(spark, root)
+    lo, hi = SPAN_START, dt.date(2018, 1, 31)
+    return controls.dormant_accounts(src.acct_versions, src.gl_postings, balance_mart(src, lo, hi), lo, hi)
+
+
 # --- loans ----------------------------------------------------------------------
 
 def loan_mart(src: Tables) -> DataFrame:
