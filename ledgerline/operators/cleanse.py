@@ -60,56 +60,61 @@ def typed(recs: DataFrame, target: str) -> DataFrame:
     return r.select("file_name", "line_no", "line_text", *cols, *flags)
 
 
-def raw_key(spec: TableSpec) -> Column:
-    return F.struct(*[field(k).alias(k) for k in spec.keys])
+def raw_key(target: Column) -> Column:
+    """The raw key texts of a line as an array, by its target's key columns;
+    NULL for targets without a key (posting files keep every line)."""
+    expr = None
+    for t, spec in CORE_TARGETS.items():
+        if spec.keys is None:
+            continue
+        arr = F.array(*[field(k) for k in spec.keys])
+        expr = F.when(target == t, arr) if expr is None else expr.when(target == t, arr)
+    return expr
 
 
 def dedup_keep_first(recs: DataFrame) -> DataFrame:
-    """Records kept by the first-line-per-raw-key rule of core files; posting
-    files keep every line; loan files are not included. One grouped
-    aggregate per keyed target: the smallest line per (file, key text)."""
-    parts = []
-    for target, spec in CORE_TARGETS.items():
-        r = recs.where(F.col("target") == target)
-        if spec.keys is None:
-            parts.append(r)
-            continue
-        payload = [c for c in r.columns if c not in ("file_name",)]
-        first = r.groupBy("file_name", raw_key(spec).alias("_k")).agg(
-            F.min_by(F.struct(*payload), F.col("line_no")).alias("_r"))
-        parts.append(first.select("file_name", *[F.col(f"_r.{c}").alias(c) for c in payload]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Records kept by the first-line-per-raw-key rule of core files: the
+    smallest line per (file, key text), keys compared exactly as written;
+    posting files keep every line; loan files are not included. One grouped
+    aggregate over all targets, partially aggregated before the shuffle, so
+    a key repeated throughout a large file collapses early."""
+    core = recs.where(F.col("target").isin(*CORE_TARGETS))
+    keyed = core.where(F.col("target") != "ft_posting_f")
+    payload = [c for c in core.columns if c != "file_name"]
+    first = keyed.groupBy("file_name", raw_key(F.col("target")).alias("_k")).agg(
+        F.min_by(F.struct(*payload), F.col("line_no")).alias("_r"))
+    kept = first.select("file_name", *[F.col(f"_r.{c}").alias(c) for c in payload])
+    return kept.unionByName(core.where(F.col("target") == "ft_posting_f"))
+
+
+def _column_texts(recs: DataFrame, wanted) -> DataFrame:
+    """(target, column_name, raw_text) for each core data line and each of
+    its target's columns selected by ``wanted(field)``, in one scan."""
+    expr = None
+    for t, spec in CORE_TARGETS.items():
+        pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), field(f.name).alias("raw_text"))
+                          for f in spec.schema.fields if wanted(f)])
+        expr = F.when(F.col("target") == t, pairs) if expr is None else expr.when(F.col("target") == t, pairs)
+    core = recs.where(F.col("target").isin(*CORE_TARGETS))
+    return core.select("target", F.inline(expr))
 
 
 def cast_dates(recs: DataFrame) -> DataFrame:
     """Distinct date texts of core data lines per target and column, with
     their parsed value."""
-    parts = []
-    for target, spec in CORE_TARGETS.items():
-        for f in spec.schema.fields:
-            if isinstance(f.dataType, T.DateType):
-                raw = field(f.name)
-                parts.append(recs.where(F.col("target") == target).select(
-                    F.lit(target).alias("target"), F.lit(f.name).alias("column_name"), raw.alias("raw_text"),
-                    parse_date(raw, DATE_FORMATS[target]).alias("value")))
-    return _union(parts).distinct()
+    texts = _column_texts(recs, lambda f: isinstance(f.dataType, T.DateType)).distinct()
+    value = None
+    for t in CORE_TARGETS:
+        v = parse_date(F.col("raw_text"), DATE_FORMATS[t])
+        value = F.when(F.col("target") == t, v) if value is None else value.when(F.col("target") == t, v)
+    return texts.select("target", "column_name", "raw_text", value.alias("value"))
 
 
 def cast_numbers(recs: DataFrame) -> DataFrame:
     """Distinct numeric texts of core data lines per target and column, with
     their exact decimal value."""
-    parts = []
-    for target, spec in CORE_TARGETS.items():
-        for name in spec.columns:
-            if name in NUMERIC_COLUMNS:
-                raw = field(name)
-                parts.append(recs.where(F.col("target") == target).select(
-                    F.lit(target).alias("target"), F.lit(name).alias("column_name"), raw.alias("raw_text"),
-                    parse_decimal(raw).alias("value")))
-    return _union(parts).distinct()
+    texts = _column_texts(recs, lambda f: f.name in NUMERIC_COLUMNS).distinct()
+    return texts.select("target", "column_name", "raw_text", parse_decimal(F.col("raw_text")).alias("value"))
 
 
 def normalize_currency_code(recs: DataFrame) -> DataFrame:
@@ -157,18 +162,21 @@ def first_reason() -> Column:
             .when(F.col("duplicate_key"), F.lit("duplicate_key")))
 
 
-def checked(recs: DataFrame, target: str) -> DataFrame:
+def checked(recs: DataFrame, target: str, kept: DataFrame | None = None) -> DataFrame:
     """Deduplicated, typed, checked rows of one core target with
-    ``reason``: NULL for accepted rows, else the first broken rule."""
-    kept = dedup_keep_first(recs.where(F.col("target") == target))
+    ``reason``: NULL for accepted rows, else the first broken rule.
+    ``kept`` is the deduplicated records of all targets, when the caller
+    checks several targets from one deduplication."""
+    kept = dedup_keep_first(recs.where(F.col("target") == target)) if kept is None else kept
     return violations(typed(kept, target), target).withColumn("reason", first_reason())
 
 
 def conform_violations(recs: DataFrame) -> DataFrame:
     """Per core target and rule, the number of rows breaking it."""
     parts = []
+    kept = dedup_keep_first(recs)
     for target in CORE_TARGETS:
-        c = checked(recs, target)
+        c = checked(recs, target, kept)
         parts.append(c.select(F.lit(target).alias("target"), F.inline(F.array(
             *[F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("int").alias("bad")) for rule in RULES]))))
     g = _union(parts).groupBy("target", "rule").agg(F.sum("bad").cast("bigint").alias("violations"))
@@ -177,7 +185,8 @@ def conform_violations(recs: DataFrame) -> DataFrame:
 
 def quarantine(recs: DataFrame) -> DataFrame:
     """Every rejected core line with its first broken rule and decoded text."""
-    parts = [checked(recs, t).where(F.col("reason").isNotNull()).select(
+    kept = dedup_keep_first(recs)
+    parts = [checked(recs, t, kept).where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.lit(t).alias("target"), "reason", "line_text") for t in CORE_TARGETS]
     return _union(parts)
 
