@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerline.functions.dates import parse_date
 from ledgerline.functions.numbers import currency_code_integer, parse_decimal, parse_int, parse_long
-from ledgerline.schemas import ALL_TARGETS, CORE_TARGETS, DATE_FORMATS, TableSpec
+from ledgerline.schemas import ALL_TARGETS, CORE_TARGETS, DATE_FORMATS
 
 RULES = ("null_required", "too_long", "duplicate_key")
 

@@ -123,12 +123,6 @@ def form_101_for(src: Tables, report_date: dt.date) -> DataFrame:
     return form101.form_101(src.acct_versions, src.ledger_chart, balances, turn, report_date)
 
 
-def _build_marts(src: Tables, wh: Warehouse, hi: dt.date) -> None:
-    marts.fill_turnover(src, wh, SPAN_START, hi)
-    marts.seed_balances(src, wh, SEED_DAY)
-    marts.fill_balances(src, wh, SPAN_START, hi)
-
-
 def fill_form_101(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
     """Form 101 for one report date, written as the report's period slice."""
     src, wh = _src(spark, root), _wh(spark, "form101")

@@ -3,7 +3,6 @@ range, resume after a stop, repeated imports, loan repair reruns and load
 failures that leave other targets loading."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F

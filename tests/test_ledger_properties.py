@@ -6,7 +6,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators.balance import balance_range
 from ledgerline.operators.turnover import turnover_range
