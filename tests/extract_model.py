@@ -179,3 +179,27 @@ def upsert(table_rows, cols, keys, incoming):
                     cur[c] = r["row"][c]
             state[k] = cur
     return [tuple(v[c] for c in cols) for v in state.values()]
+
+
+def change_counts(table_rows, cols, keys, incoming):
+    """Per file, applied in name order: keys inserted, updated, unchanged."""
+    state = {tuple(r[c] for c in keys): dict(r) for r in table_rows}
+    out = {}
+    for f in sorted({r["file"] for r in incoming}):
+        ins = upd = same = 0
+        for r in [x for x in incoming if x["file"] == f]:
+            k = tuple(r["row"][c] for c in keys)
+            if k not in state:
+                ins += 1
+                state[k] = {c: (r["row"][c] if (c in r["supplied"] or c in keys) else None) for c in cols}
+                continue
+            cur = state[k]
+            if any(cur[c] != r["row"][c] for c in cols if c in r["supplied"] and c not in keys):
+                upd += 1
+            else:
+                same += 1
+            for c in cols:
+                if c in r["supplied"]:
+                    cur[c] = r["row"][c]
+        out[f] = (ins, upd, same)
+    return out

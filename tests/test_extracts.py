@@ -155,3 +155,18 @@ def test_read_extract_files_keeps_bytes_and_order(spark, tmp_path):
     recs = {(r.file_name, r.line_no): r.fields for r in extracts.read_extract(read_extract_files(spark, str(folder))).collect()}
     assert recs[("md_ledger_account_s_b.csv", 4)] == {"ledger_account": "30102", "ledger_account_name": "Счета, прочие "}
     assert recs[("ft_balance_f_a.csv", 2)] == {"on_date": "01.01.2018", "account_rk": "0"}
+
+
+def test_change_counts_match_sequential_model(ds, spark):
+    root, lines, recs = ds
+    recs_df = extracts.records(lines)
+    for target in ("ft_balance_f", "md_account_d"):
+        spec = ALL_TARGETS[target]
+        cols = spec.columns
+        current = spark.read.parquet(os.path.join(root, f"{spec.name}.parquet")).select(*cols)
+        accepted = [r for r in M.checked(recs, target, cols) if not r["reasons"]]
+        want = M.change_counts([r.asDict() for r in current.collect()], cols, list(spec.keys), accepted)
+        acc_df = cleanse.checked(recs_df, target).where(F.col("reason").isNull())
+        got = {r.file_name: (r.inserted, r.updated, r.unchanged)
+               for r in reconcile.change_counts(current, acc_df, spec).collect()}
+        assert got == want, target
