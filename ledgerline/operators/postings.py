@@ -136,7 +136,6 @@ def account_prefix_as_of_days(accounts: DataFrame, lo: dt.date, hi: dt.date) ->
     before that day, whether or not that version is still open. Each
     version holds until the next version starts, so the days are disjoint
     and the lookup is an equi-join on (account_rk, on_date)."""
-
     w = Window.partitionBy("account_rk").orderBy("data_actual_date")
     v = accounts.select("account_rk", "data_actual_date", "account_number", "currency_code").distinct()
     v = v.withColumn("next_start", F.lead("data_actual_date").over(w))
@@ -144,12 +143,12 @@ def account_prefix_as_of_days(accounts: DataFrame, lo: dt.date, hi: dt.date) ->
     return days.select("account_rk", "on_date", "account_number", "currency_code")
 
 
-def valid_account_days(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """(account_rk, on_date, account_number) for days an account is valid,
-    by its latest-starting valid version."""
-
+def valid_account_days(accounts: DataFrame, lo: dt.date, hi: dt.date,
+                       columns: tuple[str, ...] = ("account_number",)) -> DataFrame:
+    """(account_rk, on_date, *columns) for days an account is valid, by its
+    latest-starting valid version."""
     days = expand_to_days(accounts, "data_actual_date", "data_actual_end_date", lo, hi)
-    days = days.select("account_rk", "on_date", "data_actual_date", "account_number")
+    days = days.select("account_rk", "on_date", "data_actual_date", *columns)
     return latest_per_key(days, ["account_rk", "on_date"], ["data_actual_date"]).drop("data_actual_date")
 
 

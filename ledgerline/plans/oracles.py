@@ -500,9 +500,15 @@ RESTATE_LATE_BALANCES_SQL = ("SELECT * FROM (" + BALANCE_RANGE_SQL + ") WHERE on
                              + _LATE_DAYS + ")")
 
 
-BALANCE_CONTROL_TOTALS_SQL = "WITH b AS (" + _JAN_BALANCE + """)
-SELECT CAST(sum(balance_out) AS DECIMAL(23,8)) AS balance_out, CAST(sum(balance_out_rub) AS DECIMAL(23,8)) AS balance_out_rub
-FROM b WHERE on_date = DATE '2018-01-31' AND account_rk IN (7001, 7002, 7003)
+DAILY_BALANCE_TOTALS_SQL = "WITH m AS (" + BALANCE_RANGE_SQL + """),
+t AS (SELECT d AS on_date, account_rk, char_type FROM (
+  SELECT days.d, v.account_rk, v.char_type,
+         row_number() OVER (PARTITION BY v.account_rk, days.d ORDER BY v.data_actual_date DESC) AS rn
+  FROM (SELECT CAST(d AS DATE) AS d FROM range(DATE '2018-01-01', DATE '2018-04-01', INTERVAL 1 DAY) r(d)) days
+  JOIN acct_versions v ON v.data_actual_date <= days.d AND days.d <= v.data_actual_end_date) WHERE rn = 1)
+SELECT m.on_date, t.char_type, count(*) AS accounts, CAST(sum(m.balance_out) AS DECIMAL(23,8)) AS balance_out,
+       CAST(sum(m.balance_out_rub) AS DECIMAL(23,8)) AS balance_out_rub
+FROM m LEFT JOIN t USING (on_date, account_rk) GROUP BY 1, 2
 """
 
 TURNOVER_BY_CURRENCY_DAILY_SQL = "WITH t AS (" + TURNOVER_RANGE_SQL + """),
@@ -576,7 +582,7 @@ def oracle_queries() -> dict[str, str]:
         "import_form_101_csv": FORM_101_SQL,
         "restate_late_turnover": RESTATE_LATE_TURNOVER_SQL,
         "restate_late_balances": RESTATE_LATE_BALANCES_SQL,
-        "balance_control_totals": BALANCE_CONTROL_TOTALS_SQL,
+        "daily_balance_totals": DAILY_BALANCE_TOTALS_SQL,
         "turnover_by_currency_daily": TURNOVER_BY_CURRENCY_DAILY_SQL,
         "dormant_accounts": DORMANT_ACCOUNTS_SQL,
     }

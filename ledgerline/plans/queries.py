@@ -286,14 +286,11 @@ def ledger_prefix_check(spark: SparkSession, root: str, prefix: str | None = Non
                                         balance_mart(src, lo, hi), prefix or "", lo, hi)
 
 
-SETTLEMENT_ACCOUNTS = (7001, 7002, 7003)
-
-
-def balance_control_totals(spark: SparkSession, root: str, day: dt.date = dt.date(2018, 1, 31)) -> DataFrame:
-    """Balance and rouble balance of the settlement accounts on one day, as a
-    controller recomputes them from the balance mart."""
+def daily_balance_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and account type, the number of accounts and their summed
+    balances over the whole balance mart."""
     src = _src(spark, root)
-    return controls.balance_control_totals(balance_mart(src, SPAN_START, day), list(SETTLEMENT_ACCOUNTS), day)
+    return controls.daily_balance_totals(balance_mart(src), src.acct_versions, SPAN_START, SPAN_END)
 
 
 def turnover_by_currency_daily(spark: SparkSession, root: str) -> DataFrame:

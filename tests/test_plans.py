@@ -13,13 +13,13 @@ READ_ONLY = [
     "late_posting_days", "duplicate_postings", "posting_files_summary", "approx_active_accounts_daily",
     "approx_posting_amount_quantiles", "valid_accounts_on", "account_version_issues", "rate_range_issues",
     "snapshot_currency_conflicts", "attach_ledger", "turnover_control_totals", "snapshot_balance_breaks",
-    "currency_split_balances", "turnover_by_currency_daily", "dormant_accounts", "deal_versions_on",
+    "currency_split_balances", "turnover_by_currency_daily", "daily_balance_totals", "dormant_accounts", "deal_versions_on",
     "loan_version_mismatches", "holiday_summary_by_product", "event_durations", "run_history",
     "run_summary_by_table", "read_extract", "extract_manifest", "extract_header_check", "dedup_keep_first",
     "cast_dates", "cast_numbers", "normalize_currency_code", "conform_violations", "upsert_change_counts",
     "diff_products", "diff_deals",
 ]
-GLOBAL_TOTALS = {"balance_control_totals", "ledger_prefix_check"}
+GLOBAL_TOTALS = {"ledger_prefix_check"}
 
 
 @pytest.mark.parametrize("name", READ_ONLY + sorted(GLOBAL_TOTALS))
