@@ -1,5 +1,5 @@
 """A plain-Python model of extract decoding, parsing, cleansing and loading,
-used as a brute-force reference for the Spark operators on small data."""
+used as a brute-force check of the Spark operators on small data."""
 
 from __future__ import annotations
 
@@ -168,7 +168,7 @@ def checked(recs, target, cols):
 
 
 def upsert(table_rows, cols, keys, incoming):
-    """Sequential reference: apply accepted rows file by file."""
+    """Sequential model: apply accepted rows file by file."""
     state = {tuple(r[c] for c in keys): dict(r) for r in table_rows}
     for f in sorted({r["file"] for r in incoming}):
         for r in [x for x in incoming if x["file"] == f]:
