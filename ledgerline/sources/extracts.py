@@ -67,9 +67,10 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     fields: (file_name, line_no, target, header, line_text, values, line)."""
     facts = header_names(file_facts(lines)).select("file_name", "target", "utf8", "header")
     j = lines.join(facts, "file_name", "inner")
-    text = decode_line(F.col("line"), F.col("utf8"))
-    return j.select("file_name", "line_no", "target", "header", text.alias("line_text"),
-                    fields_of(text, F.col("target")).alias("values"), "line")
+    decoded = j.select("file_name", "line_no", "target", "header",
+                       decode_line(F.col("line"), F.col("utf8")).alias("line_text"), "line")
+    return decoded.select("file_name", "line_no", "target", "header", "line_text",
+                          fields_of(F.col("line_text"), F.col("target")).alias("values"), "line")
 
 
 def records(lines: DataFrame) -> DataFrame:
