@@ -143,3 +143,26 @@ def test_ledger_upsert_keeps_unsupplied_columns(spark, tmp_path):
     new = result.where(F.col("ledger_account") == 99999).first()
     assert new.chapter == "Б" and new.chapter_name is None
     assert result.count() == chart.count() + 1
+
+
+def test_form_101_splits_add_up(spark):
+    report = queries.form_101_odd_date(spark, data_dir("sf0.01"))
+    rows = report.collect()
+    assert rows
+    for r in rows:
+        for fam in ("balance_in", "turn_deb", "turn_cre", "balance_out"):
+            assert r[f"{fam}_rub"] + r[f"{fam}_val"] == r[f"{fam}_total"]
+
+
+def test_upsert_twice_changes_nothing(spark):
+    from ledgerline.operators import cleanse, reconcile
+    from ledgerline.sources import extracts
+    src = Tables(spark, data_dir("odd"))
+    recs = extracts.records(src.extract_lines)
+    for target in ("ft_balance_f", "md_account_d", "md_ledger_account_s"):
+        spec = ALL_TARGETS[target]
+        current = getattr(src, spec.name).select(*spec.columns)
+        accepted = cleanse.checked(recs, target).where(F.col("reason").isNull())
+        once = reconcile.upsert(current, accepted, spec)
+        twice = reconcile.upsert(once, accepted, spec)
+        assert_same_rows(rows_of(twice), rows_of(once), target)
