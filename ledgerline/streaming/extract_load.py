@@ -1,10 +1,12 @@
 """Loading extract files as they land, each file exactly once.
 
 Each micro-batch holds whole files (one Parquet file of lines per extract
-file). Per target touched by the batch, the accepted rows of every file are
-kept in ``incoming_<table>`` partitioned by file name, and the target table
-is rebuilt from its base snapshot and all incoming files in file-name order
-- so the result is the same whatever order files arrive in. Writes replace
+file). Per keyed or loan target touched by the batch, the accepted rows of
+every file are kept in ``incoming_<table>`` partitioned by file name, and
+the target table is rebuilt from its base snapshot and all incoming files in
+file-name order - so the result is the same whatever order files arrive in.
+Posting files together replace the posting table, so that table is written
+directly as one slice per file. Writes replace
 per-file partitions, so replaying a batch after a restart changes nothing.
 Rejected lines go to ``quarantine``; per-file counts to ``file_loads``; one
 run is logged per file.
@@ -39,8 +41,6 @@ def rebuild_target(wh: Warehouse, target: str) -> None:
     inc = wh.read(incoming_table(target))
     if target in LOAN_TARGETS:
         result = base.unionByName(backfill_missing(base, inc.select(*spec.columns), spec.columns))
-    elif spec.keys is None:
-        result = inc.select(*spec.columns)
     else:
         result = upsert(base, inc, spec)
     wh.overwrite(wh.stage(result, f"rebuild-{spec.name}"), spec.name)
@@ -63,14 +63,22 @@ def apply_files(wh: Warehouse, batch: DataFrame) -> None:
             c = checked(recs, target)
             acc = c.where(F.col("reason").isNull())
             rejected = c.where(F.col("reason").isNotNull())
-        keep = [*spec.columns, *[f"_s_{x}" for x in spec.columns], "file_name"]
-        acc = wh.stage(acc.select(*keep), f"accepted-{target}")
-        wh.replace_slices(acc, incoming_table(target), ["file_name"],
-                          [(f,) for f, t in files.items() if t == target])
+        file_slices = [(f,) for f, t in files.items() if t == target]
+        if spec.keys is None and target not in LOAN_TARGETS:
+            # Posting files together replace the posting table, so the table
+            # is their per-file slices: a file's rows are written once, and
+            # nothing else is rewritten.
+            acc = wh.stage(acc.select(*spec.columns, "file_name"), f"accepted-{target}")
+            wh.replace_slices(acc, spec.name, ["file_name"], file_slices)
+        else:
+            keep = [*spec.columns, *[f"_s_{x}" for x in spec.columns], "file_name"]
+            acc = wh.stage(acc.select(*keep), f"accepted-{target}")
+            wh.replace_slices(acc, incoming_table(target), ["file_name"], file_slices)
         if target not in LOAN_TARGETS:
             q = rejected.select("line_no", F.lit(target).alias("target"), "reason", "line_text", "file_name")
             wh.replace_slices(q, QUARANTINE, ["file_name"], [(f,) for f, t in files.items() if t == target])
-        rebuild_target(wh, target)
+        if spec.keys is not None or target in LOAN_TARGETS:
+            rebuild_target(wh, target)
         counts = {r.file_name: r.n for r in acc.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
         stats = [(f, target, sizes.get(f, 0), counts.get(f, 0), sizes.get(f, 0) - counts.get(f, 0))
                  for f, t in files.items() if t == target]
