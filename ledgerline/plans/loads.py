@@ -113,6 +113,8 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
         log.event(run, table, "Failed", msg, start, now())
         log.flush()
         return LoadResult(target, table, "Failed", before, before, 0, msg)
+    finally:
+        wh.drop_staged()
     log.event(run, table, "Success", f"loaded {target}", start, now())
     log.flush()
     return LoadResult(target, table, "Success", before, after, n_rejected)

@@ -25,6 +25,7 @@ def refresh_loan_holiday_info(wh: Warehouse) -> None:
         mart = loan_holiday_info(wh.read(DEAL.name, DEAL.schema), wh.read(HOLIDAY.name, HOLIDAY.schema),
                                  wh.read(PRODUCT.name, PRODUCT.schema))
         wh.overwrite(wh.stage(mart, MART), MART)
+        wh.drop_staged()
 
     logged(RunLog(wh), MART, "refresh_loan_holiday_info", body)
 
@@ -47,6 +48,7 @@ def reconcile_loans(wh: Warehouse, deal_extract: DataFrame, product_extract: Dat
         if appended[spec.name]:
             wh.append(missing, spec.name)
     clone_table(wh, HOLIDAY.name, f"scratch_{HOLIDAY.name}")
+    wh.drop_staged()
     refresh_loan_holiday_info(wh)
     return appended
 

@@ -91,6 +91,7 @@ def apply_files(wh: Warehouse, batch: DataFrame) -> None:
             log.event(run, spec.name, "In Progress", f"load {s[0]}", start, None)
             log.event(run, spec.name, "Success", f"loaded {s[0]}: {s[3]} accepted, {s[4]} rejected", start, now())
     log.flush()
+    wh.drop_staged()
 
 
 def seed_bases(wh: Warehouse, current: dict[str, DataFrame]) -> None:

@@ -40,6 +40,7 @@ def merge_status(wh: Warehouse, changed: DataFrame) -> None:
     upd = wh.stage(status_rows(changed), "run-status-update")
     buckets = sorted(r.bucket for r in upd.select("bucket").distinct().collect())
     if not buckets:
+        wh.drop_staged()
         return
     if wh.exists(TABLE):
         current = wh.read(TABLE).where(F.col("bucket").isin(*buckets)).select(*COLUMNS, "bucket")
@@ -47,6 +48,7 @@ def merge_status(wh: Warehouse, changed: DataFrame) -> None:
     else:
         merged = upd
     wh.replace_slices(wh.stage(merged, "run-status-merged"), TABLE, ["bucket"], [(b,) for b in buckets])
+    wh.drop_staged()
 
 
 def start_run_status_stream(spark: SparkSession, events: DataFrame, wh: Warehouse, checkpoint: str,
