@@ -104,9 +104,10 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
         wh.overwrite(wh.stage(result, f"load-{target}"), table)
         n_rejected = 0
         if target not in LOAN_TARGETS:
-            rejected = wh.stage(rejected, f"rejected-{target}")
+            # A filter over the staged checked rows: cheap to read twice.
             n_rejected = rejected.count()
-            wh.append(rejected, QUARANTINE)
+            if n_rejected:
+                wh.append(rejected, QUARANTINE)
         after = wh.read(table).count()
     except Exception as exc:
         msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
