@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, jaccard_join, kd_shards, line_dedup, packing, secret_scan,
-                            sentence_spans)
+from ledgerline.llm import (co_training, decontamination, jaccard_join, kd_shards, line_dedup, packing, secret_scan,
+                            sentence_spans, small_world)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +81,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
                         listed(F.concat("known", "random")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its near-duplicates of the same label: cosine 0.93 or more."""
+    return small_world.near_duplicate_vectors(table(spark, root, "embeddings"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The documents worth keeping, with their chance of being good."""
+    scored = co_training.with_quality(table(spark, root, "documents"), table(spark, root, "labels"))
+    return scored.where("chance_good >= 0.5").select("doc_id", "chance_good")

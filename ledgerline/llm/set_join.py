@@ -23,6 +23,7 @@ from ledgerline.llm.components import saved
 from ledgerline.llm.text_arrays import mixed, text_chunks
 
 GROUP_ROWS = 512
+SHORT_LIST = 16
 BROADCAST_ROWS = 1_000_000
 FREQUENCY_BUCKETS = 1 << 16
 _PARTS = 1 << 18
@@ -125,9 +126,10 @@ def _expected(classes: np.ndarray) -> np.ndarray:
 
 
 def scan_prefixes(rule: SetRule, classes: np.ndarray):
-    """mapInArrow function (id, text) -> (token, item, size) for the prefix
-    tokens of every part; ``item`` is the set's first fingerprint, and a set is
-    written once per task however often it occurs there."""
+    """mapInArrow function (id, text) -> (token, item, size, at, matches) for the
+    prefix tokens of every part, ``at`` their place in the order; ``item`` is the
+    set's first fingerprint, and a set is written once per task however often it
+    occurs there."""
     def run(batches):
         seen = np.empty(0, np.uint64)
         for batch in batches:
@@ -154,28 +156,43 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                     fresh &= (size >= rule.least_tokens) & ~np.isin(item, seen)
                     new.append(item[fresh])
                     length = np.where(fresh, length, 0)
-                    keep = np.arange(len(key)) - np.repeat(start, size) < np.repeat(length, size)
+                    at = np.arange(len(key)) - np.repeat(start, size)
+                    keep = at < np.repeat(length, size)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(token[keep].view(np.int64)), pa.array(np.repeat(item, length).view(np.int64)),
-                         pa.array(np.repeat(size, length).astype(np.int32))], names=["token", "item", "size"])
+                         *[pa.array(x.astype(np.int32)) for x in (np.repeat(size, length), at[keep],
+                                                                  np.repeat(more, length))]],
+                        names=["token", "item", "size", "at", "matches"])
             if new:
                 seen = np.union1d(seen, np.concatenate(new))
     return run
 
 
 def candidate_groups(prefixes: DataFrame, percent: int) -> DataFrame:
-    """(hub, item): every two items that share a prefix token, and whose sizes
-    allow it, meet under the hub of that token. Items of a token are ordered by
-    size and cut where the next one is too large for the one before."""
-    by_size = Window.partitionBy("token").orderBy("size", "item")
-    cut = F.coalesce(100 * F.lag("size").over(by_size) < percent * F.col("size"), F.lit(True))
-    return (
-        prefixes.withColumn("cut", cut)
-        .withColumn("hub", F.last(F.when(F.col("cut"), F.col("item")), ignorenulls=True)
-                    .over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("alone", F.col("cut") & F.coalesce(F.lead("cut").over(by_size), F.lit(True)))
-        .where("NOT alone").select("hub", "item").distinct()
+    """(hub, item): every two items that may be similar meet under some hub.
+
+    Items of a token that up to ``SHORT_LIST`` of them hold are paired. A pair is
+    kept if it shares as many such tokens as the less demanding of both asks for,
+    the sizes allow the similarity, and so do the tokens left after the first
+    shared one. A token held by more items pairs none: all of them meet under the
+    smallest. So rows grow with tokens, not with pairs.
+    """
+    token = Window.partitionBy("token")
+    after = token.orderBy("size", "item").rowsBetween(1, SHORT_LIST - 1)
+    lists = (prefixes.withColumn("next", F.collect_list(F.struct("item", "size", "at", "matches")).over(after))
+             .withColumn("n", F.count("*").over(token)).withColumn("hub", F.min("item").over(token)).where("n > 1"))
+    pairs = (
+        lists.where(F.col("n") <= SHORT_LIST).select("item", "size", "at", "matches", F.explode("next").alias("y"))
+        .where((F.col("item") != F.col("y.item")) & (100 * F.col("size") >= percent * F.col("y.size")))
+        .select(F.least("item", "y.item").alias("hub"), F.greatest("item", "y.item").alias("item"),
+                F.least("matches", "y.matches").alias("asked"), (F.col("size") + F.col("y.size")).alias("sizes"),
+                F.least(F.col("size") - F.col("at"), F.col("y.size") - F.col("y.at")).alias("left"))
+        .groupBy("hub", "item").agg(F.count("*").alias("shared"), F.min("asked").alias("asked"),
+                                    F.max("left").alias("left"), F.min("sizes").alias("sizes"))
+        .where((F.col("shared") >= F.col("asked")) & ((100 + percent) * F.col("left") >= percent * F.col("sizes")))
     )
+    paired = pairs.select("hub", F.explode(F.array("hub", "item")).alias("item"))
+    return lists.where(F.col("n") > SHORT_LIST).select("hub", "item").union(paired).distinct()
 
 
 def with_small(large: DataFrame, small: DataFrame, on: list[str], rows: int) -> DataFrame:
@@ -233,7 +250,7 @@ def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
     classes = (sets.where(F.col("size") >= rule.least_tokens).where("id IS NOT NULL").groupBy("one", "two", "size")
                .agg(F.min(F.struct("id", "part")).alias("first")))
     prefixes = texts.where("id IS NOT NULL").mapInArrow(scan_prefixes(rule, levels),
-                                                        "token long, item long, size int")
+                                                        "token long, item long, size int, at int, matches int")
     groups = saved(candidate_groups(prefixes, rule.percent))
     members = groups.join(classes.withColumnRenamed("one", "item"), "item").select(
         "hub", "first.id", "first.part", (F.col("item") == F.col("hub")).alias("lead"))
