@@ -23,9 +23,11 @@ from ledgerline.llm.components import saved
 from ledgerline.llm.text_arrays import mixed, text_chunks
 
 GROUP_ROWS = 512
-SHORT_LIST = 16
+SHORT_LIST = 64
 BROADCAST_ROWS = 1_000_000
-FREQUENCY_BUCKETS = 1 << 16
+FREQUENCY_BITS = 18
+FREQUENCY_BUCKETS = 1 << FREQUENCY_BITS
+_BUCKET = np.uint64(64 - FREQUENCY_BITS)
 _PARTS = 1 << 18
 
 #: (bytes, row bounds) -> (row of each part, its number in the row, token hashes, first token of each part)
@@ -58,7 +60,7 @@ def scan_sets(rule: SetRule):
             ids = batch.column(0)
             for row, data, bounds in text_chunks(batch.column(1)):
                 rows, numbers, hashes, first = rule.split(data, bounds)
-                counts += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=FREQUENCY_BUCKETS)
+                counts += np.bincount((hashes >> _BUCKET).astype(np.int64), minlength=FREQUENCY_BUCKETS)
                 size, one, two = (np.zeros(len(rows), t) for t in (np.int32, np.uint64, np.uint64))
                 for a, b in _pieces(first):
                     n = np.diff(first[a:b + 1])
@@ -139,7 +141,7 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                 for a, b in _pieces(first):
                     h = hashes[first[a]:first[b]]
                     part = np.repeat(np.arange(b - a, dtype=np.uint64), np.diff(first[a:b + 1]))
-                    level = classes[(h >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
+                    level = classes[(h >> _BUCKET).astype(np.int64)].astype(np.uint64)
                     key = np.unique(part << np.uint64(46) | level << np.uint64(38) | h >> np.uint64(26))
                     if not len(key):
                         continue
@@ -181,18 +183,28 @@ def candidate_groups(prefixes: DataFrame, percent: int) -> DataFrame:
     after = token.orderBy("size", "item").rowsBetween(1, SHORT_LIST - 1)
     lists = (prefixes.withColumn("next", F.collect_list(F.struct("item", "size", "at", "matches")).over(after))
              .withColumn("n", F.count("*").over(token)).withColumn("hub", F.min("item").over(token)).where("n > 1"))
-    pairs = (
-        lists.where(F.col("n") <= SHORT_LIST).select("item", "size", "at", "matches", F.explode("next").alias("y"))
-        .where((F.col("item") != F.col("y.item")) & (100 * F.col("size") >= percent * F.col("y.size")))
-        .select(F.least("item", "y.item").alias("hub"), F.greatest("item", "y.item").alias("item"),
-                F.least("matches", "y.matches").alias("asked"), (F.col("size") + F.col("y.size")).alias("sizes"),
-                F.least(F.col("size") - F.col("at"), F.col("y.size") - F.col("y.at")).alias("left"))
-        .groupBy("hub", "item").agg(F.count("*").alias("shared"), F.min("asked").alias("asked"),
-                                    F.max("left").alias("left"), F.min("sizes").alias("sizes"))
+
+    def possible(y):
+        # Different sets of one size share one token less than they have, at most.
+        most = F.col("size") - (F.col("size") == y["size"]).cast("int")
+        return (F.col("item") != y["item"]) & ((100 + percent) * most >= percent * (F.col("size") + y["size"]))
+
+    def meeting(hub, item, asked, sizes, left):
+        return F.struct(hub.alias("hub"), item.alias("item"), asked.alias("asked"), sizes.alias("sizes"),
+                        left.alias("left"))
+
+    pairs = F.transform(F.filter("next", possible), lambda y: meeting(
+        F.least("item", y["item"]), F.greatest("item", y["item"]), F.least("matches", y["matches"]),
+        F.col("size") + y["size"], F.least(F.col("size") - F.col("at"), y["size"] - y["at"])))
+    under_hub = F.array(meeting(F.col("hub"), F.col("item"), F.lit(0), F.lit(0), F.lit(0)))
+    return (
+        lists.select(F.explode(F.when(F.col("n") <= SHORT_LIST, pairs).otherwise(under_hub)).alias("m"))
+        .select("m.*").groupBy("hub", "item")
+        .agg(F.count("*").alias("shared"), F.min("asked").alias("asked"), F.max("left").alias("left"),
+             F.min("sizes").alias("sizes"))
         .where((F.col("shared") >= F.col("asked")) & ((100 + percent) * F.col("left") >= percent * F.col("sizes")))
+        .select("hub", F.explode(F.array("hub", "item")).alias("item")).distinct()
     )
-    paired = pairs.select("hub", F.explode(F.array("hub", "item")).alias("item"))
-    return lists.where(F.col("n") > SHORT_LIST).select("hub", "item").union(paired).distinct()
 
 
 def with_small(large: DataFrame, small: DataFrame, on: list[str], rows: int) -> DataFrame:
@@ -215,7 +227,7 @@ def scan_wanted(rule: SetRule, classes: np.ndarray):
                     for number in set(parts[row + r]):
                         k = begin[r] + number
                         tokens = np.unique(hashes[first[k]:first[k + 1]])
-                        level = classes[(tokens >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
+                        level = classes[(tokens >> _BUCKET).astype(np.int64)].astype(np.uint64)
                         order = np.argsort(level << np.uint64(38) | tokens >> np.uint64(26), kind="stable")
                         size = np.array([len(tokens)])
                         more = int(_matches(rule, size, _expected(level[order]), np.array([0]))[0])
@@ -233,7 +245,7 @@ class Candidates:
     """What the joins work on. ``sets``: (id, part, size, one, two) of every
     part; ``classes``: its distinct sets with their first part; ``members``:
     (hub, id, part, lead) of the groups with ``blocks`` blocks each; ``tokens``:
-    the sets of all members."""
+    the sets of all members, read anew from the texts when they are used."""
 
     sets: DataFrame
     classes: DataFrame
@@ -257,11 +269,8 @@ def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
     counts = members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
     members = saved(members.join(counts, "hub"))
     wanted = saved(members.groupBy("id").agg(F.collect_set("part").alias("parts")))
-    # A repeated row of one document gives its sets once.
-    tokens = saved(with_small(texts, wanted, ["id"], wanted.count()).select("id", "text", "parts")
-                   .mapInArrow(scan_wanted(rule, levels),
-                               "id long, part int, tokens binary, prefix int, matches int")
-                   .dropDuplicates(["id", "part"]))
+    tokens = with_small(texts, wanted, ["id"], wanted.count()).select("id", "text", "parts").mapInArrow(
+        scan_wanted(rule, levels), "id long, part int, tokens binary, prefix int, matches int")
     return Candidates(sets, classes, members, tokens)
 
 
@@ -274,7 +283,8 @@ def compare(found: Candidates, within: Callable[[pd.DataFrame], pd.DataFrame], s
     hub as well."""
     block = F.when(F.col("lead"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
     rows = found.members.select("hub", "id", "part", F.explode(block).alias("block"))
-    return rows.join(found.tokens, ["id", "part"]).groupBy("hub", "block").applyInPandas(within, schema)
+    return (with_small(found.tokens, rows, ["id", "part"], found.members.count())
+            .groupBy("hub", "block").applyInPandas(within, schema))
 
 
 def compare_rest(found: Candidates, open_parts: DataFrame, within: Callable[[pd.DataFrame], pd.DataFrame],
@@ -290,5 +300,6 @@ def compare_rest(found: Candidates, open_parts: DataFrame, within: Callable[[pd.
     opened = large.join(open_parts, ["hub", "id", "part"]).select(
         "hub", "id", "part", _block("open_blocks").alias("left"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    return (every.union(opened).distinct().join(found.tokens, ["id", "part"])
+    rows = saved(every.union(opened).distinct())
+    return (with_small(found.tokens, rows, ["id", "part"], rows.count())
             .groupBy("hub", "left", "block").applyInPandas(within, schema))
