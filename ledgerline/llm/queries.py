@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (co_training, decontamination, jaccard_join, kd_shards, line_dedup, packing, secret_scan,
+from ledgerline.llm import (byte_repeats, co_training, decontamination, jaccard_join, kd_shards, line_dedup, packing, secret_scan,
                             sentence_spans, small_world)
 
 
@@ -92,3 +92,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The documents worth keeping, with their chance of being good."""
     scored = co_training.with_quality(table(spark, root, "documents"), table(spark, root, "labels"))
     return scored.where("chance_good >= 0.5").select("doc_id", "chance_good")
+
+
+def bytes_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with a digest of what is left without strings of 50 bytes
+    that an earlier document holds."""
+    return byte_repeats.without_repeats(table(spark, root, "documents")).drop("kept")

@@ -264,8 +264,13 @@ def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
     prefixes = texts.where("id IS NOT NULL").mapInArrow(scan_prefixes(rule, levels),
                                                         "token long, item long, size int, at int, matches int")
     groups = saved(candidate_groups(prefixes, rule.percent))
+    # A hub is an item of other groups too. All of its group moves to the smallest
+    # of those, so near copies with many hubs share one group; no meeting is lost.
+    higher = groups.groupBy(F.col("item").alias("hub")).agg(F.min("hub").alias("higher"))
+    groups = saved(groups.join(higher, "hub").select(F.col("higher").alias("hub"), "item").distinct())
     members = groups.join(classes.withColumnRenamed("one", "item"), "item").select(
-        "hub", "first.id", "first.part", (F.col("item") == F.col("hub")).alias("lead"))
+        "hub", "first.id", "first.part",
+        (F.row_number().over(Window.partitionBy("hub").orderBy("item")) == 1).alias("lead"))
     counts = members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
     members = saved(members.join(counts, "hub"))
     wanted = saved(members.groupBy("id").agg(F.collect_set("part").alias("parts")))
