@@ -72,10 +72,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = candidates(texts, SetRule(_line_sets, percent, least_words, most_matches=4))
     within, schema = _later_matches(percent), "hub long, id long, part int"
-    near = saved(compare(found, within, schema))
+    near = saved(compare(found, within, schema, bundled=True))
     if found.members.where("blocks > 1").limit(1).count():
         still = found.members.where("blocks > 1").join(near, ["id", "part"], "left_anti").select("hub", "id", "part")
-        near = near.union(compare_rest(found, still, within, schema))
+        near = near.union(compare_rest(found, still, within, schema, bundled=True))
     equal = found.sets.join(found.classes, ["one", "two", "size"]).where(
         F.struct("id", "part") != F.col("first")).select("id", "part")
     return near.select("id", "part").union(equal).groupBy("id").agg(F.collect_set("part").alias("parts"))

@@ -283,17 +283,28 @@ def _block(blocks: str) -> F.Column:
     return F.pmod(F.xxhash64("id", "part", "hub"), F.col(blocks)).cast("int")
 
 
-def compare(found: Candidates, within: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def _run(rows: DataFrame, keys: list[str], count: int, within: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+         bundled: bool) -> DataFrame:
+    """Applies ``within`` to each group, or to bundles of about ``GROUP_ROWS`` rows
+    of whole groups, which saves calls where most groups are tiny."""
+    if bundled:
+        rows = rows.withColumn("bundle", F.pmod(F.xxhash64(*keys), F.lit(count // GROUP_ROWS + 1)))
+        keys = ["bundle"]
+    return rows.groupBy(*keys).applyInPandas(within, schema)
+
+
+def compare(found: Candidates, within: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+            bundled: bool = False) -> DataFrame:
     """Runs ``within`` on every group, large ones in blocks that each hold the
-    hub as well."""
+    group's first item as well."""
     block = F.when(F.col("lead"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
     rows = found.members.select("hub", "id", "part", F.explode(block).alias("block"))
-    return (with_small(found.tokens, rows, ["id", "part"], found.members.count())
-            .groupBy("hub", "block").applyInPandas(within, schema))
+    count = found.members.count()
+    return _run(with_small(found.tokens, rows, ["id", "part"], count), ["hub", "block"], count, within, schema, bundled)
 
 
 def compare_rest(found: Candidates, open_parts: DataFrame, within: Callable[[pd.DataFrame], pd.DataFrame],
-                 schema: str) -> DataFrame:
+                 schema: str, bundled: bool = False) -> DataFrame:
     """Second pass over groups of several blocks: every part that the first
     pass left open, (hub, id, part), meets all parts of its group, block by
     block. Rows grow with open parts x blocks, not with pairs."""
@@ -306,5 +317,6 @@ def compare_rest(found: Candidates, open_parts: DataFrame, within: Callable[[pd.
         "hub", "id", "part", _block("open_blocks").alias("left"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     rows = saved(every.union(opened).distinct())
-    return (with_small(found.tokens, rows, ["id", "part"], rows.count())
-            .groupBy("hub", "left", "block").applyInPandas(within, schema))
+    count = rows.count()
+    return _run(with_small(found.tokens, rows, ["id", "part"], count), ["hub", "left", "block"], count, within, schema,
+                bundled)
