@@ -41,7 +41,7 @@ def is_valid_utf8(raw: Column) -> Column:
 
 
 def is_ascii(raw: Column) -> Column:
-    return F.decode(raw, "ISO-8859-1").rlike(r"^[\x00-\x7F]*$")
+    return F.decode(raw, "ISO-8859-1").rlike(r"\A[\x00-\x7F]*\z")
 
 
 def starts_with_bom(raw: Column) -> Column:
@@ -53,23 +53,25 @@ def drop_bom(raw: Column) -> Column:
 
 
 def drop_trailing_cr(text: Column) -> Column:
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def split_fields(text: Column, sep: str) -> Column:
     """Fields of one CSV line as an array, with '"' quoting: a quoted field
     may contain the separator, and a doubled quote inside it stands for one
-    quote. Unquoted fields are kept verbatim; empty fields become NULL."""
+    quote. Text between the closing quote and the separator belongs to the
+    field. Unquoted fields are kept verbatim; empty fields become NULL."""
     # Every field is matched together with the separator before it (the
     # line gets one in front), so no match is empty and an empty first
     # field cannot make the scan skip a character.
-    pattern = F.lit(sep + '("(?:[^"]|"")*"|[^' + sep + ']*)')
+    # Possessive repeats keep the matcher from recursing on long fields.
+    pattern = F.lit(sep + '("(?:[^"]++|"")*+"[^' + sep + ']*|[^' + sep + ']*)')
     raw = F.regexp_extract_all(F.concat(F.lit(sep), text), pattern, F.lit(1))
 
     def unquote(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')
-        v = F.when(quoted, inner).otherwise(x)
+        quoted = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
+        inner = F.replace(F.regexp_extract(x, quoted, 1), F.lit('""'), F.lit('"'))
+        v = F.when(x.rlike(quoted), F.concat(inner, F.regexp_extract(x, quoted, 2))).otherwise(x)
         return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
 
     return F.transform(raw, unquote)

@@ -76,9 +76,10 @@ def prepare(lines: DataFrame, current: DataFrame | None, target: str,
 
 
 def bad_currency_codes(lines: DataFrame) -> int:
-    """Accepted currency lines whose code is not a number; any fails the load."""
+    """Currency lines, rejected ones included, whose code is not a number; any
+    fails the load."""
     c = checked(target_records(lines, "md_currency_d"), "md_currency_d")
-    bad = c.where(F.col("reason").isNull() & F.col("currency_code").isNotNull()
+    bad = c.where(F.col("currency_code").isNotNull()
                   & ~F.col("currency_code").rlike(r"^[+-]?[0-9]+$"))
     return bad.count()
 
@@ -110,7 +111,7 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
                 wh.append(rejected, QUARANTINE)
         after = wh.read(table).count()
     except Exception as exc:
-        msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
+        msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         log.event(run, table, "Failed", msg, start, now())
         log.flush()
         return LoadResult(target, table, "Failed", before, before, 0, msg)

@@ -53,7 +53,7 @@ def logged(log: RunLog, table: str, label: str, body: Callable[[], object],
         out = body()
     except Exception as exc:
         end = now()
-        msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
+        msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         for u in units:
             log.event(ids[u], table, "FAILED", f"{label}: {u}: {msg}", start, end)
         log.flush()

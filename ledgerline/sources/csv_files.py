@@ -40,7 +40,8 @@ def format_field(c: F.Column, dtype: T.DataType) -> F.Column:
     if isinstance(dtype, T.DateType):
         s = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, T.DecimalType):
-        s = c.cast("string")
+        # A cast may write zero as 0E-8, depending on the session.
+        s = F.replace(F.format_number(c, dtype.scale), F.lit(","), F.lit(""))
     else:
         s = c.cast("string")
     return F.coalesce(s, F.lit(""))
@@ -63,6 +64,6 @@ def export_csv(df: DataFrame, path: str, sep: str = ";", single_file: bool = Tru
         return False
     lines = csv_lines(df, sep)
     if single_file:
-        lines = lines.orderBy("_o").coalesce(1)
+        lines = lines.coalesce(1).sortWithinPartitions("_o")
     lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(path)
     return True

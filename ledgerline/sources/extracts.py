@@ -76,10 +76,12 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
 def records(lines: DataFrame) -> DataFrame:
     """Data lines (line 1 excluded) with ``fields``: header name -> field
     text, NULL for an empty field. A short line lacks the missing names;
-    extra fields are dropped."""
+    extra fields are dropped. Of equal header names the first counts."""
     d = decoded_lines(lines).where(F.col("line_no") != 1)
     n = F.least(F.size("header"), F.size("values"))
-    fields = F.map_from_arrays(F.slice("header", 1, n), F.slice("values", 1, n))
+    entries = F.zip_with(F.slice("header", 1, n), F.slice("values", 1, n), lambda k, v: F.struct(k.alias("k"), v.alias("v")))
+    first = F.filter(entries, lambda e, i: F.array_position("header", e["k"]) == i + 1)
+    fields = F.map_from_entries(first)
     return d.select("file_name", "line_no", "target", "header", "line_text", fields.alias("fields"))
 
 

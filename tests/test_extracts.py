@@ -170,3 +170,31 @@ def test_change_counts_match_sequential_model(ds, spark):
         got = {r.file_name: (r.inserted, r.updated, r.unchanged)
                for r in reconcile.change_counts(current, acc_df, spec).collect()}
         assert got == want, target
+
+
+def test_long_and_continued_quoted_fields(spark):
+    from ledgerline.functions.text import split_fields
+    long = "x" * 100_000
+    text = f'1;"{long}";"abc"def;"a""b";' + '"' + '""' * 50_000 + '"'
+    got = spark.createDataFrame([(text,)], "t string").select(split_fields(F.col("t"), ";").alias("v")).first().v
+    assert got == ["1", long, "abcdef", 'a"b', '"' * 50_000]
+
+
+def test_equal_header_names_and_one_carriage_return(spark):
+    from ledgerline.sources.extracts import read_extract
+    lines = [("md_currency_d_1.csv", 1, b"A;A;B"), ("md_currency_d_1.csv", 2, b"1;2;3\r\r")]
+    rows = spark.createDataFrame([(f, n, bytearray(b)) for f, n, b in lines], "file_name string, line_no int, line binary")
+    assert read_extract(rows).first()["fields"] == {"a": "1", "b": "3\r"}
+
+
+def test_zero_is_plain_without_ansi(spark):
+    from decimal import Decimal
+
+    from ledgerline.sources.csv_files import csv_lines
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = spark.createDataFrame([(Decimal(0),), (None,), (Decimal("-123456789012345.00000001"),)], "v decimal(23,8)")
+        assert {r["line"] for r in csv_lines(rows).collect()} == {
+            "v", "0.00000000", "", "-123456789012345.00000001"}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
