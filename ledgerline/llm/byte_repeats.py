@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import saved
 from ledgerline.llm.set_join import with_small
-from ledgerline.llm.text_arrays import byte_values, mixed, powers, text_chunks
+from ledgerline.llm.text_arrays import byte_values, distinct, mixed, powers, text_chunks
 
 LENGTH = 50
 ANCHOR = 24
@@ -40,7 +40,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     row = np.searchsorted(bounds, start, "right") - 1
     least, start = least[start + LENGTH <= bounds[row + 1]], start[start + LENGTH <= bounds[row + 1]]
     at = start + ((least & low).astype(np.int64) - start) % (1 << 24)
-    at = np.unique(at)
+    at = distinct(at)
     return at, hashes[at]
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text_arrays import WHITESPACE, text_chunks, words
+from ledgerline.llm.text_arrays import WHITESPACE, distinct, text_chunks, words
 
 TEXT_BUCKETS = 1 << 20
 PAGE_BUCKETS = 1 << 12
@@ -33,7 +33,7 @@ def text_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
         total = np.concatenate([[0], np.cumsum(np.isin(data, sort))])
         rows.append(np.arange(len(length)))
         buckets.append(100 * k + np.minimum(20 * (total[bounds[1:]] - total[bounds[:-1]]) // length, 20))
-    key = np.unique(np.concatenate(rows) * TEXT_BUCKETS + np.concatenate(buckets))
+    key = distinct(np.concatenate(rows) * TEXT_BUCKETS + np.concatenate(buckets))
     return key // TEXT_BUCKETS, key % TEXT_BUCKETS
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import saved
-from ledgerline.llm.text_arrays import mixed, text_chunks
+from ledgerline.llm.text_arrays import distinct, mixed, text_chunks
 
 GROUP_ROWS = 512
 SHORT_LIST = 64
@@ -66,7 +67,7 @@ def scan_sets(rule: SetRule):
                     n = np.diff(first[a:b + 1])
                     bits = np.uint64(max(1, int(b - a).bit_length()))
                     part = np.repeat(np.arange(b - a, dtype=np.uint64), n)
-                    key = np.unique(part << (np.uint64(64) - bits) | hashes[first[a]:first[b]] >> bits)
+                    key = distinct(part << (np.uint64(64) - bits) | hashes[first[a]:first[b]] >> bits)
                     part, token = key >> (np.uint64(64) - bits), (key << bits) >> np.uint64(26)
                     at = np.flatnonzero(n)
                     starts = np.searchsorted(part, at.astype(np.uint64))
@@ -108,6 +109,12 @@ def _common_tokens(percent: int, size: np.ndarray) -> np.ndarray:
     return -(-percent * size // 100)
 
 
+def _joinable(rule: SetRule, size: np.ndarray) -> np.ndarray:
+    """Whether sets of this size take part and can be similar to one that is not
+    equal: the most similar has one token more. Equal sets need no join."""
+    return (size >= rule.least_tokens) & (100 * size >= rule.percent * (size + 1))
+
+
 def _matches(rule: SetRule, size: np.ndarray, cost: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How many shared prefix tokens each part asks for: the number m for which
     a prefix longer by m - 1 tokens promises the fewest candidates, taken as its
@@ -133,7 +140,7 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
     set's first fingerprint, and a set is written once per task however often it
     occurs there."""
     def run(batches):
-        seen = np.empty(0, np.uint64)
+        seen = np.zeros(1, np.uint64)
         for batch in batches:
             new = []
             for _, data, bounds in text_chunks(batch.column(1)):
@@ -142,7 +149,7 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                     h = hashes[first[a]:first[b]]
                     part = np.repeat(np.arange(b - a, dtype=np.uint64), np.diff(first[a:b + 1]))
                     level = classes[(h >> _BUCKET).astype(np.int64)].astype(np.uint64)
-                    key = np.unique(part << np.uint64(46) | level << np.uint64(38) | h >> np.uint64(26))
+                    key = distinct(part << np.uint64(46) | level << np.uint64(38) | h >> np.uint64(26))
                     if not len(key):
                         continue
                     part = (key >> np.uint64(46)).astype(np.int64)
@@ -155,7 +162,7 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                     _, once = np.unique(item, return_index=True)
                     fresh = np.zeros(len(item), bool)
                     fresh[once] = True
-                    fresh &= (size >= rule.least_tokens) & ~np.isin(item, seen)
+                    fresh &= _joinable(rule, size) & (seen[np.searchsorted(seen, item) % len(seen)] != item)
                     new.append(item[fresh])
                     length = np.where(fresh, length, 0)
                     at = np.arange(len(key)) - np.repeat(start, size)
@@ -166,7 +173,73 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                                                                   np.repeat(more, length))]],
                         names=["token", "item", "size", "at", "matches"])
             if new:
-                seen = np.union1d(seen, np.concatenate(new))
+                seen = distinct(np.concatenate([seen, *new]))
+    return run
+
+
+_MEETING = "hub long, item long, asked int, sizes int, left int"
+
+
+def _meetings(*columns: np.ndarray) -> pa.RecordBatch:
+    kinds = [np.int64, np.int64, np.int32, np.int32, np.int32]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds, strict=True)],
+                                      names=[x.split()[0] for x in _MEETING.split(", ")])
+
+
+def _pairs(rows: np.ndarray, run: np.ndarray, percent: int) -> pa.RecordBatch:
+    """The pairs within each run of rows (token, item, size, at, matches), which are in order of size."""
+    _, item, size, at, matches = rows
+    left = size - at
+    found = []
+    for step in range(1, SHORT_LIST):
+        i = np.flatnonzero(run[step:] == run[:-step])
+        if not len(i):
+            break
+        j = i + step
+        # Different sets of one size share one token less than they have, at most.
+        most, sizes = size[i] - (size[i] == size[j]), size[i] + size[j]
+        keep = (item[i] != item[j]) & ((100 + percent) * most >= percent * sizes)
+        i, j = i[keep], j[keep]
+        found.append((np.minimum(item[i], item[j]), np.maximum(item[i], item[j]), np.minimum(matches[i], matches[j]),
+                      sizes[keep], np.minimum(left[i], left[j])))
+    return _meetings(*(np.concatenate(c) for c in zip(*found, strict=True))) if found else _meetings(*np.empty((5, 0)))
+
+
+def scan_lists(percent: int):
+    """mapInArrow function over prefix rows in order of token, size and item ->
+    meetings. Of a token's list it holds ``SHORT_LIST`` rows and a batch at most."""
+    def under(hub: np.ndarray, item: np.ndarray) -> pa.RecordBatch:
+        return _meetings(hub, item, *np.zeros((3, len(item)), np.int64))
+
+    def run(batches):
+        held, token, hub = np.empty((5, 0), np.int64), None, None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+            if token is not None:
+                # The rest of a long list that an earlier batch began.
+                other = held[0] != token
+                rest = int(other.argmax()) if other.any() else len(other)
+                yield under(np.full(rest, hub), held[1, :rest])
+                held = held[:, rest:]
+            if not held.shape[1]:
+                continue
+            token = None
+            start = np.flatnonzero(np.concatenate([[True], held[0, 1:] != held[0, :-1]]))
+            count = np.diff(np.append(start, held.shape[1]))
+            later = held[:, :0]
+            if batch is not None:
+                if count[-1] > SHORT_LIST:
+                    token, hub = held[0, -1], held[1, start[-1]]
+                else:
+                    held, later = held[:, :start[-1]], held[:, start[-1]:]
+                    start, count = start[:-1], count[:-1]
+            number = np.repeat(np.arange(len(start)), count)
+            long = np.repeat(count > SHORT_LIST, count)
+            yield under(held[1, start][number[long]], held[1, long])
+            short = ~long & np.repeat(count > 1, count)
+            yield _pairs(held[:, short], number[short], percent)
+            held = later
     return run
 
 
@@ -177,29 +250,11 @@ def candidate_groups(prefixes: DataFrame, percent: int) -> DataFrame:
     kept if it shares as many such tokens as the less demanding of both asks for,
     the sizes allow the similarity, and so do the tokens left after the first
     shared one. A token held by more items pairs none: all of them meet under the
-    smallest. So rows grow with tokens, not with pairs.
+    first. So rows grow with tokens, not with pairs.
     """
-    token = Window.partitionBy("token")
-    after = token.orderBy("size", "item").rowsBetween(1, SHORT_LIST - 1)
-    lists = (prefixes.withColumn("next", F.collect_list(F.struct("item", "size", "at", "matches")).over(after))
-             .withColumn("n", F.count("*").over(token)).withColumn("hub", F.min("item").over(token)).where("n > 1"))
-
-    def possible(y):
-        # Different sets of one size share one token less than they have, at most.
-        most = F.col("size") - (F.col("size") == y["size"]).cast("int")
-        return (F.col("item") != y["item"]) & ((100 + percent) * most >= percent * (F.col("size") + y["size"]))
-
-    def meeting(hub, item, asked, sizes, left):
-        return F.struct(hub.alias("hub"), item.alias("item"), asked.alias("asked"), sizes.alias("sizes"),
-                        left.alias("left"))
-
-    pairs = F.transform(F.filter("next", possible), lambda y: meeting(
-        F.least("item", y["item"]), F.greatest("item", y["item"]), F.least("matches", y["matches"]),
-        F.col("size") + y["size"], F.least(F.col("size") - F.col("at"), y["size"] - y["at"])))
-    under_hub = F.array(meeting(F.col("hub"), F.col("item"), F.lit(0), F.lit(0), F.lit(0)))
+    lists = prefixes.repartition("token").sortWithinPartitions("token", "size", "item")
     return (
-        lists.select(F.explode(F.when(F.col("n") <= SHORT_LIST, pairs).otherwise(under_hub)).alias("m"))
-        .select("m.*").groupBy("hub", "item")
+        lists.mapInArrow(scan_lists(percent), _MEETING).groupBy("hub", "item")
         .agg(F.count("*").alias("shared"), F.min("asked").alias("asked"), F.max("left").alias("left"),
              F.min("sizes").alias("sizes"))
         .where((F.col("shared") >= F.col("asked")) & ((100 + percent) * F.col("left") >= percent * F.col("sizes")))
@@ -218,25 +273,30 @@ def scan_wanted(rule: SetRule, classes: np.ndarray):
     in the global order, length of the prefix, and shared prefix tokens asked."""
     def run(batches):
         for batch in batches:
-            ids, parts = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            out: list[tuple] = []
+            ids, lists = batch.column(0), batch.column(2)
             for row, data, bounds in text_chunks(batch.column(1)):
                 rows, numbers, hashes, first = rule.split(data, bounds)
-                begin = np.searchsorted(rows, np.arange(len(bounds)))
-                for r in range(len(bounds) - 1):
-                    for number in set(parts[row + r]):
-                        k = begin[r] + number
-                        tokens = np.unique(hashes[first[k]:first[k + 1]])
-                        level = classes[(tokens >> _BUCKET).astype(np.int64)].astype(np.uint64)
-                        order = np.argsort(level << np.uint64(38) | tokens >> np.uint64(26), kind="stable")
-                        size = np.array([len(tokens)])
-                        more = int(_matches(rule, size, _expected(level[order]), np.array([0]))[0])
-                        length = min(len(tokens), len(tokens) - int(_common_tokens(rule.percent, size)[0]) + more)
-                        out.append((ids[row + r], number, tokens[order].tobytes(), length, more))
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("id", "part", "tokens", "prefix", "matches"), x, strict=True)) for x in out],
-                schema=pa.schema([("id", pa.int64()), ("part", pa.int32()), ("tokens", pa.binary()),
-                                  ("prefix", pa.int32()), ("matches", pa.int32())]))
+                chosen = lists.slice(row, len(bounds) - 1)
+                at = np.repeat(np.arange(len(chosen)), chosen.value_lengths().to_numpy())
+                at = distinct(np.searchsorted(rows, at) + chosen.flatten().to_numpy())
+                count = first[at + 1] - first[at]
+                part = np.repeat(np.arange(len(at)), count)
+                tokens = hashes[np.arange(len(part)) + np.repeat(first[at] - np.cumsum(count) + count, count)]
+                level = classes[(tokens >> _BUCKET).astype(np.int64)]
+                order = np.lexsort((tokens, part.astype(np.uint64) << np.uint64(8) | level))
+                part, tokens, level = part[order], tokens[order], level[order]
+                new = np.concatenate([[True], (part[1:] != part[:-1]) | (tokens[1:] != tokens[:-1])])[:len(part)]
+                part, tokens, level = part[new], tokens[new], level[new]
+                start = np.searchsorted(part, np.arange(len(at) + 1))
+                size = np.diff(start)
+                more = _matches(rule, size, _expected(level), start[:-1])
+                length = np.minimum(size, size - _common_tokens(rule.percent, size) + more)
+                packed = pa.Array.from_buffers(pa.binary(), len(at), [
+                    None, pa.py_buffer((8 * start).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(tokens))])
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(rows[at] + row)), pa.array(numbers[at].astype(np.int32)), packed,
+                     pa.array(length.astype(np.int32)), pa.array(more.astype(np.int32))],
+                    names=["id", "part", "tokens", "prefix", "matches"])
     return run
 
 
@@ -259,8 +319,8 @@ def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
     scan = saved(texts.mapInArrow(scan_sets(rule), _SCAN))
     levels = frequency_classes(scan)
     sets = scan.where("bucket IS NULL").select("id", "part", "size", "one", "two")
-    classes = (sets.where(F.col("size") >= rule.least_tokens).where("id IS NOT NULL").groupBy("one", "two", "size")
-               .agg(F.min(F.struct("id", "part")).alias("first")))
+    classes = saved(sets.where(F.col("size") >= rule.least_tokens).where("id IS NOT NULL")
+                    .groupBy("one", "two", "size").agg(F.min(F.struct("id", "part")).alias("first")))
     prefixes = texts.where("id IS NOT NULL").mapInArrow(scan_prefixes(rule, levels),
                                                         "token long, item long, size int, at int, matches int")
     groups = saved(candidate_groups(prefixes, rule.percent))

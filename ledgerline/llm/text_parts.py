@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.llm.components import saved
 from ledgerline.llm.set_join import BROADCAST_ROWS
-from ledgerline.llm.text_arrays import text_chunks
+from ledgerline.llm.text_arrays import distinct, text_chunks
 
 #: (bytes, row bounds) -> start of every part; a part ends where the next starts.
 Starts = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -20,7 +20,7 @@ Starts = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def line_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Starts of lines; a line keeps its line feed."""
-    return np.unique(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1]))
+    return distinct(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1]))
 
 
 def sentence_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -29,7 +29,7 @@ def sentence_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     space = np.isin(data, list(b" \t\r\n"))
     stop = np.isin(data, list(b".!?"))
     ends = np.flatnonzero(stop[:-1] & space[1:]) + 2 if len(data) else np.empty(0, np.int64)
-    return np.unique(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1, ends]))
+    return distinct(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1, ends]))
 
 
 def numbered(starts: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
