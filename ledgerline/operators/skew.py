@@ -1,15 +1,10 @@
 """A left equi-join that stays balanced when one key holds a large share of
 the right side.
 
-Adaptive execution splits a skewed partition of the left side of a left
-outer join, but not of the right side. Keys holding at least ``hot_share``
-of the right side's rows are found with one grouped count (there are at
-most ``1 / hot_share`` of them, so the list is small and is broadcast).
-Their right rows are spread over ``salts`` buckets by a hash of the whole
-row (deterministic, so a retried task reproduces its rows), the matching
-left rows are copied once per bucket, and the two are inner-joined on key
-and bucket; every hot key has right rows, so no left row is lost. All
-other keys take the ordinary left join.
+Adaptive execution splits a skewed partition of either side of an inner join,
+but of a left outer join only on the left. So the rows with a match come from an
+inner join, and those without one from an anti join with the distinct keys. The
+plan is the same for every size, and no row is copied.
 """
 
 from __future__ import annotations
@@ -17,28 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def skew_safe_left_join(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
-                        hot_share: float = 0.001, salts: int = 32) -> DataFrame:
+def skew_safe_left_join(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]) -> DataFrame:
     """``left LEFT JOIN right ON left_keys = right_keys`` (SQL equality, so
     NULL keys never match). Column names of the two sides must differ."""
     cond = [F.col(a) == F.col(b) for a, b in zip(left_keys, right_keys)]
-    total = right.count()
-    threshold = max(int(total * hot_share), 1)
-    hot = (right.where(F.col(right_keys[0]).isNotNull()).groupBy(*right_keys).count()
-           .where(F.col("count") >= threshold).drop("count"))
-    hot_rows = hot.collect() if total >= 1 / hot_share else []
-    if not hot_rows:
-        return left.join(right, cond, "left")
-    names = [f"_hot{i}" for i in range(len(right_keys))]
-    hot_df = F.broadcast(left.sparkSession.createDataFrame(hot_rows, hot.schema).toDF(*names))
-    in_hot_right = [F.col(k) == F.col(h) for k, h in zip(right_keys, names)]
-    right_hot = right.join(hot_df, in_hot_right, "left_semi")
-    right_cold = right.join(hot_df, in_hot_right, "left_anti")
-    in_hot_left = [F.col(k) == F.col(h) for k, h in zip(left_keys, names)]
-    left_hot = left.join(hot_df, in_hot_left, "left_semi")
-    left_cold = left.join(hot_df, in_hot_left, "left_anti")
-    cold = left_cold.join(right_cold, cond, "left")
-    salted_right = right_hot.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), F.lit(salts)))
-    copied_left = left_hot.withColumn("_salt_l", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_join = copied_left.join(salted_right, cond + [F.col("_salt_l") == F.col("_salt")], "inner")
-    return cold.unionByName(hot_join.drop("_salt", "_salt_l"))
+    alone = left.join(right.select(*right_keys).distinct(), cond, "left_anti")
+    return left.join(right, cond).unionByName(alone, allowMissingColumns=True)

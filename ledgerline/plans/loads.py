@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerline.operators.cleanse import checked, typed
 from ledgerline.operators.reconcile import backfill_missing, upsert
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
-from ledgerline.schemas import ALL_TARGETS, CORE_TARGETS, LOAN_TARGETS, POSTING
+from ledgerline.schemas import ALL_TARGETS, CORE_TARGETS, LOAN_TARGETS
 from ledgerline.sources.extracts import records
 
 QUARANTINE = "quarantine"
@@ -75,13 +75,11 @@ def prepare(lines: DataFrame, current: DataFrame | None, target: str,
     return upsert(current, accepted, spec), rejected
 
 
-def bad_currency_codes(lines: DataFrame) -> int:
-    """Currency lines, rejected ones included, whose code is not a number; any
+def bad_currency_codes(checked_rows: DataFrame) -> DataFrame:
+    """Currency rows, rejected ones included, whose code is not a number; any
     fails the load."""
-    c = checked(target_records(lines, "md_currency_d"), "md_currency_d")
-    bad = c.where(F.col("currency_code").isNotNull()
-                  & ~F.col("currency_code").rlike(r"^[+-]?[0-9]+$"))
-    return bad.count()
+    return checked_rows.where(F.col("currency_code").isNotNull()
+                              & ~F.col("currency_code").rlike(r"^[+-]?[0-9]+$"))
 
 
 def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, target: str,
@@ -95,7 +93,7 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
     before = current.count() if current is not None else 0
     try:
         if target == "md_currency_d":
-            bad = bad_currency_codes(lines)
+            bad = bad_currency_codes(checked(target_records(lines, target), target)).count()
             if bad:
                 raise LoadFailed(f"{bad} currency code(s) are not numeric")
         result, rejected = prepare(lines, current, target,
@@ -128,7 +126,3 @@ def load_all(wh: Warehouse, lines: DataFrame, current: dict[str, DataFrame]) ->
     for target in [*CORE_TARGETS, *LOAN_TARGETS]:
         out.append(load_target(wh, lines, current.get(target), target))
     return out
-
-
-def posting_columns() -> list[str]:
-    return POSTING.columns

@@ -8,7 +8,8 @@ file-name order - so the result is the same whatever order files arrive in.
 Posting files together replace the posting table, so that table is written
 directly as one slice per file. Writes replace
 per-file partitions, so replaying a batch after a restart changes nothing.
-Rejected lines go to ``quarantine``; per-file counts to ``file_loads``; one
+A currency file with a code that is not a number fails as a whole and changes
+no table. Rejected lines go to ``quarantine``; per-file counts to ``file_loads``; one
 run is logged per file.
 """
 
@@ -19,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.cleanse import checked, typed
 from ledgerline.operators.reconcile import backfill_missing, upsert
+from ledgerline.plans.loads import bad_currency_codes
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
 from ledgerline.schemas import ALL_TARGETS, LOAN_TARGETS
-from ledgerline.sources.extracts import records
+from ledgerline.sources.extracts import file_facts, records
 
 FILE_LOADS = "file_loads"
 QUARANTINE = "quarantine"
@@ -49,18 +51,23 @@ def rebuild_target(wh: Warehouse, target: str) -> None:
 def apply_files(wh: Warehouse, batch: DataFrame) -> None:
     """Applies the files of one micro-batch."""
     recs = wh.stage(records(batch), "batch-records")
-    files = {r.file_name: r.target for r in recs.select("file_name", "target").distinct().collect()}
+    # From the raw lines, so that a file with nothing but a header counts too.
+    files = {r.file_name: r.target for r in file_facts(batch).select("file_name", "target").collect()}
     sizes = {r.file_name: r.n for r in batch.where(F.col("line_no") != 1).groupBy("file_name")
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     log = RunLog(wh)
     start = now()
     for target in sorted({t for t in files.values() if t is not None}):
         spec = ALL_TARGETS[target]
+        failed: set[str] = set()
         if target in LOAN_TARGETS:
             acc = typed(recs, target).withColumn("_ok", F.lit(True))
             rejected = acc.limit(0)
         else:
             c = checked(recs, target)
+            if target == "md_currency_d":
+                failed = {r.file_name for r in bad_currency_codes(c).select("file_name").distinct().collect()}
+                c = c.where(~F.col("file_name").isin(*failed)) if failed else c
             acc = c.where(F.col("reason").isNull())
             rejected = c.where(F.col("reason").isNotNull())
         file_slices = [(f,) for f, t in files.items() if t == target]
@@ -89,6 +96,9 @@ def apply_files(wh: Warehouse, batch: DataFrame) -> None:
         for s in stats:
             run = new_id()
             log.event(run, spec.name, "In Progress", f"load {s[0]}", start, None)
+            if s[0] in failed:
+                log.event(run, spec.name, "Failed", f"{s[0]}: currency codes are not numeric", start, now())
+                continue
             log.event(run, spec.name, "Success", f"loaded {s[0]}: {s[3]} accepted, {s[4]} rejected", start, now())
     log.flush()
     wh.drop_staged()

@@ -83,7 +83,7 @@ def test_skew_safe_left_join_equals_plain_join(spark):
                                  "k int, d int, lv string")
     right = spark.createDataFrame([(1, 0, f"hot{i}") for i in range(500)] + [(2, 1, "a"), (2, 1, "a"), (None, 0, "n"),
                                    (9, 9, "x")], "rk int, rd int, rv string")
-    got = skew_safe_left_join(left, right, ["k", "d"], ["rk", "rd"], hot_share=0.1, salts=7)
+    got = skew_safe_left_join(left, right, ["k", "d"], ["rk", "rd"])
     want = left.join(right, (left.k == right.rk) & (left.d == right.rd), "left")
     assert_same_rows(rows_of(got.select(*want.columns)), rows_of(want), "skew-safe join")
 
