@@ -49,6 +49,7 @@ def logged(log: RunLog, table: str, label: str, body: Callable[[], object],
     start = now()
     for u in units:
         log.event(ids[u], table, "STARTED", f"{label}: {u}", start, None)
+    log.flush()
     try:
         out = body()
     except Exception as exc:
@@ -205,10 +206,12 @@ def read_report(wh: Warehouse, table: str = REPORT, period: tuple[dt.date, dt.da
     return df
 
 
-def completed_days(wh: Warehouse, table: str) -> set[dt.date]:
-    """Days whose latest logged run for ``table`` completed. The set is
+def completed_days(wh: Warehouse, table: str, since: dt.datetime | None = None) -> set[dt.date]:
+    """Days whose latest logged run for ``table`` completed, after ``since`` if given. The set is
     bounded by the number of days the warehouse covers."""
     log = RunLog(wh).read().where(F.col("table_name") == table)
+    if since is not None:
+        log = log.where(F.coalesce("end_time", "start_time") > F.lit(since))
     day = F.to_date(F.regexp_extract("message", r"^[a-z0-9_]+: ([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
     last = (log.where(F.col("status").isin("COMPLETED", "FAILED", "STARTED"))
             .select(day.alias("d"), F.struct(F.coalesce("end_time", "start_time"), "event_id", "status").alias("e"))

@@ -282,7 +282,9 @@ def ledger_prefix_check(spark: SparkSession, root: str, prefix: str | None = Non
     src = _src(spark, root)
     prefix = prefix if prefix is not None else settlement_prefix(src)
     lo, hi = SPAN_START, dt.date(2018, 1, 31)
-    return controls.ledger_prefix_check(spark, src.acct_versions, seed_mart(src), turnover_mart(src, lo, hi),
+    # Without a prefix no account is meant, not every one.
+    accounts = src.acct_versions if prefix else src.acct_versions.limit(0)
+    return controls.ledger_prefix_check(spark, accounts, seed_mart(src), turnover_mart(src, lo, hi),
                                         balance_mart(src, lo, hi), prefix or "", lo, hi)
 
 

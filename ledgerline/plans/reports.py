@@ -30,12 +30,18 @@ def export_form_101_csv(wh: Warehouse, period: tuple[dt.date, dt.date], path: st
     log = RunLog(wh)
     run, start = new_id(), now()
     log.event(run, "dm_f101_round_f", "In Progress", f"export {period[0]}..{period[1]}", start, None)
-    report = marts.read_report(wh, REPORT, period)
-    if report.isEmpty():
-        log.event(run, "dm_f101_round_f", "No Data", "the report period has no rows", start, now())
+    log.flush()
+    try:
+        report = marts.read_report(wh, REPORT, period)
+        if report.isEmpty():
+            log.event(run, "dm_f101_round_f", "No Data", "the report period has no rows", start, now())
+            log.flush()
+            return "No Data"
+        export_csv(report.select(*FORM_101.fieldNames()), path)
+    except Exception as exc:
+        log.event(run, "dm_f101_round_f", "Failed", str(exc), start, now())
         log.flush()
-        return "No Data"
-    export_csv(report.select(*FORM_101.fieldNames()), path)
+        raise
     log.event(run, "dm_f101_round_f", "Success", f"exported to {path}", start, now())
     log.flush()
     return "Success"
@@ -56,41 +62,48 @@ def import_form_101_csv(wh: Warehouse, path: str) -> None:
     marts.logged(RunLog(wh), REPORT_COPY, "import_f101", body, [f"import: {path}"])
 
 
-def stage_done(wh: Warehouse, table: str, unit: str) -> bool:
-    log = RunLog(wh).read().where((F.col("table_name") == table) & F.col("message").endswith(unit))
-    last = log.orderBy(F.coalesce("end_time", "start_time").desc(), F.col("event_id").desc()).select("status").first()
-    return last is not None and last.status == "COMPLETED"
+def closed_at(wh: Warehouse, unit: str) -> dt.datetime | None:
+    """When the last close of this period completed."""
+    log = RunLog(wh).read().where((F.col("table_name") == REPORT_COPY) & (F.col("status") == "COMPLETED"))
+    return log.where(F.col("message").endswith(f"close: {unit}")).agg(F.max("end_time")).first()[0]
 
 
 def month_end_close(src: Tables, wh: Warehouse, report_date: dt.date, export_path: str) -> tuple[dt.date, dt.date]:
     """Turnover and balances from the start of the span to the end of the
-    report period, Form 101, export and import. Each stage is logged; a rerun
-    after a stop skips turnover days already completed, restarts balances
-    from the first day not completed (seeded from the mart's previous day)
-    and does not import the same export twice."""
+    report period, Form 101, export and import. Each stage is logged. A close
+    that was stopped goes on: it skips turnover days already completed and
+    restarts balances from the first day not completed (seeded from the mart's
+    previous day). After a completed close the next one computes every day
+    anew, so late postings count. The export is imported unless the copy table
+    already holds the same rows."""
     lo = SPAN_START
     period = reporting_period(report_date)
     hi = period[1]
-    all_days = marts.days(lo, hi)
-    done_t = marts.completed_days(wh, marts.TURNOVER)
-    todo_t = [d for d in all_days if d not in done_t]
-    if todo_t:
-        marts.fill_turnover(src, wh, min(todo_t), max(todo_t), only_days=todo_t)
-    seed_day = lo - dt.timedelta(days=1)
-    done_b = marts.completed_days(wh, marts.BALANCE)
-    if seed_day not in done_b:
-        marts.seed_balances(src, wh, seed_day)
-    todo_b = [d for d in all_days if d not in done_b]
-    if todo_b:
-        first = min(todo_b)
-        marts.fill_balances(src, wh, first, hi, from_mart=first > lo)
-    marts.fill_form_101(src, wh, report_date)
     unit = f"{period[0]}..{period[1]}"
-    if not stage_done(wh, REPORT_COPY, f"close: {unit}"):
-        def body():
-            if export_form_101_csv(wh, period, export_path) == "Success":
-                wh.append(read_export(wh.spark, export_path), REPORT_COPY)
-        marts.logged(RunLog(wh), REPORT_COPY, "month_end_close", body, [f"close: {unit}"])
+    since = closed_at(wh, unit)
+
+    def close():
+        all_days = marts.days(lo, hi)
+        done_t = marts.completed_days(wh, marts.TURNOVER, since)
+        todo_t = [d for d in all_days if d not in done_t]
+        if todo_t:
+            marts.fill_turnover(src, wh, min(todo_t), max(todo_t), only_days=todo_t)
+        seed_day = lo - dt.timedelta(days=1)
+        done_b = marts.completed_days(wh, marts.BALANCE, since)
+        if seed_day not in done_b:
+            marts.seed_balances(src, wh, seed_day)
+        todo_b = [d for d in all_days if d not in done_b]
+        if todo_b:
+            first = min(todo_b)
+            marts.fill_balances(src, wh, first, hi, from_mart=first > lo)
+        marts.fill_form_101(src, wh, report_date)
+        if export_form_101_csv(wh, period, export_path) == "Success":
+            exported = read_export(wh.spark, export_path)
+            copied = marts.read_report(wh, REPORT_COPY, period).select(*exported.columns)
+            if not exported.exceptAll(copied).isEmpty():
+                wh.append(exported, REPORT_COPY)
+
+    marts.logged(RunLog(wh), REPORT_COPY, "month_end_close", close, [f"close: {unit}"])
     return period
 
 

@@ -68,6 +68,39 @@ def test_month_end_close_resumes_after_a_stop(src, wh, spark, tmp_path):
     assert marts.read_report(wh, marts.REPORT_COPY).count() == copies, "a rerun imports nothing"
 
 
+def test_close_after_late_postings_gives_new_figures(src, wh):
+    r = dt.date(2018, 2, 1)
+    period = reports.month_end_close(src, wh, r, wh.path("exports/f101"))
+    before = rows_of(reports.report_rows(wh, period))
+    copies = marts.read_report(wh, marts.REPORT_COPY).count()
+
+    class Late:
+        """The same tables with every posting of the period twice, as if the second had come late."""
+        gl_postings = src.gl_postings.union(src.gl_postings)
+
+        def __getattr__(self, name):
+            return getattr(src, name)
+
+    reports.month_end_close(Late(), wh, r, wh.path("exports/f101"))
+    after = rows_of(reports.report_rows(wh, period))
+    assert after != before
+    exported = rows_of(reports.read_export(wh.spark, wh.path("exports/f101")).select(*reports.report_rows(wh, period).columns))
+    assert_same_rows(exported, after, "new export")
+    assert marts.read_report(wh, marts.REPORT_COPY).count() > copies
+
+
+def test_failed_export_is_logged(src, wh, monkeypatch):
+    period = (dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+
+    def broken(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(reports.marts, "read_report", broken)
+    with pytest.raises(OSError):
+        reports.export_form_101_csv(wh, period, wh.path("exports/none"))
+    assert [r.status for r in wh.read("load_log").orderBy("event_id").collect()] == ["In Progress", "Failed"]
+
+
 def test_import_twice_doubles_the_copy(src, wh):
     marts.fill_turnover(src, wh, dt.date(2018, 1, 1), dt.date(2018, 1, 31))
     marts.seed_balances(src, wh)
