@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerline.functions.money import money, times_rate, zero_money
 from ledgerline.operators.fx import rate_in_force_on, rates_in_force
 from ledgerline.operators.temporal import as_date, expand_to_days, latest_per_key, lit_date, valid_on
-from ledgerline.operators.turnover import side_totals
 from ledgerline.schemas import ASSET, LIABILITY, MONEY
 
 
@@ -58,12 +57,14 @@ def account_days(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
                        F.struct("data_actual_date", "char_type", "currency_rk").alias("v"))
 
 
-def balance_range(accounts: DataFrame, snapshots: DataFrame, postings: DataFrame, rates: DataFrame,
+def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame, rates: DataFrame,
                   lo: dt.date, hi: dt.date, rate_date: dt.date | None = None,
                   seed: DataFrame | None = None) -> DataFrame:
     """Balance mart for every day of ``[lo, hi]``.
 
-    ``snapshots`` decides which accounts have turnover (postings count only
+    ``totals`` has one row per day and account with its ``debet_amount`` and
+    ``credit_amount``: turnover mart rows, or ``side_totals`` of postings.
+    ``snapshots`` decides which accounts have turnover (totals count only
     for accounts the snapshot table knows, as in the turnover mart) and,
     unless ``seed`` is given, supplies the opening balances: its rows dated
     ``lo - 1``. ``seed`` (account_rk, balance_out) replaces them, e.g. with
@@ -79,7 +80,7 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, postings: DataFrame
     days = account_days(accounts, lo, hi).select(
         "account_rk", "on_date", "v", none_m.alias("debit"), none_m.alias("credit"),
         none_m.alias("seed"), F.lit(0).alias("known"))
-    moves = side_totals(postings, lo, hi).select(
+    moves = totals.where(F.col("on_date").between(lit_date(lo), lit_date(hi))).select(
         "account_rk", "on_date", none_v.alias("v"), F.col("debet_amount").alias("debit"),
         F.col("credit_amount").alias("credit"), none_m.alias("seed"), F.lit(0).alias("known"))
     # Snapshot rows: a flag per account that the snapshot table knows it, and

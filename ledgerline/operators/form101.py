@@ -85,9 +85,13 @@ def form_101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnov
         F.when(F.col("on_date") == lit_date(before), money("balance_out_rub")).alias("balance_in"),
         none_m.alias("turn_deb"), none_m.alias("turn_cre"),
         F.when(F.col("on_date") == lit_date(hi), money("balance_out_rub")).alias("balance_out"))
-    turn = turnover.where(F.col("on_date").between(lit_date(lo), lit_date(hi))).select(
+    # Other days count as NULL instead of being filtered out: so the plan below
+    # stays the one that balances are rolled forward from, and runs once for both.
+    in_period = F.col("on_date").between(lit_date(lo), lit_date(hi))
+    turn = turnover.select(
         "account_rk", F.lit(None).cast(vstruct).alias("v"), none_m.alias("balance_in"),
-        money("debet_amount_rub").alias("turn_deb"), money("credit_amount_rub").alias("turn_cre"),
+        F.when(in_period, money("debet_amount_rub")).alias("turn_deb"),
+        F.when(in_period, money("credit_amount_rub")).alias("turn_cre"),
         none_m.alias("balance_out"))
 
     per_account = (versions.unionByName(bal).unionByName(turn)

@@ -58,11 +58,12 @@ def change_counts(current: DataFrame, incoming: DataFrame, spec: TableSpec) -> D
 def table_diff(extract: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
     """Whole-row differences both ways, distinct, NULL equal to NULL:
     ``side`` is 'extract_only' or 'table_only'. A changed row shows on both
-    sides."""
-    e = extract.select(*columns)
-    t = table.select(*columns)
-    return (e.subtract(t).select(F.lit("extract_only").alias("side"), *columns)
-            .unionByName(t.subtract(e).select(F.lit("table_only").alias("side"), *columns)))
+    sides. Each input is read once: one aggregate tells on which sides a row
+    occurs."""
+    both = (extract.select(*columns, F.lit("extract_only").alias("side"))
+            .unionByName(table.select(*columns, F.lit("table_only").alias("side"))))
+    return (both.groupBy(*columns).agg(F.min("side").alias("side"), F.max("side").alias("_other"))
+            .where(F.col("side") == F.col("_other")).select("side", *columns))
 
 
 def backfill_missing(table: DataFrame, extract: DataFrame, columns: list[str]) -> DataFrame:

@@ -6,17 +6,20 @@
 * Loan files append the distinct parsed rows the table lacks.
 
 Each load logs 'In Progress', then 'Success' or 'Failed' with the message.
-A failing target leaves its table as it was.
+A load may change the accepted rows and check them by rules of its own
+before they are written. Rejected lines are written first and the table last,
+so a failing target leaves its table as it was.
 """
 
 from __future__ import annotations
 
 import traceback
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerline.operators.cleanse import checked, typed
+from ledgerline.operators.cleanse import checked, typed, validate
 from ledgerline.operators.reconcile import backfill_missing, upsert
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
 from ledgerline.schemas import ALL_TARGETS, CORE_TARGETS, LOAN_TARGETS
@@ -40,6 +43,22 @@ class LoadResult:
     message: str | None = None
 
 
+@dataclass(frozen=True)
+class Hooks:
+    """What a load does to its accepted rows: ``transform`` changes them, then
+    every column of ``checks`` must be true for each row, or the load fails."""
+
+    transform: Callable[[DataFrame], DataFrame] | None = None
+    checks: dict[str, Column] | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        rows = self.transform(rows) if self.transform else rows
+        broken = [f"{name}: {n}" for name, n in validate(rows, self.checks or {}).items() if n]
+        if broken:
+            raise LoadFailed("rows that break a check: " + ", ".join(broken))
+        return rows
+
+
 def table_for(target: str) -> str:
     """Warehouse table a target loads into (the posting load writes the
     five extract columns of the posting table)."""
@@ -51,14 +70,14 @@ def target_records(lines: DataFrame, target: str) -> DataFrame:
 
 
 def prepare(lines: DataFrame, current: DataFrame | None, target: str,
-            stage=None) -> tuple[DataFrame, DataFrame]:
+            stage=None, hooks: Hooks = Hooks()) -> tuple[DataFrame, DataFrame]:
     """(resulting table, rejected lines) of loading ``target``'s files; lazy.
     ``stage``, when given, materialises the checked rows once so that the
     result and the rejected lines do not decode and check the files twice."""
     spec = ALL_TARGETS[target]
     recs = target_records(lines, target)
     if target in LOAN_TARGETS:
-        rows = typed(recs, target).select(*spec.columns)
+        rows = hooks.apply(typed(recs, target).select(*spec.columns))
         new = backfill_missing(current, rows, spec.columns)
         empty = recs.limit(0).select("file_name", "line_no", F.lit(target).alias("target"),
                                      F.lit(None).cast("string").alias("reason"), "line_text")
@@ -69,7 +88,7 @@ def prepare(lines: DataFrame, current: DataFrame | None, target: str,
         c = stage(c)
     rejected = c.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.lit(target).alias("target"), "reason", "line_text")
-    accepted = c.where(F.col("reason").isNull())
+    accepted = hooks.apply(c.where(F.col("reason").isNull()))
     if spec.keys is None:
         return accepted.select(*spec.columns), rejected
     return upsert(current, accepted, spec), rejected
@@ -83,7 +102,7 @@ def bad_currency_codes(checked_rows: DataFrame) -> DataFrame:
 
 
 def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, target: str,
-                log: RunLog | None = None) -> LoadResult:
+                log: RunLog | None = None, hooks: Hooks = Hooks()) -> LoadResult:
     """Loads one target into the warehouse and logs the run."""
     table = table_for(target)
     log = log or RunLog(wh)
@@ -97,16 +116,17 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
             if bad:
                 raise LoadFailed(f"{bad} currency code(s) are not numeric")
         result, rejected = prepare(lines, current, target,
-                                   stage=lambda df: wh.stage(df, f"checked-{target}"))
+                                   stage=lambda df: wh.stage(df, f"checked-{target}"), hooks=hooks)
         # Staged first: ``current`` may be the target table itself, which
         # cannot be overwritten while it is being read.
-        wh.overwrite(wh.stage(result, f"load-{target}"), table)
+        result = wh.stage(result, f"load-{target}")
         n_rejected = 0
         if target not in LOAN_TARGETS:
             # A filter over the staged checked rows: cheap to read twice.
             n_rejected = rejected.count()
             if n_rejected:
                 wh.append(rejected, QUARANTINE)
+        wh.overwrite(result, table)
         after = wh.read(table).count()
     except Exception as exc:
         msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()
@@ -120,9 +140,11 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
     return LoadResult(target, table, "Success", before, after, n_rejected)
 
 
-def load_all(wh: Warehouse, lines: DataFrame, current: dict[str, DataFrame]) -> list[LoadResult]:
-    """Loads every target independently; one failure does not stop others."""
+def load_all(wh: Warehouse, lines: DataFrame, current: dict[str, DataFrame],
+             hooks: dict[str, Hooks] | None = None) -> list[LoadResult]:
+    """Loads every target independently, with the hooks given for it; one
+    failure does not stop others."""
     out = []
     for target in [*CORE_TARGETS, *LOAN_TARGETS]:
-        out.append(load_target(wh, lines, current.get(target), target))
+        out.append(load_target(wh, lines, current.get(target), target, hooks=(hooks or {}).get(target, Hooks())))
     return out

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from ledgerline.operators.balance import balance_day, balance_range, opening_balances
 from ledgerline.operators.form101 import form_101, reporting_period
 from ledgerline.operators.temporal import as_date, lit_date
-from ledgerline.operators.turnover import turnover_range
+from ledgerline.operators.turnover import side_totals, turnover_range
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
 from ledgerline.schemas import BALANCE_MART, FORM_101, TURNOVER_MART
 from ledgerline.sources.tables import Tables
@@ -118,20 +118,23 @@ def seed_balances(src: Tables, wh: Warehouse, day: dt.date = SPAN_START - dt.tim
 
 def fill_balances(src: Tables, wh: Warehouse, lo: dt.date, hi: dt.date,
                   rate_date: dt.date | None = None, postings: DataFrame | None = None,
-                  from_mart: bool = False) -> None:
+                  from_mart: bool = False, from_turnover: bool = False) -> None:
     """Replace the balance mart's slices for ``[lo, hi]``. With ``from_mart``
     the opening balances are the mart's own rows of ``lo - 1`` (resuming or
-    restating a range); otherwise the snapshots dated ``lo - 1``."""
+    restating a range); otherwise the snapshots dated ``lo - 1``. With
+    ``from_turnover`` the warehouse's turnover mart, which must hold these
+    days, is read instead of the postings."""
     lo, hi = as_date(lo), as_date(hi)
     log = RunLog(wh)
 
     def body():
-        p = src.gl_postings if postings is None else postings
+        totals = (read_mart(wh, TURNOVER, lo, hi) if from_turnover else
+                  side_totals(src.gl_postings if postings is None else postings, lo, hi))
         seed = None
         if from_mart:
             before = lo - dt.timedelta(days=1)
             seed = read_day(wh, BALANCE, before).select("account_rk", "balance_out")
-        mart = balance_range(src.acct_versions, src.acct_balance, p, src.fx_rates, lo, hi,
+        mart = balance_range(src.acct_versions, src.acct_balance, totals, src.fx_rates, lo, hi,
                              rate_date=rate_date, seed=seed)
         wh.replace_slices(mart, BALANCE, ["on_date"], [(d,) for d in days(lo, hi)])
 
@@ -171,20 +174,23 @@ def fill_form_101(src: Tables, wh: Warehouse, report_date: dt.date) -> tuple[dt.
 def fill_form_101_from_sources(src: Tables, wh: Warehouse, report_dates: list[dt.date]) -> list[tuple]:
     """Replace the report slices of several report dates, computing the
     turnover and balance marts they need in the same plan instead of reading
-    written marts. The marts are persisted once and shared by the reports."""
+    written marts. Turnover, and balances of the days that reports show, are
+    persisted once and shared by the reports."""
     from pyspark import StorageLevel
 
     periods = [reporting_period(r) for r in report_dates]
     hi = max(p[1] for p in periods)
+    shown = {d for lo, last in periods for d in (lo - dt.timedelta(days=1), last)}
     log = RunLog(wh)
 
     def body():
         seed = opening_balances(src.acct_balance, src.fx_rates, SPAN_START - dt.timedelta(days=1))
-        bal = balance_range(src.acct_versions, src.acct_balance, src.gl_postings, src.fx_rates, SPAN_START, hi)
-        balances = seed.select("on_date", "account_rk", "balance_out_rub").unionByName(
-            bal.select("on_date", "account_rk", "balance_out_rub")).persist(StorageLevel.MEMORY_AND_DISK)
         turn = turnover_range(src.gl_postings, src.acct_balance, src.fx_rates, SPAN_START, hi).persist(
             StorageLevel.MEMORY_AND_DISK)
+        bal = balance_range(src.acct_versions, src.acct_balance, turn, src.fx_rates, SPAN_START, hi)
+        balances = seed.select("on_date", "account_rk", "balance_out_rub").unionByName(
+            bal.select("on_date", "account_rk", "balance_out_rub")).where(
+            F.col("on_date").isin(*[lit_date(d) for d in sorted(shown)])).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             reports = None
             for r in report_dates:

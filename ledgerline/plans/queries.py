@@ -70,8 +70,8 @@ def seed_mart(src: Tables, day=SEED_DAY) -> DataFrame:
 
 
 def balance_mart(src: Tables, lo=SPAN_START, hi=SPAN_END, rate_date=None) -> DataFrame:
-    return bal.balance_range(src.acct_versions, src.acct_balance, src.gl_postings, src.fx_rates,
-                             lo, hi, rate_date=rate_date)
+    return bal.balance_range(src.acct_versions, src.acct_balance, turnover.side_totals(src.gl_postings, lo, hi),
+                             src.fx_rates, lo, hi, rate_date=rate_date)
 
 
 def seed_opening_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -111,9 +111,11 @@ def balance_range_fixed_rate(spark: SparkSession, root: str) -> DataFrame:
 # --- Form 101 ----------------------------------------------------------------
 
 def _report_inputs(src: Tables, hi: dt.date) -> tuple[DataFrame, DataFrame]:
+    turn = turnover_mart(src, SPAN_START, hi)
+    rolled = bal.balance_range(src.acct_versions, src.acct_balance, turn, src.fx_rates, SPAN_START, hi)
     balances = seed_mart(src).select("on_date", "account_rk", "balance_out_rub").unionByName(
-        balance_mart(src, SPAN_START, hi).select("on_date", "account_rk", "balance_out_rub"))
-    return balances, turnover_mart(src, SPAN_START, hi)
+        rolled.select("on_date", "account_rk", "balance_out_rub"))
+    return balances, turn
 
 
 def form_101_for(src: Tables, report_date: dt.date) -> DataFrame:
@@ -501,6 +503,16 @@ def diff_deals(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.table_diff(_extract_rows(src, "deal_info"), src.loan_deals, cols)
 
 
+def diff_currencies(spark: SparkSession, root: str) -> DataFrame:
+    """Two-way difference between the currency extract and the currency
+    dictionary, whose copy in the warehouse gets the rows it lacks."""
+    src, wh = _src(spark, root), _wh(spark, "currencies")
+    spec = ALL_TARGETS["md_currency_d"]
+    wh.overwrite(_current(src, "md_currency_d"), spec.name)
+    loan_repair.append_missing(wh, spec, _current(src, "md_currency_d"), _extract_rows(src, "md_currency_d"))
+    return wh.read(f"diff_{spec.name}")
+
+
 # --- loan jobs --------------------------------------------------------------------
 
 def _loan_warehouse(spark: SparkSession, src: Tables, label: str) -> Warehouse:

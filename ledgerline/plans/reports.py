@@ -95,7 +95,7 @@ def month_end_close(src: Tables, wh: Warehouse, report_date: dt.date, export_pat
         todo_b = [d for d in all_days if d not in done_b]
         if todo_b:
             first = min(todo_b)
-            marts.fill_balances(src, wh, first, hi, from_mart=first > lo)
+            marts.fill_balances(src, wh, first, hi, from_mart=first > lo, from_turnover=True)
         marts.fill_form_101(src, wh, report_date)
         if export_form_101_csv(wh, period, export_path) == "Success":
             exported = read_export(wh.spark, export_path)
@@ -126,5 +126,5 @@ def restate_late(src: Tables, wh: Warehouse, built_at: dt.datetime, lo: dt.date,
         return []
     if turnover:
         marts.fill_turnover(src, wh, affected[0], affected[-1], only_days=affected)
-    marts.fill_balances(src, wh, affected[0], hi, from_mart=affected[0] > lo)
+    marts.fill_balances(src, wh, affected[0], hi, from_mart=affected[0] > lo, from_turnover=turnover)
     return affected

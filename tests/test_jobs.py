@@ -199,3 +199,48 @@ def test_upsert_twice_changes_nothing(spark):
         once = reconcile.upsert(current, accepted, spec)
         twice = reconcile.upsert(once, accepted, spec)
         assert_same_rows(rows_of(twice), rows_of(once), target)
+
+
+def test_load_hooks_change_rows_and_stop_a_load(src, wh):
+    spec = ALL_TARGETS["md_currency_d"]
+    table = src.currency_versions.select(*spec.columns)
+    wh.overwrite(table, spec.name)
+    before = rows_of(wh.read(spec.name))
+    failing = loads.Hooks(checks={"known": F.col("currency_rk") < 0})
+    result = loads.load_target(wh, src.extract_lines, table, "md_currency_d", hooks=failing)
+    assert result.status == "Failed" and "known" in result.message
+    assert_same_rows(rows_of(wh.read(spec.name)), before, "table after a failed load")
+    none = loads.Hooks(transform=lambda rows: rows.where(F.lit(False)))
+    assert loads.load_target(wh, src.extract_lines, table, "md_currency_d", hooks=none).status == "Success"
+    assert_same_rows(rows_of(wh.read(spec.name)), before, "no row left to load")
+
+
+def test_failed_quarantine_write_leaves_the_table(spark, wh, monkeypatch):
+    src = Tables(spark, data_dir("odd"))
+    target = queries.conform_violations(spark, data_dir("odd")).first().target
+    spec = ALL_TARGETS[target]
+    table = getattr(src, spec.name).select(*spec.columns)
+    wh.overwrite(table, spec.name)
+    before = rows_of(wh.read(spec.name))
+    append = wh.append
+
+    def stopped(df, name, *args):
+        if name == loads.QUARANTINE:
+            raise OSError("no space left")
+        append(df, name, *args)
+
+    monkeypatch.setattr(wh, "append", stopped)
+    assert loads.load_target(wh, src.extract_lines, table, target).status == "Failed"
+    assert_same_rows(rows_of(wh.read(spec.name)), before, "table after a failed load")
+
+
+def test_missing_currencies_are_appended_once(src, wh):
+    spec = ALL_TARGETS["md_currency_d"]
+    table = src.currency_versions.select(*spec.columns)
+    wh.overwrite(table, spec.name)
+    extract = queries._extract_rows(src, "md_currency_d")
+    want = {tuple(r) for r in extract.collect()} - {tuple(r) for r in table.collect()}
+    assert want and loan_repair.append_missing(wh, spec, table, extract) == len(want)
+    assert wh.read(spec.name).count() == table.count() + len(want)
+    clone = wh.stage(wh.read(spec.name), "after")
+    assert loan_repair.append_missing(wh, spec, clone, extract) == 0

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.operators.balance import balance_range
-from ledgerline.operators.turnover import turnover_range
+from ledgerline.operators.turnover import side_totals, turnover_range
 from ledgerline.schemas import ACCOUNT, BALANCE, POSTING, RATE_TABLE
 from tests.helpers import assert_same_rows, norm, rows_of
 
@@ -140,7 +140,7 @@ def test_turnover_matches_brute_force(spark, seed):
 def test_balance_matches_day_by_day_loop(spark, seed):
     versions, snaps, postings, rates = random_ledger(seed)
     v, s, p, r = frames(spark, versions, snaps, postings, rates)
-    got = balance_range(v, s, p, r, day(0), day(10))
+    got = balance_range(v, s, side_totals(p), r, day(0), day(10))
     want = brute_balances(versions, snaps, postings, rates, day(0), day(10))
     assert_same_rows(rows_of(got), n(want), "balances")
 
@@ -151,9 +151,9 @@ def test_results_do_not_depend_on_partition_count(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = rows_of(balance_range(v, s, p.repartition(1), r, day(0), day(10)))
+        one = rows_of(balance_range(v, s, side_totals(p.repartition(1)), r, day(0), day(10)))
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = rows_of(balance_range(v, s, p.repartition(7), r, day(0), day(10)))
+        many = rows_of(balance_range(v, s, side_totals(p.repartition(7)), r, day(0), day(10)))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, many, "partition counts")
@@ -162,7 +162,7 @@ def test_results_do_not_depend_on_partition_count(spark):
 def test_mart_plans_stay_in_the_jvm(spark):
     versions, snaps, postings, rates = random_ledger(3)
     v, s, p, r = frames(spark, versions, snaps, postings, rates)
-    for df in (turnover_range(p, s, r, day(0), day(10)), balance_range(v, s, p, r, day(0), day(10))):
+    for df in (turnover_range(p, s, r, day(0), day(10)), balance_range(v, s, side_totals(p), r, day(0), day(10))):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan

@@ -30,3 +30,10 @@ def test_plan_shape(spark, name):
         assert bad not in plan, f"{name}: {bad}"
     if name not in GLOBAL_TOTALS:
         assert "SinglePartition" not in plan, name
+
+
+def test_form_101_reads_postings_once(spark):
+    df = queries.form_101_odd_date(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "debet_account_rk" in line for line in plan.splitlines()) == 1
