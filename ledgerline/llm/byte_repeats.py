@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import saved
-from ledgerline.llm.set_join import with_small
+from ledgerline.llm.set_join import BROADCAST_ROWS, with_small
 from ledgerline.llm.text_arrays import byte_values, distinct, mixed, powers, text_chunks
 
 LENGTH = 50
 ANCHOR = 24
+#: Anchors compared at once, with up to 76 bytes around each.
+BLOCK_ANCHORS = 1 << 16
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,12 +86,27 @@ def string_ranks(data: np.ndarray) -> np.ndarray:
     return rank
 
 
+def string_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of the ``LENGTH`` bytes from each of these positions on."""
+    values = byte_values(False)
+    one, two = np.zeros(len(at), np.uint64), np.full(len(at), np.iinfo(np.uint64).max)
+    for k in range(LENGTH):
+        byte = values[data[at + k]]
+        one, two = mixed(one ^ byte), mixed(two ^ byte)
+    return one.view(np.int64), two.view(np.int64)
+
+
+_FOUND = ["id", "start", "end", "one", "two", "sure"]
+
+
 def _repeats(group: pd.DataFrame) -> pd.DataFrame:
-    """(id, start, end) of the repeated bytes in a group."""
+    """(id, start, end, one, two, sure) of the repeated bytes in a block of a
+    group. If the group has other blocks, strings that are new in this one are
+    listed too, by their hashes and not ``sure``."""
     size = group["piece"].map(len).to_numpy()
     data = np.frombuffer(b"".join(group["piece"]), np.uint8)
     if len(data) < LENGTH:
-        return pd.DataFrame({"id": [], "start": [], "end": []}, dtype="int64")
+        return pd.DataFrame({c: [] for c in _FOUND}, dtype="int64")
     rank = string_ranks(data)
     first = np.cumsum(size) - size
     piece = np.repeat(np.arange(len(size)), size)[:len(rank)]
@@ -98,14 +115,47 @@ def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     least = np.full(int(rank.max(initial=0)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, rank, doc)
     hit = least[rank] < doc
+    move = group["start"].to_numpy() - first
+    # The hub's own strings are in every block, so no other block needs to learn of them.
+    rest = np.flatnonzero(~hit & (doc != group["hub"].iloc[0]) & bool(group["split"].iloc[0]))
+    one, two = string_hashes(data, at[rest])
+    start = at[rest] + move[piece[rest]]
+    unsure = pd.DataFrame({"id": doc[rest], "start": start, "end": start + LENGTH, "one": one, "two": two, "sure": 0})
     at, piece = at[hit], piece[hit]
     if not len(at):
-        return pd.DataFrame({"id": [], "start": [], "end": []}, dtype="int64")
+        return unsure
     new = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (at[1:] > at[:-1] + LENGTH)]))
     last = np.append(new[1:], len(at)) - 1
-    move = group["start"].to_numpy()[piece[new]] - first[piece[new]]
-    return pd.DataFrame({"id": group["id"].to_numpy()[piece[new]], "start": at[new] + move,
-                         "end": at[last] + LENGTH + move})
+    move = move[piece[new]]
+    return pd.concat([unsure, pd.DataFrame({
+        "id": group["id"].to_numpy()[piece[new]], "start": at[new] + move, "end": at[last] + LENGTH + move,
+        "one": 0, "two": 0, "sure": 1})])
+
+
+def _compared(regions: DataFrame, spots: DataFrame) -> DataFrame:
+    """(id, start, end) of the repeated bytes in all groups.
+
+    A group of over ``BLOCK_ANCHORS`` anchors is dealt to blocks by document, each
+    with the hub's bytes as well. What a block holds first may still be in another
+    one, so those strings are summed up by their hashes over all blocks.
+    """
+    large = saved(spots.select(F.explode("spots.hub").alias("hub")).groupBy("hub")
+                  .agg(F.ceil(F.count("*") / BLOCK_ANCHORS).cast("int").alias("blocks")).where("blocks > 1"))
+    count = large.count()
+    split = F.col("blocks").isNotNull()
+    block = (F.when(~split, F.array(F.lit(0))).when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
+             .otherwise(F.array(F.pmod(F.xxhash64("id"), "blocks").cast("int"))))
+    found = (regions.join(F.broadcast(large) if count <= BROADCAST_ROWS else large, "hub", "left")
+             .select("hub", "id", "start", "piece", split.alias("split"), F.explode(block).alias("block"))
+             .groupBy("hub", "block").applyInPandas(_repeats, ", ".join(f"{c} long" for c in _FOUND)))
+    if not count:
+        return found.select("id", "start", "end")
+    found = saved(found)
+    unsure = found.where("sure = 0")
+    first = (unsure.groupBy("one", "two").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+             .where("first < last").drop("last"))
+    later = unsure.join(first, ["one", "two"]).where("id > first")
+    return found.where("sure = 1").select("id", "start", "end").union(later.select("id", "start", "end"))
 
 
 def _digest_scan(batches):
@@ -153,8 +203,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spots = saved(shared.groupBy("id").agg(F.collect_list(F.struct("hub", "at")).alias("spots")))
     regions = with_small(texts, spots, ["id"], spots.agg(F.sum(F.size("spots"))).first()[0] or 0).select(
         "id", "text", "spots").mapInArrow(_region_scan, "hub long, id long, start long, piece binary")
-    repeats = saved(regions.groupBy("hub").applyInPandas(_repeats, "id long, start long, end long")
-                    .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
+    repeats = saved(_compared(regions, spots).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
     return (texts.join(repeats, "id", "left").join(copies, "id", "left").select("id", "text", "repeats", "copy")
             .mapInArrow(_digest_scan, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_col))

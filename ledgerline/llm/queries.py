@@ -77,7 +77,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         placed = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], order[s["kind"]], s["kind"], s["end"])))
         return F.array_join(F.transform(placed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
                         listed(F.concat("known", "random")).alias("spans"))

@@ -40,11 +40,11 @@ def known_formats(text: Column) -> Column:
     matching, so it still uses up its characters."""
     def kept(kind: str, pattern: str, least: int) -> Column:
         if kind == "assign":
-            long_enough = lambda s: F.length(F.regexp_extract(s["found"], pattern, 2)) >= LEAST_VALUE
+            long_enough = lambda s: F.length(F.regexp_extract(s["found"], pattern, 2)) >= LEAST_VALUE
         else:
             # A run of one class of characters is matched whole, so its length can be part of the pattern.
             pattern = pattern[:-1] + f"{{{least - (4 if kind == 'access' else 0)},}}"
-            long_enough = lambda s: s["end"] - s["start"] >= least
+            long_enough = lambda s: s["end"] - s["start"] >= least
         return F.filter(spans(text, pattern, kind), long_enough)
     return F.concat(*[kept(*k) for k in KINDS])
 
@@ -75,8 +75,8 @@ def randomness(strings: DataFrame) -> DataFrame:
         F.split(F.when(F.length("alphabet") == 16, F.lower("plain")).otherwise(F.col("plain")), "").alias("letters"))
     rows = rows.withColumn("x", F.filter(F.transform("letters", lambda c: F.when(c != "", F.position(c, F.col("alphabet"))).cast("double")), lambda v: v > 0))
     x, m, n = F.col("x"), F.col("m"), F.size("x").cast("double")
-    add = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    square = lambda v: v * v
+    add = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    square = lambda v: v * v
     counts = F.transform(F.array_distinct(x), lambda v: F.size(F.filter(x, lambda w: w == v)).cast("double"))
     middle = (m + 1) / 2
     pairs = F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1),
@@ -133,7 +133,7 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     spots = rows.where(F.size("encoded") > 0).select("id", F.explode(F.array_distinct("encoded")).alias("span"))
     random = (spots.withColumn("found", F.col("span.found")).join(passed, "found")
               .groupBy("id").agg(F.sort_array(F.collect_set("span")).alias("random")))
-    overlap = lambda s: F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    overlap = lambda s: F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return rows.join(random, "id", "left").select(
         F.col("id").alias(id_col), "known",
         F.filter(F.coalesce("random", F.slice("known", 1, 0)), lambda s: ~overlap(s)).alias("random"))

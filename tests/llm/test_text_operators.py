@@ -16,8 +16,8 @@ from ledgerline.llm.tokens import encoder
 def made_up_texts(seed=1):
     """Random words, near copies of one text, copies, odd and empty texts."""
     r = random.Random(seed)
-    word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 6)))
-    line = lambda: " ".join(word() for _ in range(r.randint(6, 24)))
+    word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 6)))
+    line = lambda: " ".join(word() for _ in range(r.randint(6, 24)))
     base = [word() for _ in range(120)]
     texts = [None, "", "  \n ", "one", "One  ONE", "\n\n"]
     texts += ["\n".join(line() + "." for _ in range(r.randint(1, 6))) for _ in range(20)]
@@ -71,7 +71,9 @@ def test_lines_like_an_earlier_one_go(docs):
     assert texts_of(got) == want
 
 
-def test_repeated_bytes_go(docs):
+@pytest.mark.parametrize("block_anchors", [1 << 16, 5])
+def test_repeated_bytes_go(docs, monkeypatch, block_anchors):
+    monkeypatch.setattr(byte_repeats, "BLOCK_ANCHORS", block_anchors)
     seen, want = set(), {}
     for i, t in sorted(texts_of(docs).items()):
         b = (t or "").encode()
