@@ -52,6 +52,24 @@ def _pieces(first: np.ndarray) -> Iterator[tuple[int, int]]:
         yield a, min(a + _PARTS, len(first) - 1)
 
 
+def _distinct_tokens(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray | None = None,
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes of each part, in order of part, class and hash, and
+    before them a key of part, class (8 bits) and the hash's upper 38 bits. Hashes
+    that agree in these bits only are different tokens."""
+    key = np.repeat(np.arange(len(first) - 1, dtype=np.uint64) << np.uint64(46), np.diff(first)) | hashes >> np.uint64(26)
+    if classes is not None:
+        key |= classes[(hashes >> _BUCKET).astype(np.int64)].astype(np.uint64) << np.uint64(38)
+    order = np.argsort(key)
+    keys, tokens = key[order], hashes[order]
+    if ((keys[1:] == keys[:-1]) & (tokens[1:] != tokens[:-1])).any():
+        order = np.lexsort((hashes, key))
+        keys, tokens = key[order], hashes[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (tokens[1:] != tokens[:-1])
+    return keys[new], tokens[new]
+
+
 def scan_sets(rule: SetRule):
     """mapInArrow function (id, text) -> one row per part with its set's size
     and two fingerprints, and rows (bucket, tokens) that count tokens."""
@@ -65,10 +83,8 @@ def scan_sets(rule: SetRule):
                 size, one, two = (np.zeros(len(rows), t) for t in (np.int32, np.uint64, np.uint64))
                 for a, b in _pieces(first):
                     n = np.diff(first[a:b + 1])
-                    bits = np.uint64(max(1, int(b - a).bit_length()))
-                    part = np.repeat(np.arange(b - a, dtype=np.uint64), n)
-                    key = distinct(part << (np.uint64(64) - bits) | hashes[first[a]:first[b]] >> bits)
-                    part, token = key >> (np.uint64(64) - bits), (key << bits) >> np.uint64(26)
+                    key, token = _distinct_tokens(hashes[first[a]:first[b]], first[a:b + 1])
+                    part = key >> np.uint64(46)
                     at = np.flatnonzero(n)
                     starts = np.searchsorted(part, at.astype(np.uint64))
                     size[a:b] = np.bincount(part.astype(np.int64), minlength=b - a)
@@ -146,17 +162,14 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
             for _, data, bounds in text_chunks(batch.column(1)):
                 _, _, hashes, first = rule.split(data, bounds)
                 for a, b in _pieces(first):
-                    h = hashes[first[a]:first[b]]
-                    part = np.repeat(np.arange(b - a, dtype=np.uint64), np.diff(first[a:b + 1]))
-                    level = classes[(h >> _BUCKET).astype(np.int64)].astype(np.uint64)
-                    key = distinct(part << np.uint64(46) | level << np.uint64(38) | h >> np.uint64(26))
+                    key, full = _distinct_tokens(hashes[first[a]:first[b]], first[a:b + 1], classes)
                     if not len(key):
                         continue
                     part = (key >> np.uint64(46)).astype(np.int64)
                     token = key & np.uint64((1 << 46) - 1)
                     start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
                     size = np.diff(np.concatenate([start, [len(key)]]))
-                    item = mixed(np.add.reduceat(mixed(token & np.uint64((1 << 38) - 1)), start))
+                    item = mixed(np.add.reduceat(mixed(full), start))
                     more = _matches(rule, size, _expected(token >> np.uint64(38)), start)
                     length = np.minimum(size, size - _common_tokens(rule.percent, size) + more)
                     _, once = np.unique(item, return_index=True)

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,17 @@ def test_near_duplicates_equal_all_pairs(docs, monkeypatch, group_rows):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_both_scans_give_a_set_one_fingerprint():
+    # Two tokens differ in their last bits only, and one occurs twice.
+    hashes = np.array([*(np.arange(1, 9, dtype=np.uint64) << np.uint64(40)), (3 << 40) + 1, 5 << 40], np.uint64)
+    rule = set_join.SetRule(lambda data, bounds: (np.array([0]), np.array([0]), hashes, np.array([0, 10])), 75)
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["text"])], names=["id", "text"])
+    one = next(set_join.scan_sets(rule)([batch])).to_pylist()[0]
+    rows = next(set_join.scan_prefixes(rule, np.zeros(set_join.FREQUENCY_BUCKETS, np.uint8))([batch])).to_pylist()
+    assert one["size"] == 9
+    assert {(r["item"], r["size"]) for r in rows} == {(one["one"], 9)}
+
+
 def test_lines_like_an_earlier_one_go(docs):
     seen, want = [], {}
     for i, t in sorted(texts_of(docs).items()):
