@@ -28,6 +28,8 @@ def sentence_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     and the white space that follows."""
     space = np.isin(data, list(b" \t\r\n"))
     stop = np.isin(data, list(b".!?"))
+    # White space at the start of a text does not follow the text before it.
+    stop[bounds[1:][bounds[1:] > 0] - 1] = False
     ends = np.flatnonzero(stop[:-1] & space[1:]) + 2 if len(data) else np.empty(0, np.int64)
     return distinct(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1, ends]))
 

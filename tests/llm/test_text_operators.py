@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (byte_repeats, co_training, decontamination, jaccard_join, kd_shards, line_dedup, packing,
-                            secret_scan, sentence_spans, set_join, small_world)
+                            secret_scan, sentence_spans, set_join, small_world, text_parts)
 from ledgerline.llm.tokens import encoder
 
 
@@ -105,6 +105,18 @@ def test_repeated_passages_go_and_others_stay(spark):
     assert got == {1: rows[0][1], 2: "Second text. Own words of two.", 3: None}
 
 
+def test_sentences_do_not_depend_on_the_text_before():
+    texts = [b" Led by a blank. Two.", b"\tTab! Two.", b"\rCR. Two? Three.", b"", b"One."]
+
+    def counts(order):
+        data = np.frombuffer(b"".join(texts[i] for i in order), np.uint8)
+        bounds = np.cumsum([0] + [len(texts[i]) for i in order])
+        _, rows, _ = text_parts.numbered(text_parts.sentence_starts(data, bounds), data, bounds)
+        return {i: int((rows == k).sum()) for k, i in enumerate(order)}
+
+    assert counts([0, 1, 2, 3, 4]) == counts([4, 3, 2, 0, 1]) == {0: 2, 1: 2, 2: 3, 3: 0, 4: 1}
+
+
 def test_shards_have_near_equal_bytes(docs):
     rows = docs.withColumn("source", F.lit("s")).withColumn("lang", F.lit(None).cast("string")).withColumn(
         "n_chars", F.length("text"))
