@@ -62,7 +62,7 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without sentences in a run that an earlier text holds too."""
+    """All documents without passages that an earlier text holds too."""
     return sentence_spans.without_repeated_passages(
         table(spark, root, "documents"), removed_col="n_removed_sentences").select(
         "doc_id", "text", "n_removed_sentences")

@@ -105,6 +105,26 @@ def test_repeated_passages_go_and_others_stay(spark):
     assert got == {1: rows[0][1], 2: "Second text. Own words of two.", 3: None}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_passages_within_sentences_go(spark, seed):
+    r = random.Random(seed)
+    some = lambda n: " ".join(f"w{r.randrange(10**6)}" + r.choice(["", "", "", ","]) for _ in range(n))
+    shared = [some(50) for _ in range(20)] + [some(20) + ". " + some(30) for _ in range(20)] + ["junk " * 49 + "junk"]
+    first = [f"{some(15)} {x} {some(15)}." for x in shared]
+    # The same words, but in other lines.
+    later = [f"{some(12)} {x.replace(' ', chr(10), 9)} {some(12)}." for x in shared]
+    own = [some(100) + "." for _ in range(20)]
+    rows = list(enumerate(first + later + own))
+    got = texts_of(sentence_spans.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    n = len(shared)
+    # The last passage, one word over and over, repeats itself.
+    assert all(got[i] == rows[i][1] for i in [*range(n - 1), *range(2 * n, len(rows))])
+    for i in range(n, 2 * n):
+        left = got[i].split()
+        assert len(left) <= 74 - 20
+        assert left[:12] == later[i - n].split()[:12] and left[-12:] == later[i - n].split()[-12:]
+
+
 def test_sentences_do_not_depend_on_the_text_before():
     texts = [b" Led by a blank. Two.", b"\tTab! Two.", b"\rCR. Two? Three.", b"", b"One."]
 
