@@ -4,12 +4,14 @@ folder, with results reduced to ids, counts and digests."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (byte_repeats, co_training, decontamination, jaccard_join, kd_shards, line_dedup, packing, secret_scan,
-                            sentence_spans, small_world)
+                            sentence_spans, small_world, web_archives)
+from ledgerline.session import shared_root
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -98,3 +100,13 @@ def bytes_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document with a digest of what is left without strings of 50 bytes
     that an earlier document holds."""
     return byte_repeats.without_repeats(table(spark, root, "documents")).drop("kept")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record tells after all pages were written to archives:
+    length and digest of its payload, and the page that holds it if not itself."""
+    folder = f"{shared_root(spark)}/archives-{uuid.uuid4().hex}"
+    web_archives.write_archives(table(spark, root, "pages"), folder)
+    return web_archives.read_archives(spark, folder, with_payload=False).select(
+        web_archives.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        web_archives.page_number("refers_to").alias("refers_to"))
