@@ -59,11 +59,13 @@ def sha1_text(data: bytes) -> str:
     return "sha1:" + base64.b32encode(data).decode()
 
 
-def train_dictionary(pages: DataFrame, payload_col: str = "html") -> bytes:
+def train_dictionary(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html") -> bytes:
     """A compression dictionary for pages like these, from at most SAMPLE_PAGES of
-    them, chosen by hash. Empty if they are too few to learn from."""
+    them, chosen by a hash of their ids. Empty if they are too few to learn from."""
+    chance = F.xxhash64(id_col)
+    last = pages.select(chance.alias("chance")).orderBy("chance").limit(SAMPLE_PAGES).agg(F.max("chance")).first()[0]
     head = F.substring(F.col(payload_col).cast("binary"), 1, SAMPLE_BYTES).alias("head")
-    some = pages.select(head).where("length(head) > 0").orderBy(F.xxhash64("head")).limit(SAMPLE_PAGES)
+    some = pages.where(chance <= F.lit(last)).select(head).where("length(head) > 0").limit(SAMPLE_PAGES)
     samples = [bytes(r.head) for r in some.collect()]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, samples)) // 8), samples).as_bytes()
@@ -118,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, dictionary: bytes | None = Non
     read. An empty table gives archives without records.
     """
     spark = pages.sparkSession
-    dictionary = train_dictionary(pages, payload_col) if dictionary is None else dictionary
+    dictionary = train_dictionary(pages, id_col, payload_col) if dictionary is None else dictionary
     date = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
