@@ -9,6 +9,8 @@ Rejected lines go to quarantine with the first rule they break.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerline.functions.dates import parse_date
@@ -162,13 +164,18 @@ def first_reason() -> Column:
             .when(F.col("duplicate_key"), F.lit("duplicate_key")))
 
 
-def checked(recs: DataFrame, target: str, kept: DataFrame | None = None) -> DataFrame:
+def checked(recs: DataFrame, target: str, kept: DataFrame | None = None,
+            transforms: Iterable[Callable[[DataFrame], DataFrame]] = ()) -> DataFrame:
     """Deduplicated, typed, checked rows of one core target with
     ``reason``: NULL for accepted rows, else the first broken rule.
     ``kept`` is the deduplicated records of all targets, when the caller
-    checks several targets from one deduplication."""
+    checks several targets from one deduplication. ``transforms`` change the
+    typed rows before they are checked."""
     kept = dedup_keep_first(recs.where(F.col("target") == target)) if kept is None else kept
-    return violations(typed(kept, target), target).withColumn("reason", first_reason())
+    rows = typed(kept, target)
+    for change in transforms:
+        rows = change(rows)
+    return violations(rows, target).withColumn("reason", first_reason())
 
 
 def conform_violations(recs: DataFrame) -> DataFrame:
@@ -196,14 +203,15 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def validate(df: DataFrame, checks: dict[str, Column]) -> dict[str, int]:
-    """Counts the rows breaking each named check (a column that is true for
-    a good row) in one aggregate; a loader fails when any count is
-    positive."""
+def validate(df: DataFrame, checks: dict[str, Column]) -> list[str]:
+    """The names of the checks that are false, in order. A check is an aggregate
+    over all rows, such as ``F.sum("debet") == F.sum("credit")`` or
+    ``F.bool_and(F.col("rate") > 0)``; one that is NULL, as over no rows, holds.
+    All are computed in one pass."""
     if not checks:
-        return {}
-    row = df.agg(*[F.count_if(~F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()]).first()
-    return {name: int(row[name]) for name in checks}
+        return []
+    row = df.agg(*[c.alias(f"c{i}") for i, c in enumerate(checks.values())]).first()
+    return [name for name, holds in zip(checks, row) if holds is False]
 
 
 def cast_columns(df: DataFrame, rules: dict[str, tuple[str, str | None]]) -> DataFrame:

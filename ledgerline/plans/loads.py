@@ -6,30 +6,39 @@
 * Loan files append the distinct parsed rows the table lacks.
 
 Each load logs 'In Progress', then 'Success' or 'Failed' with the message.
-A load may change the accepted rows and check them by rules of its own
-before they are written. Rejected lines are written first and the table last,
-so a failing target leaves its table as it was.
+A caller may change a target's rows and check them as a whole (``Hooks``). All checks
+come before the first write, rejected lines are written next and the table last, so
+a failing target leaves its table as it was.
 """
 
 from __future__ import annotations
 
 import traceback
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerline.operators.cleanse import checked, typed, validate
+from ledgerline.operators.cleanse import RULES, checked, typed, validate
 from ledgerline.operators.reconcile import backfill_missing, upsert
+from ledgerline.plans import stored
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
 from ledgerline.schemas import ALL_TARGETS, CORE_TARGETS, LOAN_TARGETS
 from ledgerline.sources.extracts import records
 
 QUARANTINE = "quarantine"
+CURRENCY_CHECK = "currency_code"
+
+
+def no_violations() -> dict[str, Column]:
+    """Checks that no row of a core target breaks a constraint of its table."""
+    return {rule: F.count_if(rule) == 0 for rule in RULES}
 
 
 class LoadFailed(RuntimeError):
-    pass
+    def __init__(self, message: str, check: str | None = None):
+        super().__init__(message)
+        self.check = check
 
 
 @dataclass
@@ -41,22 +50,20 @@ class LoadResult:
     rows_after: int
     rejected: int
     message: str | None = None
+    failed_check: str | None = None
 
 
 @dataclass(frozen=True)
 class Hooks:
-    """What a load does to its accepted rows: ``transform`` changes them, then
-    every column of ``checks`` must be true for each row, or the load fails."""
-
-    transform: Callable[[DataFrame], DataFrame] | None = None
-    checks: dict[str, Column] | None = None
+    """What a load does to a target's rows. ``transforms`` change the typed rows, in
+    order, before any check. ``checks`` are aggregates over all of them; one that is
+    false fails the load. They see the table's columns, ``file_name``, ``line_no``,
+    ``line_text``, the constraints (``null_required``, ``too_long``,
+    ``duplicate_key``: true where a row breaks one) and ``reason``, NULL for rows that
+    will be loaded; loan targets have no constraints."""
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        rows = self.transform(rows) if self.transform else rows
-        broken = [f"{name}: {n}" for name, n in validate(rows, self.checks or {}).items() if n]
-        if broken:
-            raise LoadFailed("rows that break a check: " + ", ".join(broken))
-        return rows
+    transforms: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+    checks: dict[str, Column] = field(default_factory=dict)
 
 
 def table_for(target: str) -> str:
@@ -65,33 +72,38 @@ def table_for(target: str) -> str:
     return ALL_TARGETS[target].name
 
 
-def target_records(lines: DataFrame, target: str) -> DataFrame:
-    return records(lines.where(F.col("file_name").startswith(target)))
+def of_target(lines: DataFrame, target: str) -> DataFrame:
+    return lines.where(F.col("file_name").startswith(target))
 
 
-def prepare(lines: DataFrame, current: DataFrame | None, target: str,
-            stage=None, hooks: Hooks = Hooks()) -> tuple[DataFrame, DataFrame]:
-    """(resulting table, rejected lines) of loading ``target``'s files; lazy.
-    ``stage``, when given, materialises the checked rows once so that the
-    result and the rejected lines do not decode and check the files twice."""
-    spec = ALL_TARGETS[target]
-    recs = target_records(lines, target)
+def checked_rows(lines: DataFrame, target: str, transforms=()) -> DataFrame:
+    """The target's rows as they will be loaded or rejected, see ``Hooks``."""
+    spec, recs = ALL_TARGETS[target], records(of_target(lines, target))
     if target in LOAN_TARGETS:
-        rows = hooks.apply(typed(recs, target).select(*spec.columns))
-        new = backfill_missing(current, rows, spec.columns)
-        empty = recs.limit(0).select("file_name", "line_no", F.lit(target).alias("target"),
-                                     F.lit(None).cast("string").alias("reason"), "line_text")
-        return current.select(*spec.columns).unionByName(new), empty
-    keep = ["file_name", "line_no", "line_text", "reason", *spec.columns, *[f"_s_{c}" for c in spec.columns]]
-    c = checked(recs, target).select(*keep)
-    if stage is not None:
-        c = stage(c)
-    rejected = c.where(F.col("reason").isNotNull()).select(
+        rows = typed(recs, target)
+        for change in transforms:
+            rows = change(rows)
+        return rows.select("file_name", "line_no", "line_text", *spec.columns, F.lit(None).cast("string").alias("reason"))
+    return checked(recs, target, transforms=transforms).select(
+        "file_name", "line_no", "line_text", "reason", *RULES, *spec.columns, *[f"_s_{c}" for c in spec.columns])
+
+
+def rejected_lines(rows: DataFrame, target: str) -> DataFrame:
+    return rows.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.lit(target).alias("target"), "reason", "line_text")
-    accepted = hooks.apply(c.where(F.col("reason").isNull()))
-    if spec.keys is None:
-        return accepted.select(*spec.columns), rejected
-    return upsert(current, accepted, spec), rejected
+
+
+def prepare(lines: DataFrame, current: DataFrame | None, target: str) -> tuple[DataFrame, DataFrame]:
+    """(resulting table, rejected lines) of loading ``target``'s files; lazy."""
+    spec, rows = ALL_TARGETS[target], checked_rows(lines, target)
+    accepted = rows.where(F.col("reason").isNull())
+    if target in LOAN_TARGETS:
+        result = current.select(*spec.columns).unionByName(backfill_missing(current, accepted, spec.columns))
+    elif spec.keys is None:
+        result = accepted.select(*spec.columns)
+    else:
+        result = upsert(current, accepted, spec)
+    return result, rejected_lines(rows, target)
 
 
 def bad_currency_codes(checked_rows: DataFrame) -> DataFrame:
@@ -101,38 +113,50 @@ def bad_currency_codes(checked_rows: DataFrame) -> DataFrame:
                               & ~F.col("currency_code").rlike(r"^[+-]?[0-9]+$"))
 
 
+def _check(rows: DataFrame, target: str, hooks: Hooks) -> None:
+    if target == "md_currency_d":
+        bad = bad_currency_codes(rows).count()
+        if bad:
+            raise LoadFailed(f"{bad} currency code(s) are not numeric", CURRENCY_CHECK)
+    failed = validate(rows, hooks.checks)
+    if failed:
+        raise LoadFailed(f"Validation failed for table {table_for(target)}: {', '.join(failed)}", failed[0])
+
+
 def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, target: str,
                 log: RunLog | None = None, hooks: Hooks = Hooks()) -> LoadResult:
-    """Loads one target into the warehouse and logs the run."""
-    table = table_for(target)
+    """Loads one target into the warehouse and logs the run. ``current`` is the table
+    as it was, used if the warehouse doesn't hold it yet."""
+    spec, table = ALL_TARGETS[target], table_for(target)
     log = log or RunLog(wh)
     run, start = new_id(), now()
     log.event(run, table, "In Progress", f"load {target}", start, None)
     log.flush()
+    if wh.exists(table):
+        current = wh.read(table)
     before = current.count() if current is not None else 0
     try:
-        if target == "md_currency_d":
-            bad = bad_currency_codes(checked(target_records(lines, target), target)).count()
-            if bad:
-                raise LoadFailed(f"{bad} currency code(s) are not numeric")
-        result, rejected = prepare(lines, current, target,
-                                   stage=lambda df: wh.stage(df, f"checked-{target}"), hooks=hooks)
-        # Staged first: ``current`` may be the target table itself, which
-        # cannot be overwritten while it is being read.
-        result = wh.stage(result, f"load-{target}")
-        n_rejected = 0
-        if target not in LOAN_TARGETS:
-            # A filter over the staged checked rows: cheap to read twice.
-            n_rejected = rejected.count()
-            if n_rejected:
-                wh.append(rejected, QUARANTINE)
-        wh.overwrite(result, table)
+        rows = wh.stage(checked_rows(lines, target, hooks.transforms), f"checked-{target}")
+        _check(rows, target, hooks)
+        accepted = rows.where(F.col("reason").isNull())
+        rejected = rejected_lines(rows, target)
+        n_rejected = rejected.count()
+        if n_rejected or wh.exists(QUARANTINE):
+            # By file, so that loading it again leaves its lines there once.
+            files = [tuple(r) for r in of_target(lines, target).select("file_name").distinct().collect()]
+            wh.replace_slices(rejected, QUARANTINE, ["file_name"], files)
+        if target in LOAN_TARGETS:
+            stored.add_missing(wh, spec, accepted, current, before)
+        elif spec.keys is None:
+            wh.overwrite(accepted.select(*spec.columns), table)
+        else:
+            stored.merge(wh, spec, accepted, current, before)
         after = wh.read(table).count()
     except Exception as exc:
         msg = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         log.event(run, table, "Failed", msg, start, now())
         log.flush()
-        return LoadResult(target, table, "Failed", before, before, 0, msg)
+        return LoadResult(target, table, "Failed", before, before, 0, msg, getattr(exc, "check", None))
     finally:
         wh.drop_staged()
     log.event(run, table, "Success", f"loaded {target}", start, now())
@@ -140,11 +164,17 @@ def load_target(wh: Warehouse, lines: DataFrame, current: DataFrame | None, targ
     return LoadResult(target, table, "Success", before, after, n_rejected)
 
 
+def present_targets(lines: DataFrame, targets: Iterable[str] = CORE_TARGETS) -> tuple[str, ...]:
+    """The targets that have a file among the lines."""
+    found = lines.agg(*[F.bool_or(F.col("file_name").startswith(t)).alias(t) for t in targets]).first()
+    return tuple(t for t in targets if found[t])
+
+
 def load_all(wh: Warehouse, lines: DataFrame, current: dict[str, DataFrame],
-             hooks: dict[str, Hooks] | None = None) -> list[LoadResult]:
+             hooks: dict[str, Hooks] | None = None, targets: tuple[str, ...] = (*CORE_TARGETS, *LOAN_TARGETS)) -> list[LoadResult]:
     """Loads every target independently, with the hooks given for it; one
     failure does not stop others."""
     out = []
-    for target in [*CORE_TARGETS, *LOAN_TARGETS]:
+    for target in targets:
         out.append(load_target(wh, lines, current.get(target), target, hooks=(hooks or {}).get(target, Hooks())))
     return out

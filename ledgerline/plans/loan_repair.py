@@ -24,8 +24,7 @@ def refresh_loan_holiday_info(wh: Warehouse) -> None:
     def body():
         mart = loan_holiday_info(wh.read(DEAL.name, DEAL.schema), wh.read(HOLIDAY.name, HOLIDAY.schema),
                                  wh.read(PRODUCT.name, PRODUCT.schema))
-        wh.overwrite(wh.stage(mart, MART), MART)
-        wh.drop_staged()
+        wh.overwrite(mart, MART)
 
     logged(RunLog(wh), MART, "refresh_loan_holiday_info", body)
 

@@ -16,7 +16,7 @@ import datetime as dt
 import traceback
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.operators.balance import balance_day, balance_range, opening_balances
 from ledgerline.operators.form101 import form_101, reporting_period
@@ -77,14 +77,9 @@ def read_mart(wh: Warehouse, table: str, lo: dt.date | None = None, hi: dt.date
 
 
 def read_day(wh: Warehouse, table: str, day: dt.date) -> DataFrame:
-    """One day's slice of a mart, read from its partition folder so that a
-    job may replace other days of the same table while reading it."""
+    """One day's slice of a mart."""
     schema = {TURNOVER: TURNOVER_MART, BALANCE: BALANCE_MART}[table]
-    sub = f"{wh.path(table)}/on_date={day.isoformat()}"
-    cols = [f for f in schema.fields if f.name != "on_date"]
-    if not wh.exists(f"{table}/on_date={day.isoformat()}"):
-        return wh.spark.createDataFrame([], schema).drop("on_date")
-    return wh.spark.read.schema(T.StructType(cols)).parquet(sub)
+    return wh.read(table, schema, slices=[(day,)]).select(*schema.fieldNames()).drop("on_date")
 
 
 def fill_turnover(src: Tables, wh: Warehouse, lo: dt.date, hi: dt.date,

@@ -472,6 +472,24 @@ def load_all_extracts(spark: SparkSession, root: str) -> DataFrame:
                                        "rejected bigint")
 
 
+def load_with_checks(spark: SparkSession, root: str, hooks: dict[str, loads.Hooks] | None = None) -> DataFrame:
+    """Loads the core extracts, each target only if no row breaks a constraint or,
+    with ``hooks``, if the caller's own checks hold; a status row per target."""
+    src, wh = _src(spark, root), _wh(spark, "load-checked")
+    targets = loads.present_targets(_lines(src))
+    hooks = hooks or {t: loads.Hooks(checks=loads.no_violations()) for t in targets}
+    results = loads.load_all(wh, _lines(src), {t: _current(src, t) for t in targets}, hooks, targets)
+    return spark.createDataFrame([(r.target, r.status, r.failed_check, r.rows_before, r.rows_after) for r in results],
+                                 "target string, status string, failed_check string, rows_before bigint, rows_after bigint")
+
+
+def rebuild_from_extracts(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
+    """Form 101 after loading all core extracts and rebuilding the marts from the
+    tables that result."""
+    src, wh = _src(spark, root), _wh(spark, "rebuild")
+    return marts.read_report(wh, REPORT, reports.rebuild_from_extracts(src, wh, _lines(src), report_date))
+
+
 def upsert_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Inserted, updated and unchanged keys per balance and account file."""
     src = _src(spark, root)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.operators.form101 import reporting_period
 from ledgerline.operators.temporal import lit_date
-from ledgerline.plans import marts
+from ledgerline.plans import loads, marts
 from ledgerline.plans.marts import REPORT, REPORT_COPY, SPAN_START
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
-from ledgerline.schemas import FORM_101
+from ledgerline.schemas import CORE_TARGETS, FORM_101
 from ledgerline.sources.csv_files import export_csv
 from ledgerline.sources.tables import Tables
 
@@ -107,6 +107,31 @@ def month_end_close(src: Tables, wh: Warehouse, report_date: dt.date, export_pat
     return period
 
 
+class LoadedTables:
+    """The warehouse's tables by name; those that it doesn't hold come from ``others``."""
+
+    def __init__(self, wh: Warehouse, others: Tables):
+        self.wh, self.others = wh, others
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self.wh.read(name) if self.wh.exists(name) else getattr(self.others, name)
+
+
+def rebuild_from_extracts(src: Tables, wh: Warehouse, lines: DataFrame,
+                          report_date: dt.date) -> tuple[dt.date, dt.date]:
+    """Loads the core extracts, then turnover, balances and Form 101 from the tables
+    as they are afterwards. A target that fails to load keeps its table and doesn't
+    stop the rest. A rerun with the same files gives the same report."""
+    current = {t: getattr(src, spec.name).select(*spec.columns) for t, spec in CORE_TARGETS.items()}
+    loads.load_all(wh, lines, current, targets=tuple(CORE_TARGETS))
+    loaded = LoadedTables(wh, src)
+    _, hi = reporting_period(report_date)
+    marts.fill_turnover(loaded, wh, SPAN_START, hi)
+    marts.seed_balances(loaded, wh)
+    marts.fill_balances(loaded, wh, SPAN_START, hi, from_turnover=True)
+    return marts.fill_form_101(loaded, wh, report_date)
+
+
 def report_rows(wh: Warehouse, period: tuple[dt.date, dt.date]) -> DataFrame:
     return marts.read_report(wh, REPORT, period)
 

@@ -28,9 +28,12 @@ LEDGER_PREFIX_LEN = 5
 
 @dataclass(frozen=True)
 class TableSpec:
+    """``dated_by`` is the date column by whose months a loaded table is stored; for a
+    keyed table it is part of the key."""
     name: str
     schema: T.StructType
     keys: tuple[str, ...] | None = None
+    dated_by: str | None = None
     required: tuple[str, ...] = ()
     max_len: dict[str, int] = field(default_factory=dict)
 
@@ -49,6 +52,7 @@ BALANCE = TableSpec(
     "acct_balance",
     _struct(("on_date", D), ("account_rk", L), ("currency_rk", L), ("balance_out", MONEY)),
     keys=("on_date", "account_rk"),
+    dated_by="on_date",
     required=("on_date", "account_rk"),
 )
 
@@ -65,6 +69,7 @@ ACCOUNT = TableSpec(
     _struct(("data_actual_date", D), ("data_actual_end_date", D), ("account_rk", L),
             ("account_number", S), ("char_type", S), ("currency_rk", L), ("currency_code", S)),
     keys=("data_actual_date", "account_rk"),
+    dated_by="data_actual_date",
     required=("data_actual_date", "data_actual_end_date", "account_rk", "account_number",
               "char_type", "currency_rk", "currency_code"),
     max_len={"account_number": 20, "char_type": 1, "currency_code": 3},
@@ -75,6 +80,7 @@ CURRENCY = TableSpec(
     _struct(("currency_rk", L), ("data_actual_date", D), ("data_actual_end_date", D),
             ("currency_code", S), ("code_iso_char", S)),
     keys=("currency_rk", "data_actual_date"),
+    dated_by="data_actual_date",
     required=("currency_rk", "data_actual_date"),
     max_len={"currency_code": 3, "code_iso_char": 3},
 )
@@ -84,6 +90,7 @@ RATE_TABLE = TableSpec(
     _struct(("data_actual_date", D), ("data_actual_end_date", D), ("currency_rk", L),
             ("reduced_cource", RATE), ("code_iso_num", S)),
     keys=("data_actual_date", "currency_rk"),
+    dated_by="data_actual_date",
     required=("data_actual_date", "currency_rk"),
     max_len={"code_iso_num": 3},
 )
@@ -100,6 +107,7 @@ LEDGER = TableSpec(
             ("max_term_measure", S), ("ledger_acc_full_name_translit", S), ("is_revaluation", S),
             ("is_correct", S)),
     keys=("ledger_account", "start_date"),
+    dated_by="start_date",
     required=("ledger_account", "ledger_account_name", "start_date"),
 )
 
@@ -107,6 +115,7 @@ PRODUCT = TableSpec(
     "loan_products",
     _struct(("product_rk", L), ("product_name", S), ("effective_from_date", D),
             ("effective_to_date", D)),
+    dated_by="effective_from_date",
 )
 
 DEAL = TableSpec(
@@ -115,6 +124,7 @@ DEAL = TableSpec(
             ("client_rk", L), ("account_rk", L), ("agreement_rk", L), ("deal_start_date", D),
             ("department_rk", L), ("product_rk", L), ("deal_type_cd", S),
             ("effective_from_date", D), ("effective_to_date", D)),
+    dated_by="effective_from_date",
 )
 
 HOLIDAY = TableSpec(

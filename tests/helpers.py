@@ -25,7 +25,9 @@ def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         p = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(p):
+        if os.path.isdir(p):
+            p += "/*.parquet"
+        if os.path.exists(os.path.dirname(p) if "*" in p else p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -11,7 +11,7 @@ from ledgerline.plans import loads, loan_repair, marts, queries, reports
 from ledgerline.plans.warehouse import RunLog, Warehouse
 from ledgerline.schemas import ALL_TARGETS
 from ledgerline.sources.tables import Tables
-from tests.helpers import assert_same_rows, data_dir, rows_of
+from tests.helpers import assert_same_rows, compare_with_sql, data_dir, rows_of
 
 
 @pytest.fixture
@@ -206,11 +206,11 @@ def test_load_hooks_change_rows_and_stop_a_load(src, wh):
     table = src.currency_versions.select(*spec.columns)
     wh.overwrite(table, spec.name)
     before = rows_of(wh.read(spec.name))
-    failing = loads.Hooks(checks={"known": F.col("currency_rk") < 0})
+    failing = loads.Hooks(checks={"known": F.bool_and(F.col("currency_rk") < 0)})
     result = loads.load_target(wh, src.extract_lines, table, "md_currency_d", hooks=failing)
     assert result.status == "Failed" and "known" in result.message
     assert_same_rows(rows_of(wh.read(spec.name)), before, "table after a failed load")
-    none = loads.Hooks(transform=lambda rows: rows.where(F.lit(False)))
+    none = loads.Hooks((lambda rows: rows.where(F.lit(False)),))
     assert loads.load_target(wh, src.extract_lines, table, "md_currency_d", hooks=none).status == "Success"
     assert_same_rows(rows_of(wh.read(spec.name)), before, "no row left to load")
 
@@ -222,14 +222,14 @@ def test_failed_quarantine_write_leaves_the_table(spark, wh, monkeypatch):
     table = getattr(src, spec.name).select(*spec.columns)
     wh.overwrite(table, spec.name)
     before = rows_of(wh.read(spec.name))
-    append = wh.append
+    replace = wh.replace_slices
 
     def stopped(df, name, *args):
         if name == loads.QUARANTINE:
             raise OSError("no space left")
-        append(df, name, *args)
+        replace(df, name, *args)
 
-    monkeypatch.setattr(wh, "append", stopped)
+    monkeypatch.setattr(wh, "replace_slices", stopped)
     assert loads.load_target(wh, src.extract_lines, table, target).status == "Failed"
     assert_same_rows(rows_of(wh.read(spec.name)), before, "table after a failed load")
 
@@ -244,3 +244,114 @@ def test_missing_currencies_are_appended_once(src, wh):
     assert wh.read(spec.name).count() == table.count() + len(want)
     clone = wh.stage(wh.read(spec.name), "after")
     assert loan_repair.append_missing(wh, spec, clone, extract) == 0
+
+
+def test_a_false_check_leaves_its_table_and_others_load(spark, wh):
+    lines = lines_frame(spark, {
+        "md_exchange_rate_d_x.csv": ["DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE;CODE_ISO_NUM",
+                                     "2018-01-01;2018-01-02;5;-3.5;840"],
+        "ft_balance_f_x.csv": ["ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT", "01.02.2018;77;1001;5.5",
+                               "02.02.2018;;1001;6.5"],
+        "ft_posting_f_x.csv": ["OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT",
+                               "01-02-2018;7;8;10;10", "01-02-2018;8;7;4;4"]})
+    targets = loads.present_targets(lines)
+    assert targets == ("ft_balance_f", "ft_posting_f", "md_exchange_rate_d")
+    current = {t: spark.createDataFrame([], ALL_TARGETS[t].schema) for t in targets}
+    hooks = {"md_exchange_rate_d": loads.Hooks(
+                 (lambda rows: rows.withColumn("reduced_cource", F.abs("reduced_cource").cast("decimal(14,8)")),),
+                 {"positive": F.bool_and(F.col("reduced_cource") > 0)}),
+             "ft_balance_f": loads.Hooks(checks=loads.no_violations()),
+             "ft_posting_f": loads.Hooks(checks={"balanced": F.sum("credit_amount") == F.sum("debet_amount"),
+                                                 "many": F.count("*") > 2, "more": F.count("*") > 3})}
+    got = {r.target: r for r in loads.load_all(wh, lines, current, hooks, targets)}
+    assert {t: (r.status, r.failed_check, r.rows_after) for t, r in got.items()} == {
+        "md_exchange_rate_d": ("Success", None, 1), "ft_balance_f": ("Failed", "null_required", 0),
+        "ft_posting_f": ("Failed", "many", 0)}
+    assert wh.read("fx_rates").first().reduced_cource > 0
+    assert not wh.exists("acct_balance") and not wh.exists(loads.QUARANTINE)
+    said = {r.table_name: r.message for r in wh.read("load_log").where("status = 'Failed'").collect()}
+    assert "Validation failed for table acct_balance" in said["acct_balance"]
+
+
+def test_a_stopped_write_shows_the_old_table(spark, wh):
+    old = spark.range(5).withColumn("day", F.lit(dt.date(2018, 1, 1)))
+    wh.overwrite(old, "t", ["day"])
+    reader = wh.read("t")
+    failing = spark.range(9).withColumn("day", F.when(F.col("id") < 7, F.lit(dt.date(2018, 1, 1))).otherwise(
+        F.raise_error(F.lit("stopped")).cast("date")))
+    for write in (wh.overwrite, wh.append, lambda *a: wh.replace_slices(*a, [(dt.date(2018, 1, 1),)])):
+        with pytest.raises(Exception, match="stopped"):
+            write(failing, "t", ["day"])
+        assert wh.read("t").count() == 5
+    wh.overwrite(wh.read("t").where("id > 2"), "t", ["day"])
+    assert wh.read("t").count() == 2 and reader.count() == 5
+    assert len(wh.unused("t")) >= 1
+    wh.drop_replaced()
+    assert reader.count() == 5
+    wh.drop_replaced()
+    assert wh.read("t").count() == 2
+
+
+def test_a_write_by_another_job_is_kept_or_told(spark, wh):
+    from ledgerline.plans.warehouse import TableChanged
+    other = Warehouse(spark, wh.root)
+    wh.overwrite(spark.range(1), "t")
+    since = wh.version("t").number
+    find = wh.version
+    wh.version = lambda table: (v := find(table), other.append(spark.range(1), "t") if v.number == since else None)[0]
+    wh.append(spark.range(1), "t")
+    assert find("t").number == since + 2 and wh.read("t").count() == 3
+    with pytest.raises(TableChanged):
+        wh.replace_slices(spark.range(1).withColumn("n", F.col("id")), "t", ["id"], [], since)
+
+
+def test_slices_with_odd_names_are_emptied(spark, wh):
+    rows = spark.createDataFrame([(1, "a:b.csv"), (2, "c=d %{e}.csv"), (3, None), (4, "f")], "n int, file_name string")
+    wh.overwrite(rows, "t", ["file_name"])
+    wh.replace_slices(rows.where("n = 4"), "t", ["file_name"], [("a:b.csv",), ("c=d %{e}.csv",), (None,)])
+    assert [r.n for r in wh.read("t").collect()] == [4]
+
+
+def test_a_load_rewrites_only_the_slices_of_its_keys(src, wh, spark, monkeypatch):
+    from ledgerline.plans import stored
+    monkeypatch.setattr(stored, "ROWS_PER_SLICE", 20)
+    spec, target = ALL_TARGETS["ft_balance_f"], "ft_balance_f"
+    table = src.acct_balance.select(*spec.columns)
+    head = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
+    one = table.orderBy("on_date", "account_rk").first()
+    first = lines_frame(spark, {"ft_balance_f_1.csv": [head, "01.02.2018;77;1001;5.5", "x;1;1;1"]})
+    again = lines_frame(spark, {"ft_balance_f_2.csv": [
+        head, f"{one.on_date:%d.%m.%Y};{one.account_rk};1001;1.25", "01.02.2018;77;1001;7"]})
+    want = table
+    for lines in (first, again, again, first):
+        want, _ = loads.prepare(lines, want, target)
+        before = wh.version(spec.name)
+        assert loads.load_target(wh, lines, table, target).status == "Success"
+        assert_same_rows(rows_of(wh.read(spec.name)), rows_of(want), "table after a load")
+        after = wh.version(spec.name)
+        if before:
+            assert 0 < len(set(after.folders) - set(before.folders)) <= 2 < len(before.folders)
+    assert wh.read(loads.QUARANTINE).count() == 1
+
+
+def test_loan_rows_are_appended_in_place(spark, wh):
+    root = data_dir("sf0.01")
+    src, spec = Tables(spark, root), ALL_TARGETS["deal_info"]
+    assert loads.load_target(wh, src.extract_lines.limit(0), src.loan_deals, "deal_info").status == "Success"
+    before = wh.version(spec.name)
+    result = loads.load_target(wh, src.extract_lines, None, "deal_info")
+    assert result.rows_after > result.rows_before == src.loan_deals.count()
+    assert set(before.folders) <= set(wh.version(spec.name).folders)
+    again = loads.load_target(wh, src.extract_lines, None, "deal_info")
+    assert again.rows_after == again.rows_before == result.rows_after
+
+
+def test_rebuild_gives_the_report_of_the_loaded_tables(src, wh, spark, tmp_path):
+    from ledgerline.plans.oracles import oracle_queries
+    root = data_dir("odd")
+    odd = Tables(spark, root)
+    period = reports.rebuild_from_extracts(odd, wh, odd.extract_lines, dt.date(2018, 2, 1))
+    got = marts.read_report(wh, marts.REPORT, period)
+    for name in ("acct_versions", "acct_balance", "gl_postings", "fx_rates", "ledger_chart"):
+        getattr(reports.LoadedTables(wh, odd), name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    compare_with_sql(got, str(tmp_path), oracle_queries()["fill_form_101"], "rebuild")

@@ -13,11 +13,13 @@ from ledgerline.operators.temporal import period_slice, version_as_of
 from ledgerline.schemas import LOAD_LOG
 
 
-def test_validate_counts_each_check(spark):
+def test_validate_names_false_checks(spark):
     df = spark.createDataFrame([(1, "a"), (None, "bb"), (3, None)], "k int, s string")
-    got = cleanse.validate(df, {"k_set": F.col("k").isNotNull(), "short": F.length("s") <= 1})
-    assert got == {"k_set": 1, "short": 2}
-    assert cleanse.validate(df, {}) == {}
+    checks = {"k_set": F.count_if(F.col("k").isNull()) == 0, "sum": F.sum("k") == 4, "few": F.count("*") < 4,
+              "short": F.bool_and(F.length("s") <= 1)}
+    assert cleanse.validate(df, checks) == ["k_set", "short"]
+    assert cleanse.validate(df.limit(0), checks) == []
+    assert cleanse.validate(df, {}) == []
     assert cleanse.lowercase_columns(df.toDF("K", "S")).columns == ["k", "s"]
 
 
