@@ -59,7 +59,7 @@ def account_days(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
 
 def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame, rates: DataFrame,
                   lo: dt.date, hi: dt.date, rate_date: dt.date | None = None,
-                  seed: DataFrame | None = None) -> DataFrame:
+                  seed: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Balance mart for every day of ``[lo, hi]``.
 
     ``totals`` has one row per day and account with its ``debet_amount`` and
@@ -70,7 +70,9 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
     ``lo - 1``. ``seed`` (account_rk, balance_out) replaces them, e.g. with
     the mart's own rows of ``lo - 1`` when a range is resumed or restated.
     Rouble values use the rate in force on each day, or on ``rate_date`` for
-    every day when given.
+    every day when given. ``extra`` names more columns to return: the ``rate``
+    (NULL if none is in force), or the ``char_type`` and ``currency_rk`` of the
+    version that counts on the day.
     """
     lo, hi = as_date(lo), as_date(hi)
     seed_day = lo - dt.timedelta(days=1)
@@ -128,14 +130,14 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
 
     if rate_date is None:
         lookup = rates_in_force(rates, lo, hi)
-        out = rows.select("on_date", "account_rk", "balance_out", F.col("v.currency_rk").alias("currency_rk"))
+        out = rows.select("on_date", "account_rk", "balance_out", "v.currency_rk", "v.char_type")
         out = out.join(lookup, ["currency_rk", "on_date"], "left")
     else:
         lookup = rate_in_force_on(rates, as_date(rate_date))
-        out = rows.select("on_date", "account_rk", "balance_out", F.col("v.currency_rk").alias("currency_rk"))
+        out = rows.select("on_date", "account_rk", "balance_out", "v.currency_rk", "v.char_type")
         out = out.join(lookup, ["currency_rk"], "left")
     return out.select("on_date", "account_rk", "balance_out",
-                      times_rate(F.col("balance_out"), F.col("rate")).alias("balance_out_rub"))
+                      times_rate(F.col("balance_out"), F.col("rate")).alias("balance_out_rub"), *extra)
 
 
 def balance_day(accounts: DataFrame, previous: DataFrame, turnover: DataFrame, rates: DataFrame,

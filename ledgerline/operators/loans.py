@@ -7,6 +7,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerline.functions.money import money, zero_money
+from ledgerline.operators.history import overlap_counts
 from ledgerline.operators.skew import skew_safe_left_join
 from ledgerline.operators.temporal import lit_date
 
@@ -75,3 +77,45 @@ def holiday_summary_by_product(mart: DataFrame) -> DataFrame:
     return per_holiday.groupBy("product_rk", "loan_holiday_type_cd").agg(
         F.count_distinct("deal_rk").alias("deals"), F.count(F.lit(1)).alias("holidays"),
         F.count_if("finished").alias("finished"))
+
+
+def holiday_overlaps(holidays: DataFrame, deals: DataFrame) -> DataFrame:
+    """Holidays that share a day with another of the same deal, with their number of
+    such ``overlaps``. A holiday is a type, start and finish of a deal, however often it
+    is repeated. ``multiplied`` tells whether the holiday mart lists it beside an
+    overlapping one for the same deal version."""
+    what = ["deal_rk", "loan_holiday_type_cd", "loan_holiday_start_date", "loan_holiday_finish_date"]
+    dates = what[2:]
+    h = holidays.select(*what, "effective_from_date").where(F.col(dates[0]) <= F.col(dates[1])).where("deal_rk is not null")
+    all_of_deal = overlap_counts(h.select(*what).distinct(), ["deal_rk"], *dates)
+    versions = ["deal_rk", "effective_from_date"]
+    listed = h.distinct().join(deals.select(*versions).distinct(), versions, "left_semi")
+    of_version = overlap_counts(listed, versions, *dates).select(*what, F.lit(0).cast("bigint").alias("overlaps"),
+                                                                (F.col("overlaps") > 0).alias("multiplied"))
+    both = all_of_deal.withColumn("multiplied", F.lit(False)).unionByName(of_version)
+    return both.groupBy(*what).agg(F.max("overlaps").alias("overlaps"), F.max("multiplied").alias("multiplied")).where("overlaps > 0")
+
+
+def holiday_exposure(deals: DataFrame, holidays: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Per day of ``days`` and product: deals in force and their sum, and those of them
+    on a payment holiday. Each deal counts once, by its version that started last.
+
+    Both tables are read once for all days: every row is sent to the days that it covers,
+    and a deal's version and holidays meet in one aggregate, without a join.
+    """
+    def covered(first: str, last) -> F.Column:
+        return F.explode(F.filter(F.array(*[lit_date(d) for d in days]), lambda d: (F.col(first) <= d) & last(d)))
+
+    open_end = lambda d: F.col("effective_to_date").isNull() | (F.col("effective_to_date") >= d)
+    # The greatest counts: latest start, larger sum, smaller product; NULL is least.
+    version = F.struct("effective_from_date", "deal_sum", (-F.col("product_rk")).alias("order"), "product_rk")
+    in_force = deals.select("deal_rk", version.alias("v"), F.lit(False).alias("away"),
+                            covered("effective_from_date", open_end).alias("day"))
+    end = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    away = holidays.select("deal_rk", F.lit(True).alias("away"), covered("loan_holiday_start_date", lambda d: end >= d).alias("day"))
+    per_deal = in_force.unionByName(away, allowMissingColumns=True).groupBy("day", "deal_rk").agg(
+        F.max("v").alias("v"), F.max("away").alias("away")).where("v is not null")
+    total = lambda value: F.coalesce(money(F.sum(value)), zero_money())
+    return per_deal.groupBy("day", F.col("v.product_rk").alias("product_rk")).agg(
+        F.count("*").alias("deals"), total(F.col("v.deal_sum")).alias("deal_sum"),
+        F.count_if("away").alias("holiday_deals"), total(F.when(F.col("away"), F.col("v.deal_sum"))).alias("holiday_sum"))

@@ -538,8 +538,77 @@ WHERE a.account_rk NOT IN (SELECT account_rk FROM active WHERE account_rk IS NOT
 """
 
 
+FILED_AT = "TIMESTAMPTZ '2018-02-05 00:00:00+00'"
+
+FORM_101_CORRECTIONS_SQL = ("WITH n AS (" + FORM_101_SQL + "), o AS (" + FORM_101_SQL.replace(
+    "gl_postings", f"(SELECT * FROM gl_postings WHERE loaded_at < {FILED_AT})") + """)
+SELECT n.from_date, n.to_date, n.chapter, n.ledger_account, n.characteristic,
+       o.balance_in_total AS filed_balance_in_total, n.balance_in_total AS current_balance_in_total,
+       o.turn_deb_total AS filed_turn_deb_total, n.turn_deb_total AS current_turn_deb_total,
+       o.turn_cre_total AS filed_turn_cre_total, n.turn_cre_total AS current_turn_cre_total,
+       o.balance_out_total AS filed_balance_out_total, n.balance_out_total AS current_balance_out_total
+FROM n JOIN o ON n.chapter IS NOT DISTINCT FROM o.chapter AND n.ledger_account IS NOT DISTINCT FROM o.ledger_account
+  AND n.characteristic IS NOT DISTINCT FROM o.characteristic
+WHERE n.balance_in_total <> o.balance_in_total OR n.turn_deb_total <> o.turn_deb_total
+   OR n.turn_cre_total <> o.turn_cre_total OR n.balance_out_total <> o.balance_out_total
+""")
+
+# Each account's days are cut where any version starts or ends; the latest version
+# that covers a cut counts up to the next one.
+CLOSE_ACCOUNT_VERSIONS_SQL = """
+WITH v AS (SELECT * FROM acct_versions WHERE data_actual_date <= data_actual_end_date),
+cuts AS (SELECT DISTINCT account_rk, unnest([data_actual_date, CAST(data_actual_end_date + 1 AS DATE)]) AS d FROM v),
+parts AS (SELECT account_rk, d, lead(d) OVER (PARTITION BY account_rk ORDER BY d) AS until FROM cuts),
+top AS (SELECT p.account_rk, p.d, p.until, arg_max(struct_pack(n := v.account_number, t := v.char_type, c := v.currency_rk,
+               k := v.currency_code), v.data_actual_date) AS x
+        FROM parts p JOIN v ON v.account_rk = p.account_rk AND p.d BETWEEN v.data_actual_date AND v.data_actual_end_date
+        GROUP BY ALL),
+marked AS (SELECT *, CASE WHEN lag(until) OVER w = d AND lag(x) OVER w = x THEN 0 ELSE 1 END AS new
+           FROM top WINDOW w AS (PARTITION BY account_rk ORDER BY d)),
+runs AS (SELECT *, sum(new) OVER (PARTITION BY account_rk ORDER BY d) AS r FROM marked)
+SELECT min(d) AS data_actual_date, CAST(max(until) - 1 AS DATE) AS data_actual_end_date, account_rk, any_value(x.n) AS account_number,
+       any_value(x.t) AS char_type, any_value(x.c) AS currency_rk, any_value(x.k) AS currency_code
+FROM runs GROUP BY account_rk, r
+"""
+
+LOAN_HOLIDAY_OVERLAPS_SQL = """
+WITH h AS (SELECT DISTINCT deal_rk, loan_holiday_type_cd, loan_holiday_start_date, loan_holiday_finish_date FROM loan_holidays
+           WHERE loan_holiday_start_date <= loan_holiday_finish_date),
+vers AS (SELECT DISTINCT x.deal_rk, x.loan_holiday_type_cd, x.loan_holiday_start_date, x.loan_holiday_finish_date,
+                x.effective_from_date AS e
+         FROM loan_holidays x JOIN loan_deals d ON d.deal_rk = x.deal_rk AND d.effective_from_date = x.effective_from_date),
+numbered AS (SELECT *, row_number() OVER () AS id FROM h),
+pairs AS (SELECT a.*, EXISTS (SELECT 1 FROM vers x JOIN vers y ON x.deal_rk = y.deal_rk AND x.e = y.e
+            WHERE x.deal_rk = a.deal_rk AND x.loan_holiday_type_cd IS NOT DISTINCT FROM a.loan_holiday_type_cd
+              AND x.loan_holiday_start_date = a.loan_holiday_start_date AND x.loan_holiday_finish_date = a.loan_holiday_finish_date
+              AND y.loan_holiday_type_cd IS NOT DISTINCT FROM b.loan_holiday_type_cd
+              AND y.loan_holiday_start_date = b.loan_holiday_start_date AND y.loan_holiday_finish_date = b.loan_holiday_finish_date) AS m
+          FROM numbered a JOIN numbered b ON a.deal_rk = b.deal_rk AND a.id <> b.id
+            AND a.loan_holiday_start_date <= b.loan_holiday_finish_date AND b.loan_holiday_start_date <= a.loan_holiday_finish_date)
+SELECT deal_rk, loan_holiday_type_cd, loan_holiday_start_date, loan_holiday_finish_date, count(*) AS overlaps, bool_or(m) AS multiplied
+FROM pairs GROUP BY ALL
+"""
+
+HOLIDAY_EXPOSURE_MONTHLY_SQL = """
+WITH t AS (SELECT CAST(d AS DATE) AS month, last_day(d) AS t FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) x(d)),
+f AS (SELECT month, t, deal_rk, product_rk, deal_sum,
+             row_number() OVER (PARTITION BY t, deal_rk ORDER BY effective_from_date DESC, deal_sum DESC NULLS LAST, product_rk NULLS LAST) AS rn
+      FROM t JOIN loan_deals ON effective_from_date <= t AND (effective_to_date >= t OR effective_to_date IS NULL)),
+g AS (SELECT *, EXISTS (SELECT 1 FROM loan_holidays h WHERE h.deal_rk = f.deal_rk AND loan_holiday_start_date <= t
+                          AND coalesce(loan_holiday_fact_finish_date, loan_holiday_finish_date) >= t) AS away FROM f WHERE rn = 1)
+SELECT month, product_rk, count(*) AS deals, CAST(coalesce(sum(deal_sum), 0) AS DECIMAL(23,8)) AS deal_sum,
+       count(*) FILTER (WHERE away) AS holiday_deals,
+       CAST(coalesce(sum(deal_sum) FILTER (WHERE away), 0) AS DECIMAL(23,8)) AS holiday_sum
+FROM g GROUP BY month, product_rk
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
+        "form_101_corrections": FORM_101_CORRECTIONS_SQL,
+        "close_account_versions": CLOSE_ACCOUNT_VERSIONS_SQL,
+        "loan_holiday_overlaps": LOAN_HOLIDAY_OVERLAPS_SQL,
+        "holiday_exposure_monthly": HOLIDAY_EXPOSURE_MONTHLY_SQL,
         "fill_turnover_range": TURNOVER_RANGE_SQL,
         "fill_turnover_day": TURNOVER_DAY_SQL,
         "turnover_as_of_rates": TURNOVER_AS_OF_SQL,

@@ -15,12 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators import balance as bal
-from ledgerline.operators import cleanse, controls, form101, loans, reconcile, runlog, turnover
+from ledgerline.operators import cleanse, controls, form101, history, loans, reconcile, runlog, turnover
 from ledgerline.operators import postings as post
 from ledgerline.operators.temporal import lit_date
-from ledgerline.plans import loads, loan_repair, marts, reports
+from ledgerline.plans import loads, loan_repair, marts, reports, stored
 from ledgerline.plans.marts import BALANCE, REPORT, SPAN_END, SPAN_START, TURNOVER
-from ledgerline.plans.warehouse import Warehouse
+from ledgerline.plans.warehouse import RunLog, Warehouse
 from ledgerline.session import fresh_warehouse
 from ledgerline.schemas import ALL_TARGETS
 from ledgerline.sources import encoding, extracts
@@ -311,6 +311,16 @@ def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
     return controls.dormant_accounts(src.acct_versions, src.gl_postings, balance_mart(src, lo, hi), lo, hi)
 
 
+def close_account_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The account dimension with one history per account, written in place of the
+    loaded versions that overlap."""
+    src, wh = _src(spark, root), _wh(spark, "accounts")
+    spec = ALL_TARGETS["md_account_d"]
+    marts.logged(RunLog(wh), spec.name, "close_account_versions", lambda: stored.store(
+        wh, spec, history.one_history(src.acct_versions.select(*spec.columns), "account_rk"), src.acct_versions.count()))
+    return wh.read(spec.name)
+
+
 # --- loans ----------------------------------------------------------------------
 
 def loan_mart(src: Tables) -> DataFrame:
@@ -333,6 +343,21 @@ def holiday_summary_by_product(spark: SparkSession, root: str) -> DataFrame:
     return loans.holiday_summary_by_product(loan_mart(_src(spark, root)))
 
 
+def loan_holiday_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Payment holidays that share days with another of the same deal."""
+    src = _src(spark, root)
+    return loans.holiday_overlaps(src.loan_holidays, src.loan_deals)
+
+
+def holiday_exposure_monthly(spark: SparkSession, root: str, first: int = 2023, last: int = 2024) -> DataFrame:
+    """Deals in force and on holiday at each month's end of the years, by product."""
+    src = _src(spark, root)
+    firsts = [dt.date(y, m, 1) for y in range(first, last + 1) for m in range(1, 13)] + [dt.date(last + 1, 1, 1)]
+    ends = [d - dt.timedelta(days=1) for d in firsts[1:]]
+    return loans.holiday_exposure(src.loan_deals, src.loan_holidays, ends).select(
+        F.trunc("day", "month").alias("month"), "product_rk", "deals", "deal_sum", "holiday_deals", "holiday_sum")
+
+
 # --- run log ----------------------------------------------------------------------
 
 def event_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -598,18 +623,27 @@ BUILD_TIME = dt.datetime(2018, 2, 5, tzinfo=dt.timezone.utc)
 
 
 def _built_before(spark: SparkSession, src: Tables, label: str, built_at: dt.datetime,
-                  turnover: bool = True) -> Warehouse:
+                  turnover: bool = True, hi: dt.date = SPAN_END) -> Warehouse:
     """A warehouse whose marts were built at ``built_at``: from the postings
     that had arrived by then."""
     wh = _wh(spark, label)
     early = src.gl_postings.where(F.col("loaded_at") < F.lit(built_at))
     if turnover:
-        marts.fill_turnover(src, wh, SPAN_START, SPAN_END, postings=early)
+        marts.fill_turnover(src, wh, SPAN_START, hi, postings=early)
     marts.seed_balances(src, wh, SEED_DAY)
-    marts.fill_balances(src, wh, SPAN_START, SPAN_END, postings=early)
+    marts.fill_balances(src, wh, SPAN_START, hi, postings=early, from_turnover=turnover)
     return wh
 
 
+def form_101_corrections(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE,
+                         filed_at: dt.datetime = BUILD_TIME) -> DataFrame:
+    """Lines of the report filed on 2018-02-05 that later postings change."""
+    src = _src(spark, root)
+    wh = _built_before(spark, src, "corrections", filed_at, hi=form101.reporting_period(report_date)[1])
+    marts.fill_form_101(src, wh, report_date)
+    return reports.form_101_corrections(src, wh, report_date, filed_at)
+
+
 def restate_late_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Turnover rows of the days restated after the marts built on
     2018-02-05 received late postings."""

@@ -13,12 +13,15 @@ from __future__ import annotations
 import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.operators.form101 import reporting_period
+from ledgerline.functions.money import money, times_rate, zero_money
+from ledgerline.operators.balance import balance_range
+from ledgerline.operators.form101 import form_101, reporting_period
 from ledgerline.operators.temporal import lit_date
+from ledgerline.operators.turnover import convert_turnover, side_totals, snapshot_currency
 from ledgerline.plans import loads, marts
 from ledgerline.plans.marts import REPORT, REPORT_COPY, SPAN_START
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
-from ledgerline.schemas import CORE_TARGETS, FORM_101
+from ledgerline.schemas import BALANCE_MART, CORE_TARGETS, FORM_101, FORM_101_FAMILIES, FORM_101_KEYS
 from ledgerline.sources.csv_files import export_csv
 from ledgerline.sources.tables import Tables
 
@@ -107,6 +110,52 @@ def month_end_close(src: Tables, wh: Warehouse, report_date: dt.date, export_pat
     return period
 
 
+def form_101_corrections(src: Tables, wh: Warehouse, report_date: dt.date, filed_at: dt.datetime) -> DataFrame:
+    """The lines of the filed report that postings loaded since ``filed_at`` change, with
+    their filed and current figures. The warehouse holds the marts and the report as
+    they were filed; they stay as they are.
+
+    Amounts in account currency add up, so only the late postings are summed and
+    rolled forward, for their accounts alone. Their new rouble values less the
+    filed ones make up a report of changes, which is added to the filed one.
+    """
+    lo, hi = reporting_period(report_date)
+    before = lo - dt.timedelta(days=1)
+    late = side_totals(src.gl_postings.where(F.col("loaded_at") >= F.lit(filed_at)), SPAN_START, hi).select(
+        "on_date", "account_rk", "credit_amount", "debet_amount")
+    late = wh.stage(late, "late-postings")
+    touched = late.select("account_rk").distinct()
+
+    amounts = ["credit_amount", "debet_amount"]
+    filed = marts.read_mart(wh, marts.TURNOVER, lo, hi)
+    new = late.where(F.col("on_date") >= lit_date(lo)).join(snapshot_currency(src.acct_balance), "account_rk").join(
+        filed.select("on_date", "account_rk", *[F.col(c).alias(f"_{c}") for c in filed.columns[2:]]), ["on_date", "account_rk"], "left")
+    old = {c: F.coalesce(f"_{c}", zero_money()) for c in filed.columns[2:]}
+    keep = [F.col("on_date"), F.col("account_rk"), F.col("currency_rk")]
+    rub = convert_turnover(new.select(*keep, *[money(F.col(c) + old[c]).alias(c) for c in amounts]), src.fx_rates, lo, hi)
+    less = new.select("on_date", "account_rk", *[(-old[f"{c}_rub"]).alias(f"{c}_rub") for c in amounts])
+    turnover = rub.select(*less.columns).unionByName(less)
+
+    change = balance_range(src.acct_versions.join(touched, "account_rk", "left_semi"), src.acct_balance.join(
+        touched, "account_rk", "left_semi"), late, src.fx_rates, SPAN_START, hi,
+        seed=wh.spark.createDataFrame([], BALANCE_MART), extra=("rate",))
+    days = [d for d in (before, hi) if d >= SPAN_START]
+    was = marts.read_mart(wh, marts.BALANCE).where(F.col("on_date").isin(*map(lit_date, days))).withColumnsRenamed(
+        {"balance_out": "_out", "balance_out_rub": "_rub"})
+    balances = change.join(was, ["on_date", "account_rk"]).select(
+        "on_date", "account_rk",
+        money(times_rate(F.col("balance_out") + F.col("_out"), F.col("rate")) - F.col("_rub")).alias("balance_out_rub"))
+
+    shown = [f"{family}_total" for family in FORM_101_FAMILIES]
+    changes = form_101(src.acct_versions, src.ledger_chart, balances, turnover, report_date)
+    report = marts.read_report(wh, REPORT, (lo, hi))
+    both = report.select(*FORM_101_KEYS, *[F.col(c).alias(f"filed_{c}") for c in shown], *[F.col(c).alias(f"current_{c}") for c in shown]).unionByName(
+        changes.select(*FORM_101_KEYS, *[zero_money().alias(f"filed_{c}") for c in shown], *[F.col(c).alias(f"current_{c}") for c in shown]))
+    pairs = [f"{state}_{c}" for c in shown for state in ("filed", "current")]
+    sums = both.groupBy(*FORM_101_KEYS).agg(*[money(F.sum(c)).alias(c) for c in pairs])
+    return sums.where(" or ".join(f"filed_{c} <> current_{c}" for c in shown))
+
+
 class LoadedTables:
     """The warehouse's tables by name; those that it doesn't hold come from ``others``."""
 
