@@ -31,6 +31,30 @@ def upsert(current: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFram
     return g.select(*[F.col(c) if c in keys else F.col(f"{c}.v").alias(c) for c in spec.columns])
 
 
+SUPPLIED_BY = "supplied_by"
+
+
+def with_sources(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """A table as ``upsert_in_any_order`` keeps it, before any file: every value is
+    older than all files."""
+    cols = [c for c in spec.columns if c not in spec.keys]
+    return table.select(*spec.columns, F.struct(*[F.lit("").alias(c) for c in cols]).alias(SUPPLIED_BY))
+
+
+def upsert_in_any_order(current: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """As ``upsert``, for files that may come late: ``current`` remembers in
+    ``supplied_by`` which file gave each value, and a file replaces only those of files
+    that come before it by name. Files may be applied in any order, and again."""
+    keys = list(spec.keys)
+    cols = [c for c in spec.columns if c not in keys]
+    told = lambda source, c: F.struct(source.alias("o"), F.col(c).alias("v"))
+    old = current.select(*keys, *[F.when(F.col(SUPPLIED_BY)[c].isNotNull(), told(F.col(SUPPLIED_BY)[c], c)).alias(c) for c in cols])
+    new = incoming.select(*keys, *[F.when(F.col(f"_s_{c}"), told(F.col("file_name"), c)).alias(c) for c in cols])
+    best = old.unionByName(new).groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
+    return best.select(*[F.col(c) if c in keys else F.col(f"{c}.v").alias(c) for c in spec.columns],
+                       F.struct(*[F.col(f"{c}.o").alias(c) for c in cols]).alias(SUPPLIED_BY))
+
+
 def change_counts(current: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """Per incoming file, applied in file-name order each against the table
     as left by the files before it: keys inserted, updated (a supplied column

@@ -8,6 +8,8 @@ their files. The number of buckets is chosen when a table is first stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.operators.reconcile import backfill_missing, upsert
@@ -43,18 +45,19 @@ def touched(rows: DataFrame, spec: TableSpec, buckets: int) -> list[tuple]:
     return [tuple(r) for r in placed(rows, spec, buckets).select(SLICE).distinct().collect()]
 
 
-def merge(wh: Warehouse, spec: TableSpec, incoming: DataFrame, current: DataFrame, count: int) -> None:
+def merge(wh: Warehouse, spec: TableSpec, incoming: DataFrame, current: DataFrame, count: int,
+          combine: Callable[[DataFrame, DataFrame, TableSpec], DataFrame] = upsert) -> None:
     """Upserts ``incoming`` (rows as for ``upsert``, read more than once) into the
     table. ``current`` and ``count`` are its rows and their number if it isn't stored
     by slices yet."""
     n = buckets_of(wh, spec)
     if n is None:
-        store(wh, spec, upsert(current, incoming, spec), count)
+        store(wh, spec, combine(current, incoming, spec), count)
         return
     since = wh.version(spec.name).number
     slices = touched(incoming, spec, n)
     before = wh.read(spec.name, slices=slices)
-    wh.replace_slices(placed(upsert(before, incoming, spec), spec, n), spec.name, [SLICE], slices, since)
+    wh.replace_slices(placed(combine(before, incoming, spec), spec, n), spec.name, [SLICE], slices, since)
 
 
 def add_missing(wh: Warehouse, spec: TableSpec, extract: DataFrame, current: DataFrame, count: int) -> None:

@@ -1,13 +1,12 @@
 """Loading extract files as they land, each file exactly once.
 
 Each micro-batch holds whole files (one Parquet file of lines per extract
-file). Per keyed or loan target touched by the batch, the accepted rows of
-every file are kept in ``incoming_<table>`` partitioned by file name, and
-the target table is rebuilt from its base snapshot and all incoming files in
-file-name order - so the result is the same whatever order files arrive in.
-Posting files together replace the posting table, so that table is written
-directly as one slice per file. Writes replace
-per-file partitions, so replaying a batch after a restart changes nothing.
+file). Keyed tables remember for every value which file supplied it, so a late file
+changes only what no later one has set: the result is the same whatever order files
+arrive in, and a batch reads and writes only the slices that its keys fall into. Loan
+rows that a table lacks are appended. Posting files together replace the posting
+table, which is written as one slice per file. Applying a batch again after a
+restart changes nothing.
 A currency file with a code that is not a number fails as a whole and changes
 no table. Rejected lines go to ``quarantine``; per-file counts to ``file_loads``; one
 run is logged per file.
@@ -19,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.cleanse import checked, typed
-from ledgerline.operators.reconcile import backfill_missing, upsert
+from ledgerline.operators.reconcile import upsert_in_any_order, with_sources
+from ledgerline.plans import stored
 from ledgerline.plans.loads import bad_currency_codes
 from ledgerline.plans.warehouse import RunLog, Warehouse, new_id, now
 from ledgerline.schemas import ALL_TARGETS, LOAN_TARGETS
@@ -29,23 +29,14 @@ FILE_LOADS = "file_loads"
 QUARANTINE = "quarantine"
 
 
-def base_table(target: str) -> str:
-    return f"base_{ALL_TARGETS[target].name}"
-
-
-def incoming_table(target: str) -> str:
-    return f"incoming_{ALL_TARGETS[target].name}"
-
-
-def rebuild_target(wh: Warehouse, target: str) -> None:
+def apply_rows(wh: Warehouse, target: str, rows: DataFrame) -> None:
+    """Brings the accepted rows of a batch's files into a keyed or loan table."""
     spec = ALL_TARGETS[target]
-    base = wh.read(base_table(target), spec.schema).select(*spec.columns)
-    inc = wh.read(incoming_table(target))
+    nothing = wh.spark.createDataFrame([], spec.schema)
     if target in LOAN_TARGETS:
-        result = base.unionByName(backfill_missing(base, inc.select(*spec.columns), spec.columns))
+        stored.add_missing(wh, spec, rows, nothing, 0)
     else:
-        result = upsert(base, inc, spec)
-    wh.overwrite(wh.stage(result, f"rebuild-{spec.name}"), spec.name)
+        stored.merge(wh, spec, rows, with_sources(nothing, spec), 0, upsert_in_any_order)
 
 
 def apply_files(wh: Warehouse, batch: DataFrame) -> None:
@@ -80,12 +71,10 @@ def apply_files(wh: Warehouse, batch: DataFrame) -> None:
         else:
             keep = [*spec.columns, *[f"_s_{x}" for x in spec.columns], "file_name"]
             acc = wh.stage(acc.select(*keep), f"accepted-{target}")
-            wh.replace_slices(acc, incoming_table(target), ["file_name"], file_slices)
+            apply_rows(wh, target, acc)
         if target not in LOAN_TARGETS:
             q = rejected.select("line_no", F.lit(target).alias("target"), "reason", "line_text", "file_name")
             wh.replace_slices(q, QUARANTINE, ["file_name"], [(f,) for f, t in files.items() if t == target])
-        if spec.keys is not None or target in LOAN_TARGETS:
-            rebuild_target(wh, target)
         counts = {r.file_name: r.n for r in acc.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
         stats = [(f, target, sizes.get(f, 0), counts.get(f, 0), sizes.get(f, 0) - counts.get(f, 0))
                  for f, t in files.items() if t == target]
@@ -102,13 +91,18 @@ def apply_files(wh: Warehouse, batch: DataFrame) -> None:
             log.event(run, spec.name, "Success", f"loaded {s[0]}: {s[3]} accepted, {s[4]} rejected", start, now())
     log.flush()
     wh.drop_staged()
+    wh.drop_replaced()
 
 
-def seed_bases(wh: Warehouse, current: dict[str, DataFrame]) -> None:
-    """Stores the tables as they were before any file is applied."""
+def seed_tables(wh: Warehouse, current: dict[str, DataFrame]) -> None:
+    """Stores the tables as they were before any file is applied; posting files
+    replace theirs, so it isn't needed."""
     for target, df in current.items():
-        if not wh.exists(base_table(target)):
-            wh.overwrite(df.select(*ALL_TARGETS[target].columns), base_table(target))
+        spec = ALL_TARGETS[target]
+        if wh.exists(spec.name) or (spec.keys is None and target not in LOAN_TARGETS):
+            continue
+        rows = df.select(*spec.columns) if target in LOAN_TARGETS else with_sources(df, spec)
+        stored.store(wh, spec, rows, df.count())
 
 
 def start_extract_stream(spark: SparkSession, lines: DataFrame, wh: Warehouse, checkpoint: str,

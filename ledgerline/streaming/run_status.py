@@ -3,8 +3,9 @@
 Per run the status needs the least start, the greatest end and the last
 event by time; all three are mergeable aggregates, so a stateful streaming
 aggregation keeps one row per run with no watermark (late events still
-count) and emits the changed runs each micro-batch. The table is bucketed
-by run id; a batch rewrites only the buckets it touches.
+count) and emits the changed runs each micro-batch. A batch appends them to the
+table, whose readers take the row of a run that was written last; now and then
+the table is rewritten without the older ones.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.runlog import duration
-from ledgerline.plans.warehouse import Warehouse
+from ledgerline.operators.temporal import latest_per_key
+from ledgerline.plans.warehouse import Warehouse, new_id
 
 TABLE = "run_status"
-BUCKETS = 16
+MAX_APPENDS = 20
 COLUMNS = ["log_id", "table_name", "start_time", "end_time", "status", "message", "duration"]
 
 
@@ -33,22 +35,18 @@ def status_rows(aggs: DataFrame) -> DataFrame:
     return aggs.select("log_id", "table_name", "start_time", "end_time", F.col("last.status").alias("status"),
                        F.col("last.message").alias("message"),
                        duration(F.col("end_time"), F.col("start_time")).alias("duration"),
-                       F.pmod(F.col("log_id"), F.lit(BUCKETS)).alias("bucket"))
+                       F.lit(new_id()).alias("written"))
 
 
 def merge_status(wh: Warehouse, changed: DataFrame) -> None:
-    upd = wh.stage(status_rows(changed), "run-status-update")
-    buckets = sorted(r.bucket for r in upd.select("bucket").distinct().collect())
-    if not buckets:
-        wh.drop_staged()
-        return
-    if wh.exists(TABLE):
-        current = wh.read(TABLE).where(F.col("bucket").isin(*buckets)).select(*COLUMNS, "bucket")
-        merged = current.join(upd.select("log_id"), "log_id", "left_anti").unionByName(upd)
-    else:
-        merged = upd
-    wh.replace_slices(wh.stage(merged, "run-status-merged"), TABLE, ["bucket"], [(b,) for b in buckets])
-    wh.drop_staged()
+    wh.append(status_rows(changed), TABLE)
+    if len(wh.version(TABLE).folders) > MAX_APPENDS:
+        wh.overwrite(latest(wh), TABLE)
+    wh.drop_replaced()
+
+
+def latest(wh: Warehouse) -> DataFrame:
+    return latest_per_key(wh.read(TABLE), ["log_id"], ["written"])
 
 
 def start_run_status_stream(spark: SparkSession, events: DataFrame, wh: Warehouse, checkpoint: str,
@@ -63,4 +61,4 @@ def start_run_status_stream(spark: SparkSession, events: DataFrame, wh: Warehous
 
 
 def read_status(wh: Warehouse) -> DataFrame:
-    return wh.read(TABLE).select(*COLUMNS)
+    return latest(wh).select(*COLUMNS)
