@@ -71,8 +71,9 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
     the mart's own rows of ``lo - 1`` when a range is resumed or restated.
     Rouble values use the rate in force on each day, or on ``rate_date`` for
     every day when given. ``extra`` names more columns to return: the ``rate``
-    (NULL if none is in force), or the ``char_type`` and ``currency_rk`` of the
-    version that counts on the day.
+    (NULL if none is in force), the ``char_type`` and ``currency_rk`` of the
+    version that counts on the day, what was ``moved``: the signed turnover, or
+    ``seg``, a number of the account's days in a row that balances are carried over.
     """
     lo, hi = as_date(lo), as_date(hi)
     seed_day = lo - dt.timedelta(days=1)
@@ -114,11 +115,13 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
     in_snapshots = F.max("known").over(acct) == 1
     debit = F.when(in_snapshots, F.coalesce(money("debit"), zero_money())).otherwise(zero_money())
     credit = F.when(in_snapshots, F.coalesce(money("credit"), zero_money())).otherwise(zero_money())
-    step = _signed(typ, debit, credit) + F.when(
+    moved = _signed(typ, debit, credit)
+    step = moved + F.when(
         (F.col("on_date") == lit_date(lo)) & known_type, F.coalesce(money("seed"), zero_money())
     ).otherwise(zero_money())
 
-    rows = per_day.select("account_rk", "on_date", "v", step.alias("step"), known_type.alias("kt"))
+    kept = [money(moved).alias("moved")] if "moved" in extra else []
+    rows = per_day.select("account_rk", "on_date", "v", step.alias("step"), known_type.alias("kt"), *kept)
     rows = rows.where(F.col("v").isNotNull())
     prev_day = F.lag("on_date").over(by_day)
     prev_kt = F.lag("kt").over(by_day)
@@ -130,11 +133,11 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
 
     if rate_date is None:
         lookup = rates_in_force(rates, lo, hi)
-        out = rows.select("on_date", "account_rk", "balance_out", "v.currency_rk", "v.char_type")
+        out = rows.select("on_date", "account_rk", "balance_out", "v.currency_rk", "v.char_type", *[c for c in ("moved", "seg") if c in extra])
         out = out.join(lookup, ["currency_rk", "on_date"], "left")
     else:
         lookup = rate_in_force_on(rates, as_date(rate_date))
-        out = rows.select("on_date", "account_rk", "balance_out", "v.currency_rk", "v.char_type")
+        out = rows.select("on_date", "account_rk", "balance_out", "v.currency_rk", "v.char_type", *[c for c in ("moved", "seg") if c in extra])
         out = out.join(lookup, ["currency_rk"], "left")
     return out.select("on_date", "account_rk", "balance_out",
                       times_rate(F.col("balance_out"), F.col("rate")).alias("balance_out_rub"), *extra)

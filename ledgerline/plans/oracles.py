@@ -538,6 +538,94 @@ WHERE a.account_rk NOT IN (SELECT account_rk FROM active WHERE account_rk IS NOT
 """
 
 
+# Balance mart rows with rate, version and signed turnover of the day, and the rows
+# of the day before (the first day: the seed).
+_DAILY = "WITH " + _balance_body(SPAN_LO, SPAN_HI) + f""",
+rolled AS (SELECT b.on_date, b.account_rk, b.balance_out, {_rub('b.balance_out', 'r.reduced_cource')} AS balance_out_rub,
+                  b.currency_rk, av.char_type, CAST(coalesce(r.reduced_cource, 1) AS DECIMAL(14,8)) AS rate,
+                  CASE av.char_type WHEN 'А' THEN coalesce(k.debet_amount, 0) - coalesce(k.credit_amount, 0)
+                                    WHEN 'П' THEN coalesce(k.credit_amount, 0) - coalesce(k.debet_amount, 0) ELSE 0 END AS moved
+           FROM bal b JOIN av USING (on_date, account_rk) LEFT JOIN known k USING (on_date, account_rk)
+                LEFT JOIN rate_day r ON r.currency_rk = b.currency_rk AND r.on_date = b.on_date),
+opened AS ({SEED_SQL}),
+every AS (SELECT on_date, account_rk, balance_out, balance_out_rub FROM rolled
+          UNION ALL SELECT on_date, account_rk, balance_out, balance_out_rub FROM opened),
+daily AS (SELECT r.*, p.account_rk IS NOT NULL AS follows,
+                 CAST(round(coalesce(p.balance_out, 0) * r.rate - coalesce(p.balance_out_rub, 0), 8) AS DECIMAL(23,8)) AS effect
+          FROM rolled r LEFT JOIN every p ON p.account_rk = r.account_rk AND p.on_date = r.on_date - 1)
+"""
+
+REVALUATION_BY_CURRENCY_SQL = _DAILY + """
+SELECT CAST(date_trunc('month', on_date) AS DATE) AS month, currency_rk,
+       CAST(coalesce(sum(effect) FILTER (WHERE char_type = 'А'), 0) AS DECIMAL(23,8)) AS asset_effect_rub,
+       CAST(coalesce(sum(effect) FILTER (WHERE char_type = 'П'), 0) AS DECIMAL(23,8)) AS liability_effect_rub,
+       CAST(sum(CASE char_type WHEN 'А' THEN effect ELSE -effect END) AS DECIMAL(23,8)) AS net_effect_rub
+FROM daily WHERE follows AND char_type IN ('А', 'П') GROUP BY 1, 2
+"""
+
+ACCOUNT_STATEMENTS_SQL = _DAILY + """,
+turn AS (""" + TURNOVER_RANGE_SQL + """),
+months AS (SELECT CAST(date_trunc('month', on_date) AS DATE) AS month, account_rk, count(*) AS days,
+                  CAST(sum(balance_out_rub) * 100000000 AS HUGEINT) AS units FROM rolled GROUP BY 1, 2)
+SELECT m.month, m.account_rk, coalesce(o.balance_out, 0) AS opening_balance, coalesce(o.balance_out_rub, 0) AS opening_balance_rub,
+       coalesce(t.d, 0) AS debet_amount, coalesce(t.dr, 0) AS debet_amount_rub, coalesce(t.c, 0) AS credit_amount,
+       coalesce(t.cr, 0) AS credit_amount_rub, coalesce(e.balance_out, 0) AS closing_balance,
+       coalesce(e.balance_out_rub, 0) AS closing_balance_rub, days,
+       CAST(sign(units) * ((2 * abs(units) + days) // (2 * days)) AS DECIMAL(38,0)) * 0.00000001 AS average_balance_rub
+FROM months m LEFT JOIN every o ON o.account_rk = m.account_rk AND o.on_date = m.month - 1
+LEFT JOIN every e ON e.account_rk = m.account_rk AND e.on_date = last_day(m.month)
+LEFT JOIN (SELECT CAST(date_trunc('month', on_date) AS DATE) AS month, account_rk, sum(debet_amount) AS d, sum(debet_amount_rub) AS dr,
+                  sum(credit_amount) AS c, sum(credit_amount_rub) AS cr FROM turn GROUP BY 1, 2) t
+  ON t.account_rk = m.account_rk AND t.month = m.month
+"""
+
+ACCOUNT_LIST_CONTROL_SQL = _DAILY + """,
+turn AS (""" + TURNOVER_RANGE_SQL + """)
+SELECT CAST(d AS DATE) AS on_date,
+       (SELECT CAST(sum(balance_out) AS DECIMAL(23,8)) FROM every e WHERE e.on_date = d AND account_rk IN (7001, 7002, 7003)) AS balance_out,
+       (SELECT CAST(sum(balance_out_rub) AS DECIMAL(23,8)) FROM every e WHERE e.on_date = d AND account_rk IN (7001, 7002, 7003)) AS balance_out_rub,
+       (SELECT CAST(sum(debet_amount_rub) AS DECIMAL(23,8)) FROM turn t WHERE t.on_date = d AND account_rk IN (7001, 7002, 7003)) AS debet_amount_rub,
+       (SELECT CAST(sum(credit_amount_rub) AS DECIMAL(23,8)) FROM turn t WHERE t.on_date = d AND account_rk IN (7001, 7002, 7003)) AS credit_amount_rub
+FROM range(DATE '2017-12-31', DATE '2018-02-01', INTERVAL 1 DAY) x(d)
+"""
+
+ACCOUNT_LEDGER_CARDS_SQL = _DAILY + """,
+entry AS (SELECT oper_date AS on_date, debet_account_rk AS account_rk, 'debet' AS side, credit_account_rk AS counter_account_rk,
+                 debet_amount AS amount, loaded_at, src_file FROM p
+          UNION ALL SELECT oper_date, credit_account_rk, 'credit', debet_account_rk, credit_amount, loaded_at, src_file FROM p),
+placed AS (SELECT e.*, r.char_type, r.balance_out - r.moved AS before,
+                  CASE WHEN (e.side = 'debet') = (r.char_type = 'А') THEN coalesce(e.amount, 0) ELSE -coalesce(e.amount, 0) END AS adds
+           FROM entry e JOIN rolled r USING (on_date, account_rk) WHERE account_rk IN (SELECT account_rk FROM acct_balance))
+SELECT on_date, account_rk, row_number() OVER w AS entry_no, side, counter_account_rk, amount, loaded_at, src_file,
+       CAST(CASE WHEN char_type IN ('А', 'П') THEN before + sum(adds) OVER (w ROWS UNBOUNDED PRECEDING) ELSE 0 END AS DECIMAL(23,8)) AS balance_after
+FROM placed WINDOW w AS (PARTITION BY account_rk, on_date ORDER BY loaded_at, src_file, side, counter_account_rk, amount NULLS FIRST)
+"""
+
+FORM_101_BRIDGE_SQL = _DAILY + """,
+report AS (""" + FORM_101_SQL + """),
+line AS (SELECT a.account_rk, substr(a.account_number, 1, 5) AS ledger_account, a.char_type AS characteristic FROM (
+           SELECT *, row_number() OVER (PARTITION BY account_rk ORDER BY (data_actual_date <= DATE '2018-01-31') DESC, data_actual_date DESC) AS rn
+           FROM acct_versions) a WHERE rn = 1),
+sums AS (SELECT ledger_account, characteristic, sum(CAST(round(moved * rate, 8) AS DECIMAL(23,8))) AS posted, sum(effect) AS revalued
+         FROM daily JOIN line USING (account_rk) WHERE on_date <= DATE '2018-01-31' GROUP BY 1, 2)
+SELECT from_date, to_date, chapter, r.ledger_account, r.characteristic, balance_in_total AS opening_rub,
+       coalesce(posted, 0) AS posted_rub, coalesce(revalued, 0) AS revalued_rub,
+       balance_out_total - balance_in_total - coalesce(posted, 0) - coalesce(revalued, 0) AS other_rub, balance_out_total AS closing_rub
+FROM report r LEFT JOIN sums s ON s.ledger_account IS NOT DISTINCT FROM r.ledger_account
+  AND s.characteristic IS NOT DISTINCT FROM r.characteristic
+"""
+
+WRONG_SIDE_BALANCES_SQL = "WITH m AS (" + BALANCE_RANGE_SQL + """),
+neg AS (SELECT *, on_date - CAST(row_number() OVER (PARTITION BY account_rk ORDER BY on_date) AS INT) AS g FROM m WHERE balance_out < 0),
+runs AS (SELECT account_rk, min(on_date) AS from_date, max(on_date) AS to_date, count(*) AS days, min(balance_out) AS lowest_balance
+         FROM neg GROUP BY account_rk, g),
+named AS (SELECT *, (SELECT substr(account_number, 1, 5) FROM acct_versions v WHERE v.account_rk = r.account_rk
+                      AND r.to_date BETWEEN data_actual_date AND data_actual_end_date ORDER BY data_actual_date DESC LIMIT 1) AS ledger_account
+          FROM runs r)
+SELECT *, (SELECT pair_account FROM ledger_chart l WHERE CAST(l.ledger_account AS VARCHAR) = n.ledger_account
+           ORDER BY (start_date <= n.to_date) DESC, start_date DESC LIMIT 1) AS pair_account FROM named n
+"""
+
 FILED_AT = "TIMESTAMPTZ '2018-02-05 00:00:00+00'"
 
 FORM_101_CORRECTIONS_SQL = ("WITH n AS (" + FORM_101_SQL + "), o AS (" + FORM_101_SQL.replace(
@@ -605,6 +693,12 @@ FROM g GROUP BY month, product_rk
 
 def oracle_queries() -> dict[str, str]:
     return {
+        "account_statements": ACCOUNT_STATEMENTS_SQL,
+        "revaluation_by_currency": REVALUATION_BY_CURRENCY_SQL,
+        "account_list_control": ACCOUNT_LIST_CONTROL_SQL,
+        "account_ledger_cards": ACCOUNT_LEDGER_CARDS_SQL,
+        "form_101_bridge": FORM_101_BRIDGE_SQL,
+        "wrong_side_balances": WRONG_SIDE_BALANCES_SQL,
         "form_101_corrections": FORM_101_CORRECTIONS_SQL,
         "close_account_versions": CLOSE_ACCOUNT_VERSIONS_SQL,
         "loan_holiday_overlaps": LOAN_HOLIDAY_OVERLAPS_SQL,

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators import balance as bal
-from ledgerline.operators import cleanse, controls, form101, history, loans, reconcile, runlog, turnover
+from ledgerline.operators import cleanse, controls, form101, history, loans, reconcile, runlog, statements, turnover
 from ledgerline.operators import postings as post
 from ledgerline.operators.temporal import lit_date
 from ledgerline.plans import loads, loan_repair, marts, reports, stored
@@ -230,6 +230,65 @@ def heavy_hitter_accounts(spark: SparkSession, root: str) -> DataFrame:
     return post.heavy_hitter_accounts(_src(spark, root).gl_postings)
 
 
+# --- statements ---------------------------------------------------------------
+
+def _rolled(src: Tables, hi: dt.date = SPAN_END, extra: tuple[str, ...] = statements.EXTRA) -> DataFrame:
+    return bal.balance_range(src.acct_versions, src.acct_balance, turnover.side_totals(src.gl_postings, SPAN_START, hi),
+                             src.fx_rates, SPAN_START, hi, extra=extra)
+
+
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement of every account for the first quarter of 2018."""
+    src = _src(spark, root)
+    return statements.account_statements(seed_mart(src), balance_mart(src), turnover_mart(src))
+
+
+def revaluation_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """What exchange rates alone did to balances, by month and currency."""
+    src = _src(spark, root)
+    return statements.revaluation_by_currency(statements.daily_balances(seed_mart(src), _rolled(src)))
+
+
+def account_list_control(spark: SparkSession, root: str, accounts: tuple[int, ...] = (7001, 7002, 7003),
+                         lo: dt.date = SPAN_START, hi: dt.date = dt.date(2018, 1, 31)) -> DataFrame:
+    """Daily control sums of some accounts, whose rows alone are read."""
+    src = _src(spark, root)
+    of_list = lambda df: df.where(F.col("account_rk").isin(*accounts))
+    versions, snapshots = of_list(src.acct_versions), of_list(src.acct_balance)
+    postings = post.postings_for_accounts(src.gl_postings, list(accounts))
+    moved = turnover.turnover_range(postings, snapshots, src.fx_rates, SPAN_START, hi)
+    seed = bal.opening_balances(snapshots, src.fx_rates, SEED_DAY)
+    balances = seed.unionByName(bal.balance_range(versions, snapshots, moved, src.fx_rates, SPAN_START, hi))
+    days = spark.createDataFrame([(d,) for d in marts.days(lo - dt.timedelta(days=1), hi)], "on_date date")
+    return statements.account_list_control(days, balances, moved.where(F.col("on_date") >= lit_date(lo)))
+
+
+def account_ledger_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Every posting on every account with the balance after it."""
+    src = _src(spark, root)
+    return statements.account_ledger_cards(turnover.in_span(src.gl_postings, SPAN_START, SPAN_END), src.acct_balance, _rolled(src))
+
+
+def form_101_bridge(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
+    """How each line of Form 101 got from its opening to its closing balance."""
+    src, seed = _src(spark, root), seed_mart(_src(spark, root))
+    daily = statements.daily_balances(seed, _rolled(src, form101.reporting_period(report_date)[1]))
+    return statements.form_101_bridge(src.acct_versions, src.ledger_chart, seed, daily, report_date)
+
+
+def nightly_position(spark: SparkSession, root: str) -> DataFrame:
+    """Rouble assets and liabilities as known each night and as they are now."""
+    src = _src(spark, root)
+    return statements.nightly_position(turnover.in_span(src.gl_postings, SPAN_START, SPAN_END), src.acct_balance,
+                                       _rolled(src, extra=(*statements.EXTRA, "seg")), SPAN_START, SPAN_END)
+
+
+def wrong_side_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which an account's balance was negative."""
+    src = _src(spark, root)
+    return statements.wrong_side_balances(balance_mart(src), src.acct_versions, src.ledger_chart)
+
+
 # --- controls -----------------------------------------------------------------
 
 def valid_accounts_on(spark: SparkSession, root: str, day: dt.date = dt.date(2018, 1, 20)) -> DataFrame:

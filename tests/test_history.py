@@ -5,6 +5,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.history import one_history, overlap_counts
 from ledgerline.operators.temporal import valid_version_on
@@ -61,3 +62,25 @@ def test_nothing_to_correct_without_late_postings(spark, tmp_path):
     marts.fill_form_101(src, wh, queries.REPORT_DATE)
     late = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
     assert reports.form_101_corrections(src, wh, queries.REPORT_DATE, late).count() == 0
+
+
+def test_each_night_shows_what_had_arrived(spark):
+    src = Tables(spark, data_dir("sf0.001"))
+    got = {r.on_date: r for r in queries.nightly_position(spark, data_dir("sf0.001")).collect()}
+    assert len(got) == 90
+    for night in (DAY, dt.date(2018, 1, 17), dt.date(2018, 2, 28), dt.date(2018, 3, 31)):
+        midnight = dt.datetime(night.year, night.month, night.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+
+        class Then:
+            """The tables as they were that night."""
+            gl_postings = src.gl_postings.where(F.col("loaded_at") < F.lit(midnight))
+
+            def __getattr__(self, name):
+                return getattr(src, name)
+
+        for state, tables in (("known", Then()), ("final", src)):
+            rows = queries._rolled(tables, night).where(F.col("on_date") == F.lit(night))
+            sums = {r.char_type: r.rub for r in rows.groupBy("char_type").agg(F.sum("balance_out_rub").alias("rub")).collect()}
+            assert (got[night][f"{state}_asset_rub"], got[night][f"{state}_liability_rub"]) == (sums["А"], sums["П"])
+        late = src.gl_postings.where((F.col("oper_date").between(DAY, night)) & (F.col("loaded_at") >= F.lit(midnight)))
+        assert got[night].late_postings == late.count()
