@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerline.llm.text_arrays import WHITESPACE, distinct, text_chunks, words
 
@@ -190,7 +191,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     models = [Model(m.weights.astype(np.float32), m.bias) for m in models]
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     scored = docs.select(row.alias("row"), _page_buckets(docs, list(metadata)).alias("page"), F.col(text_col).alias("text"))
-    kind = f"row {docs.schema.simpleString()}, chance double"
+    kind = StructType([StructField("row", docs.schema), StructField("chance", DoubleType())])
     scored = scored.mapInArrow(_score_scan(models, weights), kind)
     return scored.select("row.*", F.col("chance").alias(score_col))
 

@@ -92,11 +92,13 @@ def without_parts(docs: DataFrame, parts: DataFrame, starts: Starts, id_col: str
     parts = saved(parts.select(F.col("id").cast("long"), "parts").mapInArrow(_ranges, "_id long, _parts array<int>"))
     # An array of parts may be long, so its elements are what is counted.
     small = (parts.agg(F.sum(F.size("_parts") + 1)).first()[0] or 0) <= BROADCAST_ROWS
-    joined = docs.join(F.broadcast(parts) if small else parts, F.col(id_col) == F.col("_id"), "left")
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    # All columns in one, so that their names can't clash.
+    rows = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = rows.join(F.broadcast(parts) if small else parts, "_id", "left")
     schema = StructType([StructField("row", docs.schema), StructField("kept", StringType()),
                          StructField("removed", LongType())])
-    cut = joined.select(F.col(text_col).alias("text"), "_parts", row.alias("row")).mapInArrow(
+    cut = joined.select("text", "_parts", "row").mapInArrow(
         _cut_scan(starts, counted), schema)
     out = [F.when(F.col(f"row.{text_col}").isNotNull(), F.col("kept")).alias(c) if c == text_col
            else F.col(f"row.`{c}`") for c in docs.columns]

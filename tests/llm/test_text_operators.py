@@ -68,6 +68,28 @@ def test_both_scans_give_a_set_one_fingerprint():
     assert {(r["item"], r["size"]) for r in rows} == {(one["one"], 9)}
 
 
+def test_signatures_never_part_similar_sets():
+    r = np.random.default_rng(3)
+    for _ in range(300):
+        a, b = (np.unique(r.integers(0, 1 << 62, n).astype(np.uint64)) for n in r.integers(1, 40, 2))
+        b = np.union1d(a[:r.integers(0, len(a) + 1)], b[:r.integers(0, len(b))])
+        if len(b):
+            one, two = (set_join._signatures(x, np.array([0]))[0] for x in (a, b))
+            assert np.bitwise_count(one ^ two) <= len(np.setxor1d(a, b))
+
+
+def test_columns_of_any_name_stay(spark):
+    # Made-up texts; one line comes twice.
+    line = "one two three four five six\n"
+    df = spark.createDataFrame([(1, line, 7, "x", 1), (2, line + "other", 8, "y", 1)],
+                               "doc_id long, text string, _id long, `a b` string, parts int")
+    got = {r[0]: tuple(r) for r in line_dedup.without_repeated_lines(df).collect()}
+    assert got == {1: (1, line, 7, "x", 1), 2: (2, "other", 8, "y", 1)}
+    assert sentence_spans.without_repeated_passages(df).columns == df.columns
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
+    assert co_training.with_quality(df, labels, metadata=("a b",)).columns == [*df.columns, "chance_good"]
+
+
 def test_lines_like_an_earlier_one_go(docs):
     seen, want = [], {}
     for i, t in sorted(texts_of(docs).items()):
