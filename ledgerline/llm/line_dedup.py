@@ -15,6 +15,10 @@ from ledgerline.llm.text_arrays import words
 from ledgerline.llm.text_parts import line_starts, numbered, without_parts
 
 
+#: Lines of more words than this are compared by single words.
+PAIRED_WORDS = 70
+
+
 def _line_sets(data, bounds):
     """Splitter that takes each line as a part with the set of its words."""
     starts, rows, numbers = numbered(line_starts(data, bounds), data, bounds)
@@ -70,7 +74,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with fewer than ``least_words`` different words are left alone, blank ones
     included, as are rows with a NULL id."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = candidates(texts, SetRule(_line_sets, percent, least_words, most_matches=4, signed=True))
+    found = candidates(texts, SetRule(_line_sets, percent, least_words, most_matches=4, paired_to=PAIRED_WORDS))
     within, schema = _later_matches(percent), "hub long, id long, part int"
     near = saved(compare(found, within, schema, bundled=True))
     if found.members.where("blocks > 1").limit(1).count():

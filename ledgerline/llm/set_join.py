@@ -40,14 +40,17 @@ class SetRule:
     """How texts become sets, and when two sets are similar: their shared
     tokens are at least ``percent`` % of all tokens of both. With
     ``most_matches`` over 1 a prefix may grow by that many tokens less one.
-    ``signed`` sets carry a signature that tells most pairs apart; it pays for sets of
-    up to some dozens of tokens."""
+
+    Sets of up to ``paired_to`` tokens meet where they share two prefix tokens, not
+    one. Words of a language are few and each is in many lines, but hardly any lines
+    have two rare ones in common. Larger sets have too many pairs. Two similar sets of
+    at least two shared tokens have one of both in common, as sets near the limit do both."""
 
     split: Splitter
     percent: int
     least_tokens: int = 1
     most_matches: int = 1
-    signed: bool = False
+    paired_to: int = 0
 
 
 def _pieces(first: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -153,17 +156,29 @@ def _expected(classes: np.ndarray) -> np.ndarray:
     return np.where(classes > 0, 2.0 ** ((classes.astype(float) - 1) / 2), 0.01)
 
 
-def _signatures(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """64 bits per set, of which each token turns one over. Two sets' signatures
-    differ in as many bits as the sets in tokens at most."""
-    return np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), start)
+def _prefix_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    kinds = [np.int64, np.int64, np.int32, np.int32, np.int32]
+    return pa.RecordBatch.from_arrays([pa.array(c.view(k) if k == np.int64 else c.astype(k)) for c, k in zip(columns, kinds, strict=True)],
+                                      names=["token", "item", "size", "at", "matches"])
+
+
+def _token_pairs(token: np.ndarray, at: np.ndarray, item: np.ndarray, size: np.ndarray, length: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Prefix rows for every two of the first ``length`` tokens of each part, placed
+    where the first of them is."""
+    reach = np.repeat(length, size)
+    for gap in range(1, int(length.max(initial=0))):
+        i = np.flatnonzero(at + gap < reach)
+        part = np.repeat(np.arange(len(size)), size)[i]
+        yield _prefix_rows(mixed(mixed(token[i]) + token[i + gap]), item[part], size[part], at[i], np.ones(len(i)))
 
 
 def scan_prefixes(rule: SetRule, classes: np.ndarray):
-    """mapInArrow function (id, text) -> rows of PREFIXES for the prefix tokens of
-    every part, ``at`` their place in the order; ``item`` is the set's first
-    fingerprint, and a set is written once per task however often it occurs there.
-    ``signature`` is 0 unless sets are signed."""
+    """mapInArrow function (id, text) -> (token, item, size, at, matches) for the
+    prefix tokens of every part, or pairs of them, ``at`` their place in the order;
+    ``item`` is the set's first fingerprint, and a set is written once per task however
+    often it occurs there."""
+    alone_from = _common_tokens(rule.percent, rule.paired_to + 1)
+
     def run(batches):
         seen = np.zeros(1, np.uint64)
         for batch in batches:
@@ -186,22 +201,18 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                     fresh[once] = True
                     fresh &= _joinable(rule, size) & (seen[np.searchsorted(seen, item) % len(seen)] != item)
                     new.append(item[fresh])
-                    length = np.where(fresh, length, 0)
-                    signature = _signatures(full, start) if rule.signed else np.zeros(len(start), np.uint64)
+                    length = np.where(fresh & (size >= alone_from), length, 0)
                     at = np.arange(len(key)) - np.repeat(start, size)
                     keep = at < np.repeat(length, size)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(token[keep].view(np.int64)), pa.array(np.repeat(item, length).view(np.int64)),
-                         *[pa.array(x.astype(np.int32)) for x in (np.repeat(size, length), at[keep],
-                                                                  np.repeat(more, length))],
-                         pa.array(np.repeat(signature, length).view(np.int64))],
-                        names=[x.split()[0] for x in PREFIXES.split(", ")])
+                    yield _prefix_rows(token[keep], np.repeat(item, length), np.repeat(size, length), at[keep],
+                                       np.repeat(more, length))
+                    pairs = np.minimum(size, size - _common_tokens(rule.percent, size) + 2)
+                    yield from _token_pairs(token, at, item, size, np.where(fresh & (size <= rule.paired_to), pairs, 0))
             if new:
                 seen = distinct(np.concatenate([seen, *new]))
     return run
 
 
-PREFIXES = "token long, item long, size int, at int, matches int, signature long"
 _MEETING = "hub long, item long, asked int, sizes int, left int"
 
 
@@ -212,8 +223,8 @@ def _meetings(*columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _pairs(rows: np.ndarray, run: np.ndarray, percent: int) -> pa.RecordBatch:
-    """The pairs within each run of rows of PREFIXES, which are in order of size."""
-    _, item, size, at, matches, signature = rows
+    """The pairs within each run of rows (token, item, size, at, matches), which are in order of size."""
+    _, item, size, at, matches = rows
     left = size - at
     found = []
     for step in range(1, SHORT_LIST):
@@ -224,9 +235,6 @@ def _pairs(rows: np.ndarray, run: np.ndarray, percent: int) -> pa.RecordBatch:
         # Different sets of one size share one token less than they have, at most.
         most, sizes = size[i] - (size[i] == size[j]), size[i] + size[j]
         keep = (item[i] != item[j]) & ((100 + percent) * most >= percent * sizes)
-        # Similar sets of together n tokens differ in n * (100 - percent) / (100 + percent) at most.
-        differ = np.bitwise_count(signature[i] ^ signature[j]).astype(np.int64)
-        keep &= (100 + percent) * differ <= (100 - percent) * sizes
         i, j = i[keep], j[keep]
         found.append((np.minimum(item[i], item[j]), np.maximum(item[i], item[j]), np.minimum(matches[i], matches[j]),
                       sizes[keep], np.minimum(left[i], left[j])))
@@ -240,7 +248,7 @@ def scan_lists(percent: int):
         return _meetings(hub, item, *np.zeros((3, len(item)), np.int64))
 
     def run(batches):
-        held, token, hub = np.empty((6, 0), np.int64), None, None
+        held, token, hub = np.empty((5, 0), np.int64), None, None
         for batch in chain(batches, [None]):
             if batch is not None:
                 held = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
@@ -349,7 +357,8 @@ def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
     sets = scan.where("bucket IS NULL").select("id", "part", "size", "one", "two")
     classes = saved(sets.where(F.col("size") >= rule.least_tokens).where("id IS NOT NULL")
                     .groupBy("one", "two", "size").agg(F.min(F.struct("id", "part")).alias("first")))
-    prefixes = texts.where("id IS NOT NULL").mapInArrow(scan_prefixes(rule, levels), PREFIXES)
+    prefixes = texts.where("id IS NOT NULL").mapInArrow(scan_prefixes(rule, levels),
+                                                        "token long, item long, size int, at int, matches int")
     groups = saved(candidate_groups(prefixes, rule.percent))
     # A hub is an item of other groups too. All of its group moves to the smallest
     # of those, so near copies with many hubs share one group; no meeting is lost.

@@ -68,14 +68,24 @@ def test_both_scans_give_a_set_one_fingerprint():
     assert {(r["item"], r["size"]) for r in rows} == {(one["one"], 9)}
 
 
-def test_signatures_never_part_similar_sets():
-    r = np.random.default_rng(3)
-    for _ in range(300):
-        a, b = (np.unique(r.integers(0, 1 << 62, n).astype(np.uint64)) for n in r.integers(1, 40, 2))
-        b = np.union1d(a[:r.integers(0, len(a) + 1)], b[:r.integers(0, len(b))])
-        if len(b):
-            one, two = (set_join._signatures(x, np.array([0]))[0] for x in (a, b))
-            assert np.bitwise_count(one ^ two) <= len(np.setxor1d(a, b))
+@pytest.mark.parametrize("paired_to", [0, 12, 70])
+def test_similar_lines_meet_whatever_their_size(spark, paired_to):
+    # Made-up lines of 5 to 40 words from a small vocabulary, many of them edited copies.
+    r = random.Random(6)
+    lines = [r.sample(range(60), r.randint(5, 40)) for _ in range(60)]
+    lines += [[*w[:-1], 99] if r.random() < 0.7 else [*w, 98, 97][:-r.randint(1, 2)] for w in lines for _ in range(2)]
+    texts = spark.createDataFrame([(i, " ".join(f"w{x}" for x in w)) for i, w in enumerate(lines)], "id long, text string")
+    found = set_join.candidates(texts, set_join.SetRule(line_dedup._line_sets, 90, 5, 4, paired_to))
+    meet = defaultdict(set)
+    for m in found.members.collect():
+        meet[m.hub].add(m.id)
+    first = {}
+    for i, w in enumerate(lines):
+        first.setdefault(frozenset(w), i)
+    for a, i in first.items():
+        for b, j in first.items():
+            if i < j and 100 * len(a & b) >= 90 * len(a | b):
+                assert any({i, j} <= group for group in meet.values()), (a, b)
 
 
 def test_columns_of_any_name_stay(spark):
