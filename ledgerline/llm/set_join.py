@@ -41,16 +41,19 @@ class SetRule:
     tokens are at least ``percent`` % of all tokens of both. With
     ``most_matches`` over 1 a prefix may grow by that many tokens less one.
 
-    Sets of up to ``paired_to`` tokens meet where they share two prefix tokens, not
-    one. Words of a language are few and each is in many lines, but hardly any lines
-    have two rare ones in common. Larger sets have too many pairs. Two similar sets of
-    at least two shared tokens have one of both in common, as sets near the limit do both."""
+    Sets of up to ``paired_to`` tokens meet where they share a rare prefix token, or two
+    if the first is common: common words are in very many lines, but few lines have two
+    of them first. Larger sets have too many pairs; sets near the limit do both.
+
+    Sets that share a token are told apart by their fingerprints where up to
+    ``short_list`` of them do. That pays for small sets, whose fingerprints say more."""
 
     split: Splitter
     percent: int
     least_tokens: int = 1
     most_matches: int = 1
     paired_to: int = 0
+    short_list: int | None = None
 
 
 def _pieces(first: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -76,6 +79,13 @@ def _distinct_tokens(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray
     return keys[new], tokens[new]
 
 
+def _fingerprints(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """64 bits per set. Each token turns over one of the lower 32, so these differ
+    between two sets in as many bits as the sets do in tokens at most."""
+    upper = mixed(np.add.reduceat(mixed(tokens), start)) >> np.uint64(32) << np.uint64(32)
+    return upper | np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(31)), start)
+
+
 def scan_sets(rule: SetRule):
     """mapInArrow function (id, text) -> one row per part with its set's size
     and two fingerprints, and rows (bucket, tokens) that count tokens."""
@@ -95,11 +105,11 @@ def scan_sets(rule: SetRule):
                     starts = np.searchsorted(part, at.astype(np.uint64))
                     size[a:b] = np.bincount(part.astype(np.int64), minlength=b - a)
                     if len(at):
-                        one[a + at] = np.add.reduceat(mixed(token), starts)
+                        one[a + at] = _fingerprints(token, starts)
                         two[a + at] = np.add.reduceat(mixed(~token), starts)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(rows + row)), pa.array(numbers.astype(np.int32)), pa.array(size),
-                     pa.array(mixed(one).view(np.int64)), pa.array(two.view(np.int64)),
+                     pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
                      pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], names=_SCAN_NAMES)
         at = np.flatnonzero(counts)
         null = [pa.nulls(len(at), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())]
@@ -162,14 +172,15 @@ def _prefix_rows(*columns: np.ndarray) -> pa.RecordBatch:
                                       names=["token", "item", "size", "at", "matches"])
 
 
-def _token_pairs(token: np.ndarray, at: np.ndarray, item: np.ndarray, size: np.ndarray, length: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Prefix rows for every two of the first ``length`` tokens of each part, placed
-    where the first of them is."""
-    reach = np.repeat(length, size)
-    for gap in range(1, int(length.max(initial=0))):
-        i = np.flatnonzero(at + gap < reach)
+def _paired_rows(token: np.ndarray, at: np.ndarray, item: np.ndarray, size: np.ndarray, length: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Prefix rows for two shared tokens among the first ``length`` of each part: a
+    rare first one alone, a common one with each that may come second."""
+    reach, rare = np.repeat(length, size), token >> np.uint64(38) == 0
+    for gap in range(int(length.max(initial=0))):
+        i = np.flatnonzero((at + gap < reach) & ~rare if gap else (at + 1 < reach) & rare)
         part = np.repeat(np.arange(len(size)), size)[i]
-        yield _prefix_rows(mixed(mixed(token[i]) + token[i + gap]), item[part], size[part], at[i], np.ones(len(i)))
+        key = mixed(mixed(token[i]) + token[i + gap]) if gap else token[i]
+        yield _prefix_rows(key, item[part], size[part], at[i], np.ones(len(i)))
 
 
 def scan_prefixes(rule: SetRule, classes: np.ndarray):
@@ -193,7 +204,7 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                     token = key & np.uint64((1 << 46) - 1)
                     start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
                     size = np.diff(np.concatenate([start, [len(key)]]))
-                    item = mixed(np.add.reduceat(mixed(full), start))
+                    item = _fingerprints(full, start)
                     more = _matches(rule, size, _expected(token >> np.uint64(38)), start)
                     length = np.minimum(size, size - _common_tokens(rule.percent, size) + more)
                     _, once = np.unique(item, return_index=True)
@@ -207,7 +218,7 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                     yield _prefix_rows(token[keep], np.repeat(item, length), np.repeat(size, length), at[keep],
                                        np.repeat(more, length))
                     pairs = np.minimum(size, size - _common_tokens(rule.percent, size) + 2)
-                    yield from _token_pairs(token, at, item, size, np.where(fresh & (size <= rule.paired_to), pairs, 0))
+                    yield from _paired_rows(token, at, item, size, np.where(fresh & (size <= rule.paired_to), pairs, 0))
             if new:
                 seen = distinct(np.concatenate([seen, *new]))
     return run
@@ -222,12 +233,12 @@ def _meetings(*columns: np.ndarray) -> pa.RecordBatch:
                                       names=[x.split()[0] for x in _MEETING.split(", ")])
 
 
-def _pairs(rows: np.ndarray, run: np.ndarray, percent: int) -> pa.RecordBatch:
+def _pairs(rows: np.ndarray, run: np.ndarray, percent: int, longest: int) -> pa.RecordBatch:
     """The pairs within each run of rows (token, item, size, at, matches), which are in order of size."""
     _, item, size, at, matches = rows
     left = size - at
     found = []
-    for step in range(1, SHORT_LIST):
+    for step in range(1, longest):
         i = np.flatnonzero(run[step:] == run[:-step])
         if not len(i):
             break
@@ -235,15 +246,18 @@ def _pairs(rows: np.ndarray, run: np.ndarray, percent: int) -> pa.RecordBatch:
         # Different sets of one size share one token less than they have, at most.
         most, sizes = size[i] - (size[i] == size[j]), size[i] + size[j]
         keep = (item[i] != item[j]) & ((100 + percent) * most >= percent * sizes)
+        # Similar sets of n tokens together differ in n * (100 - percent) / (100 + percent) at most.
+        differ = np.bitwise_count((item[i] ^ item[j]) & 0xFFFFFFFF).astype(np.int64)
+        keep &= (100 + percent) * differ <= (100 - percent) * sizes
         i, j = i[keep], j[keep]
         found.append((np.minimum(item[i], item[j]), np.maximum(item[i], item[j]), np.minimum(matches[i], matches[j]),
                       sizes[keep], np.minimum(left[i], left[j])))
     return _meetings(*(np.concatenate(c) for c in zip(*found, strict=True))) if found else _meetings(*np.empty((5, 0)))
 
 
-def scan_lists(percent: int):
+def scan_lists(percent: int, longest: int):
     """mapInArrow function over prefix rows in order of token, size and item ->
-    meetings. Of a token's list it holds ``SHORT_LIST`` rows and a batch at most."""
+    meetings. Of a token's list it holds ``longest`` rows and a batch at most."""
     def under(hub: np.ndarray, item: np.ndarray) -> pa.RecordBatch:
         return _meetings(hub, item, *np.zeros((3, len(item)), np.int64))
 
@@ -265,24 +279,24 @@ def scan_lists(percent: int):
             count = np.diff(np.append(start, held.shape[1]))
             later = held[:, :0]
             if batch is not None:
-                if count[-1] > SHORT_LIST:
+                if count[-1] > longest:
                     token, hub = held[0, -1], held[1, start[-1]]
                 else:
                     held, later = held[:, :start[-1]], held[:, start[-1]:]
                     start, count = start[:-1], count[:-1]
             number = np.repeat(np.arange(len(start)), count)
-            long = np.repeat(count > SHORT_LIST, count)
+            long = np.repeat(count > longest, count)
             yield under(held[1, start][number[long]], held[1, long])
             short = ~long & np.repeat(count > 1, count)
-            yield _pairs(held[:, short], number[short], percent)
+            yield _pairs(held[:, short], number[short], percent, longest)
             held = later
     return run
 
 
-def candidate_groups(prefixes: DataFrame, percent: int) -> DataFrame:
+def candidate_groups(prefixes: DataFrame, percent: int, longest: int) -> DataFrame:
     """(hub, item): every two items that may be similar meet under some hub.
 
-    Items of a token that up to ``SHORT_LIST`` of them hold are paired. A pair is
+    Items of a token that up to ``longest`` of them hold are paired. A pair is
     kept if it shares as many such tokens as the less demanding of both asks for,
     the sizes allow the similarity, and so do the tokens left after the first
     shared one. A token held by more items pairs none: all of them meet under the
@@ -290,7 +304,7 @@ def candidate_groups(prefixes: DataFrame, percent: int) -> DataFrame:
     """
     lists = prefixes.repartition("token").sortWithinPartitions("token", "size", "item")
     return (
-        lists.mapInArrow(scan_lists(percent), _MEETING).groupBy("hub", "item")
+        lists.mapInArrow(scan_lists(percent, longest), _MEETING).groupBy("hub", "item")
         .agg(F.count("*").alias("shared"), F.min("asked").alias("asked"), F.max("left").alias("left"),
              F.min("sizes").alias("sizes"))
         .where((F.col("shared") >= F.col("asked")) & ((100 + percent) * F.col("left") >= percent * F.col("sizes")))
@@ -305,16 +319,19 @@ def with_small(large: DataFrame, small: DataFrame, on: list[str], rows: int) ->
 
 
 def scan_wanted(rule: SetRule, classes: np.ndarray):
-    """mapInArrow function (id, text, parts) -> the sets of those parts: tokens
-    in the global order, length of the prefix, and shared prefix tokens asked."""
+    """mapInArrow function (id, text, places) -> a row for every place (hub, left,
+    block, part) of the text with that part's set: tokens in the global order, length of
+    the prefix, and shared prefix tokens asked."""
     def run(batches):
         for batch in batches:
             ids, lists = batch.column(0), batch.column(2)
             for row, data, bounds in text_chunks(batch.column(1)):
                 rows, numbers, hashes, first = rule.split(data, bounds)
                 chosen = lists.slice(row, len(bounds) - 1)
-                at = np.repeat(np.arange(len(chosen)), chosen.value_lengths().to_numpy())
-                at = distinct(np.searchsorted(rows, at) + chosen.flatten().to_numpy())
+                places = chosen.flatten()
+                of_place = np.repeat(np.arange(len(chosen)), chosen.value_lengths().to_numpy())
+                of_place = np.searchsorted(rows, of_place) + places.field("part").to_numpy()
+                at = distinct(of_place)
                 count = first[at + 1] - first[at]
                 part = np.repeat(np.arange(len(at)), count)
                 tokens = hashes[np.arange(len(part)) + np.repeat(first[at] - np.cumsum(count) + count, count)]
@@ -329,24 +346,43 @@ def scan_wanted(rule: SetRule, classes: np.ndarray):
                 length = np.minimum(size, size - _common_tokens(rule.percent, size) + more)
                 packed = pa.Array.from_buffers(pa.binary(), len(at), [
                     None, pa.py_buffer((8 * start).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(tokens))])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(rows[at] + row)), pa.array(numbers[at].astype(np.int32)), packed,
-                     pa.array(length.astype(np.int32)), pa.array(more.astype(np.int32))],
-                    names=["id", "part", "tokens", "prefix", "matches"])
+                # A set goes to several groups; a few places at a time bound the copies.
+                which = np.searchsorted(at, of_place)
+                edges = [0, *(np.flatnonzero(np.diff(np.cumsum(size[which]) >> 20)) + 1), len(which)]
+                for lo, hi in zip(edges, edges[1:]):
+                    some = which[lo:hi]
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(rows[at[some]] + row)), pa.array(numbers[at[some]].astype(np.int32)),
+                         *[places.field(k).slice(lo, hi - lo) for k in _PLACE], packed.take(pa.array(some)),
+                         pa.array(length[some].astype(np.int32)), pa.array(more[some].astype(np.int32))],
+                        names=["id", "part", *_PLACE, "tokens", "prefix", "matches"])
     return run
 
 
+_PLACE = ("hub", "left", "block")
+
+
 @dataclass(frozen=True)
 class Candidates:
     """What the joins work on. ``sets``: (id, part, size, one, two) of every
     part; ``classes``: its distinct sets with their first part; ``members``:
-    (hub, id, part, lead) of the groups with ``blocks`` blocks each; ``tokens``:
-    the sets of all members, read anew from the texts when they are used."""
+    (hub, id, part, lead) of the groups with ``blocks`` blocks each. The sets of
+    members are read anew from the ``texts`` and go straight to their groups."""
 
     sets: DataFrame
     classes: DataFrame
     members: DataFrame
-    tokens: DataFrame
+    texts: DataFrame
+    rule: SetRule
+    levels: np.ndarray
+
+    def with_tokens(self, rows: DataFrame) -> DataFrame:
+        """(hub, left, block, id, part) with the tokens of each part."""
+        places = saved(rows.groupBy("id").agg(F.collect_list(F.struct("part", *_PLACE)).alias("places")))
+        count = places.agg(F.sum(F.size("places") + 1)).first()[0] or 0
+        return with_small(self.texts, places, ["id"], count).select("id", "text", "places").mapInArrow(
+            scan_wanted(self.rule, self.levels),
+            "id long, part int, hub long, left int, block int, tokens binary, prefix int, matches int")
 
 
 def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
@@ -359,7 +395,7 @@ def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
                     .groupBy("one", "two", "size").agg(F.min(F.struct("id", "part")).alias("first")))
     prefixes = texts.where("id IS NOT NULL").mapInArrow(scan_prefixes(rule, levels),
                                                         "token long, item long, size int, at int, matches int")
-    groups = saved(candidate_groups(prefixes, rule.percent))
+    groups = saved(candidate_groups(prefixes, rule.percent, rule.short_list or SHORT_LIST))
     # A hub is an item of other groups too. All of its group moves to the smallest
     # of those, so near copies with many hubs share one group; no meeting is lost.
     higher = groups.groupBy(F.col("item").alias("hub")).agg(F.min("hub").alias("higher"))
@@ -368,11 +404,7 @@ def candidates(texts: DataFrame, rule: SetRule) -> Candidates:
         "hub", "first.id", "first.part",
         (F.row_number().over(Window.partitionBy("hub").orderBy("item")) == 1).alias("lead"))
     counts = members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
-    members = saved(members.join(counts, "hub"))
-    wanted = saved(members.groupBy("id").agg(F.collect_set("part").alias("parts")))
-    tokens = with_small(texts, wanted, ["id"], wanted.count()).select("id", "text", "parts").mapInArrow(
-        scan_wanted(rule, levels), "id long, part int, tokens binary, prefix int, matches int")
-    return Candidates(sets, classes, members, tokens)
+    return Candidates(sets, classes, saved(members.join(counts, "hub")), texts, rule, levels)
 
 
 def _block(blocks: str) -> F.Column:
@@ -394,9 +426,8 @@ def compare(found: Candidates, within: Callable[[pd.DataFrame], pd.DataFrame], s
     """Runs ``within`` on every group, large ones in blocks that each hold the
     group's first item as well."""
     block = F.when(F.col("lead"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
-    rows = found.members.select("hub", "id", "part", F.explode(block).alias("block"))
-    count = found.members.count()
-    return _run(with_small(found.tokens, rows, ["id", "part"], count), ["hub", "block"], count, within, schema, bundled)
+    rows = found.members.select("hub", "id", "part", F.lit(0).alias("left"), F.explode(block).alias("block"))
+    return _run(found.with_tokens(rows), ["hub", "block"], found.members.count(), within, schema, bundled)
 
 
 def compare_rest(found: Candidates, open_parts: DataFrame, within: Callable[[pd.DataFrame], pd.DataFrame],
@@ -414,5 +445,4 @@ def compare_rest(found: Candidates, open_parts: DataFrame, within: Callable[[pd.
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     rows = saved(every.union(opened).distinct())
     count = rows.count()
-    return _run(with_small(found.tokens, rows, ["id", "part"], count), ["hub", "left", "block"], count, within, schema,
-                bundled)
+    return _run(found.with_tokens(rows), ["hub", "left", "block"], count, within, schema, bundled)
