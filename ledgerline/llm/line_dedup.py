@@ -74,8 +74,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with fewer than ``least_words`` different words are left alone, blank ones
     included, as are rows with a NULL id."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = candidates(texts, SetRule(_line_sets, percent, least_words, most_matches=4, paired_to=PAIRED_WORDS,
-                                      short_list=256))
+    found = candidates(texts, SetRule(_line_sets, percent, least_words, paired_to=PAIRED_WORDS, short_list=256))
     within, schema = _later_matches(percent), "hub long, id long, part int"
     near = saved(compare(found, within, schema, bundled=True))
     if found.members.where("blocks > 1").limit(1).count():

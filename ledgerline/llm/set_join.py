@@ -147,11 +147,13 @@ def _joinable(rule: SetRule, size: np.ndarray) -> np.ndarray:
     return (size >= rule.least_tokens) & (100 * size >= rule.percent * (size + 1))
 
 
-def _matches(rule: SetRule, size: np.ndarray, cost: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _matches(rule: SetRule, size: np.ndarray, level: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How many shared prefix tokens each part asks for: the number m for which
     a prefix longer by m - 1 tokens promises the fewest candidates, taken as its
     tokens' expected partners over m."""
-    total = np.concatenate([[0.0], np.cumsum(cost)])
+    if rule.most_matches == 1:
+        return np.ones(len(size), np.int64)
+    total = np.concatenate([[0.0], np.cumsum(_expected(level))])
     base = size - _common_tokens(rule.percent, size)
     best, matches = None, np.ones(len(size), np.int64)
     for m in range(1, rule.most_matches + 1):
@@ -205,7 +207,7 @@ def scan_prefixes(rule: SetRule, classes: np.ndarray):
                     start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
                     size = np.diff(np.concatenate([start, [len(key)]]))
                     item = _fingerprints(full, start)
-                    more = _matches(rule, size, _expected(token >> np.uint64(38)), start)
+                    more = _matches(rule, size, token >> np.uint64(38), start)
                     length = np.minimum(size, size - _common_tokens(rule.percent, size) + more)
                     _, once = np.unique(item, return_index=True)
                     fresh = np.zeros(len(item), bool)
@@ -342,7 +344,7 @@ def scan_wanted(rule: SetRule, classes: np.ndarray):
                 part, tokens, level = part[new], tokens[new], level[new]
                 start = np.searchsorted(part, np.arange(len(at) + 1))
                 size = np.diff(start)
-                more = _matches(rule, size, _expected(level), start[:-1])
+                more = _matches(rule, size, level, start[:-1])
                 length = np.minimum(size, size - _common_tokens(rule.percent, size) + more)
                 packed = pa.Array.from_buffers(pa.binary(), len(at), [
                     None, pa.py_buffer((8 * start).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(tokens))])
