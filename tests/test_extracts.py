@@ -198,3 +198,31 @@ def test_zero_is_plain_without_ansi(spark):
             "v", "0.00000000", "", "-123456789012345.00000001"}
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def made_up_lines(spark, files):
+    rows = [(name, i, bytearray(text.encode())) for name, lines in files.items() for i, text in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, line binary")
+
+
+def test_headers_are_checked_against_their_tables(spark):
+    # Made-up headers: a byte-order mark, an odd name, a short one and a quoted one.
+    lines = made_up_lines(spark, {
+        "ft_balance_f_1.csv": ["﻿ON_DATE;EXTRA;ACCOUNT_RK\r", "01.01.2018;;1\r"],
+        "product_info.csv": ['"PRODUCT_RK",product_name,effective_from_date,effective_to_date'],
+    })
+    got = {r.file_name: (r.present, r.missing, r.unknown) for r in extracts.extract_header_check(lines).collect()}
+    assert got == {
+        "ft_balance_f_1.csv": (["on_date", "account_rk"], ["currency_rk", "balance_out"], ["extra"]),
+        "product_info.csv": (["product_rk", "product_name", "effective_from_date", "effective_to_date"], [], [])}
+
+
+def test_currency_codes_become_whole_numbers(spark):
+    # Made-up codes, one of them no number.
+    codes = ["643.0", "36", "036", "-5.7", "RUB", "", "643.0"]
+    lines = made_up_lines(spark, {"md_currency_d_1.csv": [
+        "CURRENCY_RK;DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_CODE;CODE_ISO_CHAR",
+        *[f"{i};2018-01-01;;{code};X" for i, code in enumerate(codes)]]})
+    got = {r.raw_text: (r.normalized, r.is_numeric) for r in cleanse.normalize_currency_code(extracts.records(lines)).collect()}
+    assert got == {"643.0": ("643", True), "36": ("36", True), "036": ("36", True), "-5.7": ("-5", True),
+                   "RUB": (None, False), None: (None, None)}
