@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators import balance as bal
-from ledgerline.operators import cleanse, controls, form101, history, loans, reconcile, runlog, statements, turnover
+from ledgerline.operators import borrowers, cleanse, controls, form101, history, loans, reconcile, runlog, statements, turnover
 from ledgerline.operators import postings as post
 from ledgerline.operators.temporal import lit_date
-from ledgerline.plans import loads, loan_repair, marts, reports, stored
+from ledgerline.plans import loads, loan_repair, marts, reports, stored, withdrawals
 from ledgerline.plans.marts import BALANCE, REPORT, SPAN_END, SPAN_START, TURNOVER
 from ledgerline.plans.warehouse import RunLog, Warehouse
 from ledgerline.session import fresh_warehouse
@@ -408,6 +408,11 @@ def loan_holiday_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return loans.holiday_overlaps(src.loan_holidays, src.loan_deals)
 
 
+def connected_borrowers(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 6, 30)) -> DataFrame:
+    """Clients linked by shared deals, accounts or agreements, and their debt on a day."""
+    return borrowers.connected_borrowers(_src(spark, root).loan_deals, day)
+
+
 def holiday_exposure_monthly(spark: SparkSession, root: str, first: int = 2023, last: int = 2024) -> DataFrame:
     """Deals in force and on holiday at each month's end of the years, by product."""
     src = _src(spark, root)
@@ -567,6 +572,17 @@ def load_with_checks(spark: SparkSession, root: str, hooks: dict[str, loads.Hook
                                  "target string, status string, failed_check string, rows_before bigint, rows_after bigint")
 
 
+def withdraw_extract_files(spark: SparkSession, root: str, marked: str = "_201802") -> DataFrame:
+    """Loads the balance and account extracts, then withdraws the files with ``marked`` in
+    their names; the keys whose rows vanish or get other values."""
+    src, wh = _src(spark, root), _wh(spark, "withdraw")
+    former = {t: _current(src, t) for t in ("ft_balance_f", "md_account_d")}
+    for res in loads.load_all(wh, _lines(src), former, targets=tuple(former)):
+        if res.status != "Success":
+            raise RuntimeError(res.message)
+    return withdrawals.withdraw_files(wh, _lines(src), former, marked)
+
+
 def rebuild_from_extracts(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
     """Form 101 after loading all core extracts and rebuilding the marts from the
     tables that result."""
