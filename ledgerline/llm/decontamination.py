@@ -66,7 +66,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     Of every ``span`` words the least hash of ``gram`` words is kept, from both
     sides. A shared run of ``span`` words keeps the same hash in both, so joining
     the hashes misses none. Around each joined hash the words themselves are then
-    compared. NULL ids and texts, and texts without words, hit nothing; rows with
+    compared, once for all places of a text with the same words around them. NULL ids and texts, and texts without words, hit nothing; rows with
     the same id count as one document or item.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -90,23 +90,24 @@ def contaminated_words(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         with_grams(wanted).withColumn("own", F.array_distinct(own))
         .select("item", F.least(F.size("words"), F.lit(span)).alias("need"),
                 F.explode(_places(F.col("own"), sizes, lead, span)).alias("at"))
-        .select("item", "need", "at.mark", F.col("at.near").alias("item_near"), F.col("at.before").alias("item_before")))
+        .select("item", "need", "at.mark", F.col("at.near").alias("item_near"), F.col("at.before").alias("item_before"))
+        .distinct())
     marks = saved(places.select("mark").distinct())
     every = F.array_distinct(F.concat(window, *[F.col(f"grams{k}") for k in short]))
     found = with_small(with_grams(texts.select("id", words(F.col("text")).alias("words")))
                        .select("id", F.explode(every).alias("mark")), marks, ["mark"], marks.count())
     found = saved(found.groupBy("id").agg(F.collect_set("mark").alias("marks")))
     again = with_small(texts, found, ["id"], found.count()).select("id", "marks", words(F.col("text")).alias("words"))
-    near = with_grams(again).select("id", F.explode(_places(F.col("marks"), sizes, lead, span)).alias("at")).select(
-        "id", "at.*")
+    near = with_grams(again).select("id", F.explode(_places(F.col("marks"), sizes, lead, span)).alias("at")).groupBy(
+        "id", "at.mark", "at.near", "at.before").agg(F.collect_list("at.place").alias("places"))
     hits = (with_small(near, places, ["mark"], places.count())
             .withColumn("left", _common_run(range(-1, -lead - 1, -1))).withColumn("right", _common_run(range(span)))
-            .where("left + right >= need")
-            .select("id", "item", F.sequence(F.col("place") - F.col("left"), F.col("place") + F.col("right") - 1)
-                    .alias("run")))
+            .where("left + right >= need").groupBy("id", "places")
+            .agg(F.max("left").alias("left"), F.max("right").alias("right"), F.collect_set("item").alias("items")))
+    run = F.transform("places", lambda p: F.sequence(p - F.col("left"), p + F.col("right") - 1))
     return hits.groupBy("id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("run")))).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set("item")).alias("items")).withColumnRenamed("id", id_col)
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.array_distinct(F.flatten(run)))))).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).withColumnRenamed("id", id_col)
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
