@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,10 @@ from ledgerline.llm.text_arrays import WHITESPACE, distinct, text_chunks, words
 TEXT_BUCKETS = 1 << 20
 PAGE_BUCKETS = 1 << 12
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 6_000
 LEAST_SCORE = 3.5
+ROUNDS = 2
+#: The share of each class, by rank, that a view is surest of and teaches the other.
+SUREST = 0.2
 _SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _NOT_SIGNS = bytes(b for b in range(256) if b not in _SIGNS)
 
@@ -53,14 +55,18 @@ def _chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
+def _telling(held: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
+    """Buckets whose share of good documents is over ``LEAST_SCORE`` standard errors
+    from that of all."""
+    score = np.abs(good - held * share) / np.sqrt(np.maximum(held, 1) * share * (1 - share))
+    return (held >= 4) & (score >= LEAST_SCORE)
+
+
 def fit(rows: np.ndarray, buckets: np.ndarray, good: np.ndarray, size: int, steps: int = 300) -> Model:
-    """Fits to documents 0 .. len(good) - 1. A bucket counts if its share of good
-    documents is over ``LEAST_SCORE`` standard errors from that of all."""
+    """Fits to documents 0 .. len(good) - 1, by the buckets that tell."""
     share = np.clip(good.mean(), 0.01, 0.99)
     held = np.bincount(buckets, minlength=size)
-    hits = np.bincount(buckets, good[rows], minlength=size)
-    score = np.abs(hits - held * share) / np.sqrt(np.maximum(held, 1) * share * (1 - share))
-    used = (held >= 4) & (score >= LEAST_SCORE)
+    used = _telling(held, np.bincount(buckets, good[rows], minlength=size), share)
     keep = used[buckets]
     rows, columns = rows[keep], (np.cumsum(used) - 1)[buckets[keep]]
     n, m = len(good), int(used.sum())
@@ -77,47 +83,114 @@ def fit(rows: np.ndarray, buckets: np.ndarray, good: np.ndarray, size: int, step
 
 
 def _calibrate(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights of both views' scores, and a constant, that fit held-out labels best."""
-    x = np.column_stack([np.clip(scores, -15, 15), np.ones(len(good))])
-    w = np.array([1.0, 0.0, 0.0])
+    """Weights of the scores, and a constant, that fit held-out labels best; where those
+    don't tell, all scores count alike."""
+    x = _columns(scores)
+    start = np.append(np.full(scores.shape[1], 1 / scores.shape[1]), 0)
+    w = start.copy()
     for _ in range(25):
         p = _chance(x @ w)
-        curve = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(3)
-        w -= np.linalg.solve(curve, x.T @ (p - good) + 0.1 * (w - [1.0, 0.0, 0.0]))
+        curve = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(len(w))
+        w -= np.linalg.solve(curve, x.T @ (p - good) + 0.1 * (w - start))
     return w
 
 
-def co_train(views: list[tuple[np.ndarray, np.ndarray, int]], good: np.ndarray, rounds: int = 3,
-             sure: float = 0.98) -> tuple[list[Model], np.ndarray]:
-    """Models of both views, (row, bucket, number of buckets) each, and their
-    combination. ``good`` is 1, 0 or NaN where unknown. In each round a view adds
-    its surest unlabelled documents, up to a tenth of them, to the other's labels.
-    A fifth of the labelled documents is held out to combine the views."""
-    known = np.flatnonzero(~np.isnan(good))
-    held = known[::5] if len(known) >= 50 else known
-    taught = [good.copy(), good.copy()]
-    for labels in taught:
-        labels[held if len(known) >= 50 else []] = np.nan
-    unknown = np.isnan(good)
-
-    def fitted(view: int) -> Model:
-        rows, buckets, size = views[view]
-        use = ~np.isnan(taught[view])
-        place = np.cumsum(use) - 1
-        at = use[rows]
-        return fit(place[rows[at]], buckets[at], taught[view][use], size)
-
-    models = [fitted(0), fitted(1)]
-    for _ in range(rounds):
-        for view, other in ((0, 1), (1, 0)):
-            chance = _chance(models[view].score(*views[view][:2], len(good)))
-            doubt = np.minimum(chance, 1 - chance)
-            new = np.flatnonzero(unknown & np.isnan(taught[other]) & (doubt <= 1 - sure))
-            new = new[np.argsort(doubt[new], kind="stable")][:max(1, int(unknown.sum()) // 10)]
-            taught[other][new] = np.round(chance[new])
-        models = [fitted(0), fitted(1)]
-    scores = np.column_stack([m.score(*v[:2], len(good)) for m, v in zip(models, views, strict=True)])
-    return models, _calibrate(scores[held], good[held])
+def _columns(scores: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.clip(scores, -15, 15), np.ones(len(scores))])
+
+
+@dataclass
+class View:
+    """What is known of documents from one side: a model fitted to labels, and ``taught``, weights of
+    buckets by counts in labelled documents and those that the other view was sure of.
+    ``known`` holds the counts of labelled ones: documents and good ones with each bucket, and in all."""
+
+    model: Model
+    known: np.ndarray | None
+    taught: np.ndarray
+
+    def scores(self, rows: np.ndarray, buckets: np.ndarray, n: int) -> np.ndarray:
+        return np.column_stack([self.model.score(rows, buckets, n), np.bincount(rows, self.taught[buckets], n)])
+
+
+def lesson(counts: np.ndarray) -> np.ndarray:
+    """Weights of buckets from counts: how many documents hold each, how many good ones are
+    expected among them, and, last, the same for all documents."""
+    held, good = counts[:, :-1]
+    documents, good_documents = counts[:, -1]
+    share = np.clip(good_documents / max(documents, 1), 0.01, 0.99)
+    bad, bad_documents = held - good, documents - good_documents
+    weights = np.log((good + 2 * share) / (good_documents + 2)) - np.log((bad + 2 * (1 - share)) / (bad_documents + 2))
+    return np.where(_telling(held, good, share), weights, 0).astype(np.float32)
+
+
+@dataclass
+class Teacher:
+    """A view's weights for its two scores, and which documents it is sure of: those at ``high``
+    or above, and at ``low`` or below. ``good`` is the share of good ones among either."""
+
+    weights: np.ndarray
+    low: float
+    high: float
+    good: tuple[float, float]
+
+    def labels(self, scores: np.ndarray) -> np.ndarray:
+        """The chance that each document is good; NaN where the view isn't sure."""
+        at = _columns(scores) @ self.weights
+        return np.where(at >= self.high, self.good[1], np.where(at <= self.low, self.good[0], np.nan))
+
+
+def teacher(scores: np.ndarray, good: np.ndarray) -> Teacher:
+    """Ranks and precision are those among held-out labelled documents."""
+    weights, share = _calibrate(scores, good), good.mean()
+    at = _columns(scores) @ weights
+    low, high = np.quantile(at, [SUREST * (1 - share), 1 - SUREST * share])
+    among = lambda use: float((good[use].sum() + share) / (use.sum() + 1))
+    return Teacher(weights, float(low), float(high), (among(at <= low), among(at >= high)))
+
+
+def _lesson_scan(views: list[View], teachers: list[Teacher]):
+    """Counts of what each view's sure documents hold for the other view: (view taught, bucket,
+    documents, good ones expected), bucket -1 for all of them."""
+    sizes = (TEXT_BUCKETS, PAGE_BUCKETS)
+
+    def run(batches):
+        totals = [np.zeros((2, size + 1)) for size in sizes]
+        for batch in batches:
+            pages = _pages(batch.column(0), batch.num_rows)
+            for row, data, bounds in text_chunks(batch.column(1)):
+                n = len(bounds) - 1
+                own = pages[row:row + n]
+                seen = [text_features(data, bounds), (np.repeat(np.arange(n), own.shape[1]), own.ravel())]
+                for view, other in ((0, 1), (1, 0)):
+                    label = teachers[view].labels(views[view].scores(*seen[view], n))
+                    sure = ~np.isnan(label)
+                    rows, buckets = seen[other]
+                    use = sure[rows]
+                    totals[other][0, :-1] += np.bincount(buckets[use], minlength=sizes[other])
+                    totals[other][1, :-1] += np.bincount(buckets[use], label[rows[use]], minlength=sizes[other])
+                    totals[other][:, -1] += sure.sum(), label[sure].sum()
+        for view, total in enumerate(totals):
+            at = np.flatnonzero(total[0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(at), view, np.int32)), pa.array(np.where(at == sizes[view], -1, at).astype(np.int32)),
+                 pa.array(total[0, at]), pa.array(total[1, at])], names=["view", "bucket", "held", "good"])
+    return run
+
+
+def teach(docs: DataFrame, views: list[View], teachers: list[Teacher]) -> list[View]:
+    """Both views after each has learned from all of ``docs`` (page, text) that the other is sure
+    of. Only counts per bucket, whose number is fixed, reach Spark's driver."""
+    counts = docs.mapInArrow(_lesson_scan([replace(v, known=None) for v in views], teachers), "view int, bucket int, held double, good double").groupBy(
+        "view", "bucket").agg(F.sum("held").alias("held"), F.sum("good").alias("good")).where(
+        "held >= 4 or bucket < 0").toArrow()
+    view, bucket, held, good = (counts[c].to_numpy() for c in counts.column_names)
+    out = []
+    for k, old in enumerate(views):
+        total = old.known.copy()
+        total[:, bucket[view == k]] += held[view == k], good[view == k]
+        out.append(View(old.model, old.known, lesson(total)))
+    return out
 
 
 def _feature_scan(batches):
@@ -140,18 +213,23 @@ def _page_buckets(docs: DataFrame, columns: list[str]):
         for c in columns])
 
 
-def _score_scan(models: list[Model], weights: np.ndarray):
-    text, page = models
+def _pages(column: pa.Array, n: int) -> np.ndarray:
+    return np.array(column.to_pylist(), int).reshape(n, -1)
+
+
+def _score_scan(views: list[View], weights: np.ndarray):
+    text, page = views
 
     def run(batches):
         for batch in batches:
-            pages = np.array(batch.column(1).to_pylist(), int).reshape(batch.num_rows, -1)
-            score = np.zeros(batch.num_rows)
+            pages = _pages(batch.column(1), batch.num_rows)
+            scores = np.zeros((batch.num_rows, 4))
             for row, data, bounds in text_chunks(batch.column(2)):
-                score[row:row + len(bounds) - 1] = text.score(*text_features(data, bounds), len(bounds) - 1)
-            other = page.bias + page.weights[pages].sum(axis=1)
-            chance = _chance(np.column_stack([np.clip(score, -15, 15), np.clip(other, -15, 15), np.ones(len(score))]) @ weights)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance)], names=["row", "chance"])
+                n = len(bounds) - 1
+                scores[row:row + n, :2] = text.scores(*text_features(data, bounds), n)
+            scores[:, 2:] = page.scores(np.repeat(np.arange(len(pages)), pages.shape[1]), pages.ravel(), len(pages))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_chance(_columns(scores) @ weights))],
+                                             names=["row", "chance"])
     return run
 
 
@@ -161,38 +239,47 @@ def with_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     of quality 1 and not toxic in the terms of ``labels`` (id, quality, toxic).
 
     One classifier sees the text, the other the metadata. Both are fitted to at
-    most ``LABELLED_ROWS`` labelled and ``UNLABELLED_ROWS`` other documents, taken
-    by a hash of their ids; then every document is scored. NULL texts count as
+    most ``LABELLED_ROWS`` labelled documents, taken by a hash of their ids, but for a fifth of them. In
+    each of ``ROUNDS`` rounds all other documents are read, and each classifier learns from those
+    that the other is surest of. The fifth held out tells how far a classifier can be
+    trusted, and how to combine both; then every document is scored. NULL texts count as
     empty. A label with a NULL counts as none. Without both good and bad labels
     every document has the share of good ones, or 1 without any.
     """
-    hashed = F.xxhash64(F.col(id_col))
     marks = labels.where(F.col("quality").isNotNull() & F.col("toxic").isNotNull()).groupBy(id_col).agg(
         F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")).alias("good"))
-    chosen = marks.orderBy(hashed, id_col).limit(LABELLED_ROWS)
-    others = (docs.select(id_col).where(F.col(id_col).isNotNull()).join(marks, id_col, "left_anti").distinct()
-              .orderBy(hashed, id_col).limit(UNLABELLED_ROWS).withColumn("good", F.lit(None).cast("double")))
-    sample = F.broadcast(chosen.union(others))
-    taken = docs.select(F.col(id_col), _page_buckets(docs, list(metadata)).alias("page"),
-                        F.col(text_col).alias("text")).join(sample, id_col)
+    chosen = F.broadcast(marks.orderBy(F.xxhash64(F.col(id_col)), id_col).limit(LABELLED_ROWS))
+    page = _page_buckets(docs, list(metadata)).alias("page")
+    taken = docs.select(F.col(id_col), page, F.col(text_col).alias("text")).join(chosen, id_col)
     seen = taken.select("good", "page", "text").mapInArrow(
         _feature_scan, "good double, page array<int>, buckets array<int>").toArrow().combine_chunks()
     good = seen["good"].to_numpy(zero_copy_only=False).astype(float)
-    known = good[~np.isnan(good)]
-    if not len(known) or known.min() == known.max():
-        return docs.withColumn(score_col, F.lit(float(known[0]) if len(known) else 1.0))
+    if not len(good) or good.min() == good.max():
+        return docs.withColumn(score_col, F.lit(float(good[0]) if len(good) else 1.0))
 
-    def view(column: str, size: int):
+    def parts(column: str):
         lists = seen[column].combine_chunks()
         lists = lists if isinstance(lists, pa.Array) else lists.chunk(0)
-        return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy(), size
-
-    models, weights = co_train([view("buckets", TEXT_BUCKETS), view("page", PAGE_BUCKETS)], good)
-    models = [Model(m.weights.astype(np.float32), m.bias) for m in models]
+        return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+
+    # With few labels, all serve both ends.
+    held = np.arange(len(good)) % 5 == 0 if len(good) >= 50 else np.ones(len(good), bool)
+    fitted = ~held if len(good) >= 50 else held
+    sides, views = [parts("buckets"), parts("page")], []
+    for (rows, buckets), size in zip(sides, (TEXT_BUCKETS, PAGE_BUCKETS), strict=True):
+        use = fitted[rows]
+        model = fit((np.cumsum(fitted) - 1)[rows[use]], buckets[use], good[fitted], size)
+        known = np.stack([np.append(np.bincount(buckets[use], by[rows[use]], size), by[fitted].sum()) for by in (np.ones(len(good)), good)])
+        views.append(View(Model(model.weights.astype(np.float32), model.bias), known, lesson(known)))
+    held_scores = lambda: [v.scores(*side, len(good))[held] for v, side in zip(views, sides, strict=True)]
+    others = docs.join(chosen, id_col, "left_anti").select(page, F.col(text_col).alias("text"))
+    for _ in range(ROUNDS):
+        views = teach(others, views, [teacher(scores, good[held]) for scores in held_scores()])
+    weights = _calibrate(np.column_stack(held_scores()), good[held])
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    scored = docs.select(row.alias("row"), _page_buckets(docs, list(metadata)).alias("page"), F.col(text_col).alias("text"))
+    scored = docs.select(row.alias("row"), page, F.col(text_col).alias("text"))
     kind = StructType([StructField("row", docs.schema), StructField("chance", DoubleType())])
-    scored = scored.mapInArrow(_score_scan(models, weights), kind)
+    scored = scored.mapInArrow(_score_scan([replace(v, known=None) for v in views], weights), kind)
     return scored.select("row.*", F.col("chance").alias(score_col))
 
 
