@@ -88,6 +88,17 @@ def test_similar_lines_meet_whatever_their_size(spark, paired_to):
                 assert any({i, j} <= group for group in meet.values()), (a, b)
 
 
+def test_groups_get_texts_which_are_smaller_than_their_sets(spark):
+    # Made-up texts: the second line of each is nearly the same.
+    same = "a b c d e f g h i j k l m n o p q r s t"
+    docs = spark.createDataFrame([(1, f"x\n{same}"), (2, f"y y\n{same} u\n")], "id long, text string")
+    rule = set_join.SetRule(line_dedup._line_sets, 90, 5, paired_to=70, starts=line_dedup._line_starts)
+    places = "id long, part int, hub long, left int, block int"
+    rows = set_join.candidates(docs, rule).with_texts(spark.createDataFrame([(1, 1, 7, 0, 0), (2, 1, 7, 0, 0), (2, 1, 8, 0, 1)], places))
+    assert sorted((r.id, r.hub, r.block, bytes(r.text).decode()) for r in rows.collect()) == [
+        (1, 7, 0, same), (2, 7, 0, f"{same} u\n"), (2, 8, 1, f"{same} u\n")]
+
+
 def test_columns_of_any_name_stay(spark):
     # Made-up texts; one line comes twice.
     line = "one two three four five six\n"
