@@ -130,17 +130,13 @@ def heavy_hitter_accounts(postings: DataFrame, threshold: float = 0.01) -> DataF
         "account_rk", "postings", (F.col("postings") / F.lit(float(max(n, 1)))).alias("share"))
 
 
-def account_prefix_as_of_days(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """(account_rk, on_date, account_number, currency_code) for each day of
-    ``[lo, hi]`` from the account's version with the latest start on or
-    before that day, whether or not that version is still open. Each
-    version holds until the next version starts, so the days are disjoint
-    and the lookup is an equi-join on (account_rk, on_date)."""
+def number_history(accounts: DataFrame) -> DataFrame:
+    """(version_rk, starts, next_start, account_number, currency_code): each version
+    of an account holds until the next one starts, whether or not it is still open."""
     w = Window.partitionBy("account_rk").orderBy("data_actual_date")
     v = accounts.select("account_rk", "data_actual_date", "account_number", "currency_code").distinct()
-    v = v.withColumn("next_start", F.lead("data_actual_date").over(w))
-    days = expand_to_days(v, "data_actual_date", "next_start", lo, hi, end_inclusive=False)
-    return days.select("account_rk", "on_date", "account_number", "currency_code")
+    return v.select(F.col("account_rk").alias("version_rk"), F.col("data_actual_date").alias("starts"),
+                    F.lead("data_actual_date").over(w).alias("next_start"), "account_number", "currency_code")
 
 
 def valid_account_days(accounts: DataFrame, lo: dt.date, hi: dt.date,
