@@ -28,3 +28,14 @@ def test_split_balances_follow_the_latest_version(spark):
     assert {((r.on_date - DAY).days, r.prefix, int(r.balance_rub), int(r.balance_val), int(r.balance_total)) for r in got.collect()} == {
         (-1, None, 0, 0, 9), (0, "11111", 10, 0, 10), (1, "11111", 11, 0, 11), (2, "22222", 0, 12, 12), (3, "22222", 0, 13, 13),
         (4, "33333", 0, 0, 14), (5, "33333", 0, 0, 15)}
+
+
+def test_balance_totals_by_type_join_nothing(spark):
+    rows = spark.createDataFrame([(DAY, 1, "a", "5", "6"), (DAY, 2, "a", "1", "2"), (DAY, 3, None, "1", "1")],
+                                 "on_date date, account_rk long, char_type string, balance_out string, balance_out_rub string")
+    rows = rows.selectExpr("on_date", "account_rk", "char_type", "cast(balance_out AS decimal(23,8)) balance_out",
+                           "cast(balance_out_rub AS decimal(23,8)) balance_out_rub")
+    got = controls.daily_balance_totals(rows)
+    assert "Join" not in plan(got)
+    assert {(r.char_type, r.accounts, int(r.balance_out), int(r.balance_out_rub)) for r in got.collect()} == {
+        ("a", 2, 6, 8), (None, 1, 1, 1)}
