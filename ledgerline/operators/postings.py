@@ -9,14 +9,12 @@ hot account or day is collapsed before any shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerline.functions.dates import month_start, utc_day_number
 from ledgerline.functions.money import sum_money, zero_money
 from ledgerline.operators.form101 import ledger_prefix
-from ledgerline.operators.temporal import expand_to_days, latest_per_key
+from ledgerline.operators.history import one_history
 from ledgerline.operators.turnover import side_totals
 
 POSTING_COLUMNS = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount",
@@ -139,36 +137,26 @@ def number_history(accounts: DataFrame) -> DataFrame:
                     F.lead("data_actual_date").over(w).alias("next_start"), "account_number", "currency_code")
 
 
-def valid_account_days(accounts: DataFrame, lo: dt.date, hi: dt.date,
-                       columns: tuple[str, ...] = ("account_number",)) -> DataFrame:
-    """(account_rk, on_date, *columns) for days an account is valid, by its
-    latest-starting valid version."""
-    days = expand_to_days(accounts, "data_actual_date", "data_actual_end_date", lo, hi)
-    days = days.select("account_rk", "on_date", "data_actual_date", *columns)
-    return latest_per_key(days, ["account_rk", "on_date"], ["data_actual_date"]).drop("data_actual_date")
-
-
 def interledger_flows(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly flows between ledger prefixes of the credit and debit
     accounts, each account mapped through its version valid on the posting
     date (NULL prefix without one).
 
-    Postings are first summed per day and account pair, so the joins with
-    the account-day lookup see one row per distinct pair and day."""
-    span = postings.agg(F.min("oper_date").alias("lo"), F.max("oper_date").alias("hi")).first()
+    Postings are first summed per day and account pair. Accounts are joined as
+    ranges of days: a row for each day would be too many to broadcast, and Spark
+    can't foresee their number."""
     pairs = postings.groupBy("oper_date", "credit_account_rk", "debet_account_rk").agg(
         F.count(F.lit(1)).alias("n"), F.sum("credit_amount").alias("cr"), F.sum("debet_amount").alias("db"))
-    if span.lo is None:
-        lookup = accounts.sparkSession.createDataFrame(
-            [], "account_rk bigint, on_date date, account_number string")
-    else:
-        lookup = valid_account_days(accounts, span.lo, span.hi)
-    cr = lookup.select(F.col("account_rk").alias("credit_account_rk"), F.col("on_date").alias("oper_date"),
-                       ledger_prefix(F.col("account_number")).alias("credit_prefix"))
-    db = lookup.select(F.col("account_rk").alias("debet_account_rk"), F.col("on_date").alias("oper_date"),
-                       ledger_prefix(F.col("account_number")).alias("debet_prefix"))
-    j = pairs.join(cr, ["credit_account_rk", "oper_date"], "left").join(db, ["debet_account_rk", "oper_date"], "left")
-    return j.groupBy(month_start(F.col("oper_date")).alias("month"), "credit_prefix", "debet_prefix").agg(
+    valid = one_history(accounts.select("account_rk", "data_actual_date", "data_actual_end_date",
+                                        ledger_prefix(F.col("account_number")).alias("prefix")), "account_rk")
+    for side in ("credit", "debet"):
+        v = valid.select(F.col("account_rk").alias("version_rk"), F.col("data_actual_date").alias("starts"),
+                         F.col("data_actual_end_date").alias("ends"), F.col("prefix").alias(f"{side}_prefix"))
+        pairs = pairs.join(v.hint("merge"), (F.col(f"{side}_account_rk") == F.col("version_rk"))
+                           & (F.col("oper_date") >= F.col("starts"))
+                           & (F.col("ends").isNull() | (F.col("oper_date") <= F.col("ends"))), "left")
+        pairs = pairs.drop("version_rk", "starts", "ends", f"{side}_account_rk")
+    return pairs.groupBy(month_start(F.col("oper_date")).alias("month"), "credit_prefix", "debet_prefix").agg(
         F.sum("n").cast("bigint").alias("postings"),
         F.coalesce(sum_money("cr"), zero_money()).alias("credit_amount"),
         F.coalesce(sum_money("db"), zero_money()).alias("debet_amount"))
