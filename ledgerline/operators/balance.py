@@ -102,8 +102,11 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
             "account_rk", lit_date(lo).alias("on_date"), none_v.alias("v"), none_m.alias("debit"),
             none_m.alias("credit"), money("balance_out").alias("seed"), F.lit(0).alias("known")))
 
+    # With a number Spark keeps all partitions. It would merge them by their compressed
+    # size, which for rows as alike as an account's days says little about memory.
+    partitions = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_day = (days.unionByName(moves).unionByName(snaps)
-               .repartition("account_rk")
+               .repartition(partitions, "account_rk")
                .groupBy("account_rk", "on_date")
                .agg(F.max("v").alias("v"), F.sum("debit").alias("debit"), F.sum("credit").alias("credit"),
                     F.sum("seed").alias("seed"), F.max("known").alias("known")))
@@ -127,9 +130,12 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
     prev_kt = F.lag("kt").over(by_day)
     brk = prev_day.isNull() | (F.datediff("on_date", prev_day) != 1) | ~prev_kt | ~F.col("kt")
     rows = rows.withColumn("brk", brk.cast("int"))
-    rows = rows.withColumn("seg", F.sum("brk").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-    seg = Window.partitionBy("account_rk", "seg").orderBy("on_date").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("balance_out", F.when(F.col("kt"), money(F.sum("step").over(seg))).otherwise(zero_money()))
+    # A segment's sum is the account's less what came before the segment, so that
+    # one order of the rows, by day, serves all windows.
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({"seg": F.sum("brk").over(so_far), "total": F.sum("step").over(so_far)})
+    before = F.last(F.when(F.col("brk") == 1, F.col("total") - F.col("step")), ignorenulls=True).over(so_far)
+    rows = rows.withColumn("balance_out", F.when(F.col("kt"), money(F.col("total") - before)).otherwise(zero_money()))
 
     if rate_date is None:
         lookup = rates_in_force(rates, lo, hi)
