@@ -1,11 +1,12 @@
 """Daily account turnover from double-entry postings.
 
 A posting credits one account and debits another, each with its own amount.
-Each posting is split into its two legs in a single scan, legs are summed
-per day and account with map-side partial aggregation (so a settlement
-account on a tenth of all postings collapses to one row per task and day
-before the shuffle), and only then joined to the accounts the snapshot table
-knows and converted to roubles.
+Each posting is split into its two legs in a single scan. Legs are dealt out by
+day and account before they are summed: a task then holds only its share of the
+sums, not one for nearly every leg of the file it reads, and a settlement account
+on a tenth of all postings is spread over as many tasks as there are days. Only
+then are totals joined to the accounts the snapshot table knows and converted
+to roubles.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ def side_totals(postings: DataFrame, lo: dt.date | None = None, hi: dt.date | No
     """Per day and account: summed credit and debit amounts (NULL amounts
     skipped, an empty side 0) and the number of legs on each side."""
     legs = posting_legs(in_span(postings, lo, hi))
+    if not postings.isStreaming:  # a stream deals its rows out itself
+        partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        legs = legs.repartition(partitions, "oper_date", "account_rk")
     return (legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk")
             .agg(F.coalesce(sum_money("credit_amount"), zero_money()).alias("credit_amount"),
                  F.coalesce(sum_money("debet_amount"), zero_money()).alias("debet_amount"),

@@ -4,6 +4,7 @@ import datetime as dt
 from types import SimpleNamespace
 
 from ledgerline.operators.balance import balance_range
+from ledgerline.operators.turnover import side_totals
 from ledgerline.plans.warehouse import TASK_BYTES, Warehouse
 
 DAY = dt.date(2018, 1, 1)
@@ -20,6 +21,14 @@ def test_balances_keep_all_partitions_and_sort_once(spark):
     assert not [line for line in plan.splitlines() if "Sort [" in line and "seg#" in line]
 
 
+def test_postings_are_dealt_out_before_they_are_summed(spark):
+    postings = spark.createDataFrame([], "oper_date date, credit_account_rk long, debet_account_rk long, "
+                                     "credit_amount decimal(23,8), debet_amount decimal(23,8)")
+    plan = side_totals(postings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_writes_read_small_parts(spark, tmp_path):
     name, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
     before = spark.conf.get(name)
