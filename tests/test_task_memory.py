@@ -4,6 +4,7 @@ import datetime as dt
 from types import SimpleNamespace
 
 from ledgerline.operators.balance import balance_range
+from ledgerline.operators.reconcile import backfill_missing
 from ledgerline.operators.turnover import side_totals
 from ledgerline.plans.warehouse import TASK_BYTES, Warehouse
 
@@ -29,6 +30,14 @@ def test_postings_are_dealt_out_before_they_are_summed(spark):
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_missing_rows_are_found_without_sending_the_table_around(spark):
+    table = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "k long, v string")
+    extract = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (3, "c"), (3, "c"), (None, None)], "k long, v string")
+    got = backfill_missing(table, extract, ["k", "v"])
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, got.collect())) == ["Row(k=3, v='c')", "Row(k=None, v=None)"]
+
+
 def test_writes_read_small_parts(spark, tmp_path):
     name, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
     before = spark.conf.get(name)
