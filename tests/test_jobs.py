@@ -297,10 +297,10 @@ def test_a_write_by_another_job_is_kept_or_told(spark, wh):
     other = Warehouse(spark, wh.root)
     wh.overwrite(spark.range(1), "t")
     since = wh.version("t").number
-    find = wh.version
-    wh.version = lambda table: (v := find(table), other.append(spark.range(1), "t") if v.number == since else None)[0]
+    find = wh._states
+    wh._states = lambda table: (found := find(table), other.append(spark.range(1), "t") if found[1].number == since else None)[0]
     wh.append(spark.range(1), "t")
-    assert find("t").number == since + 2 and wh.read("t").count() == 3
+    assert wh.version("t").number == since + 2 and wh.read("t").count() == 3
     with pytest.raises(TableChanged):
         wh.replace_slices(spark.range(1).withColumn("n", F.col("id")), "t", ["id"], [], since)
 
