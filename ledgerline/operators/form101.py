@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.functions.money import money, thousands, zero_money
+from ledgerline.operators.spread import dealt
 from ledgerline.operators.temporal import as_date, latest_per_key, lit_date
 from ledgerline.schemas import (ASSET, FORM_101_FAMILIES, FORM_101_SPLITS, LEDGER_PREFIX_LEN,
                                 LIABILITY, MONEY, ROUBLE_CODES)
@@ -94,7 +95,7 @@ def form_101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnov
         F.when(in_period, money("credit_amount_rub")).alias("turn_cre"),
         none_m.alias("balance_out"))
 
-    per_account = (versions.unionByName(bal).unionByName(turn)
+    per_account = (dealt(versions.unionByName(bal).unionByName(turn), accounts.count() * ((hi - lo).days + 1), "account_rk")
                    .groupBy("account_rk")
                    .agg(F.max("v").alias("v"), *[F.sum(f).alias(f) for f in FORM_101_FAMILIES])
                    .where(F.col("v").isNotNull()))
