@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.functions.money import money, sum_money, times_rate, zero_money
 from ledgerline.operators.fx import rates_in_force, rates_starting_on
+from ledgerline.operators.spread import dealt
 from ledgerline.operators.temporal import latest_per_key, lit_date
 from ledgerline.schemas import MONEY
 
@@ -46,10 +47,10 @@ def in_span(postings: DataFrame, lo: dt.date | None, hi: dt.date | None) -> Data
 def side_totals(postings: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
     """Per day and account: summed credit and debit amounts (NULL amounts
     skipped, an empty side 0) and the number of legs on each side."""
-    legs = posting_legs(in_span(postings, lo, hi))
+    postings = in_span(postings, lo, hi)
+    legs = posting_legs(postings)
     if not postings.isStreaming:  # a stream deals its rows out itself
-        partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        legs = legs.repartition(partitions, "oper_date", "account_rk")
+        legs = dealt(legs, postings.count(), "oper_date", "account_rk")
     return (legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk")
             .agg(F.coalesce(sum_money("credit_amount"), zero_money()).alias("credit_amount"),
                  F.coalesce(sum_money("debet_amount"), zero_money()).alias("debet_amount"),
