@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerline.functions.money import money, times_rate, zero_money
 from ledgerline.operators.fx import rate_in_force_on, rates_in_force
+from ledgerline.operators.spread import dealt
 from ledgerline.operators.temporal import as_date, expand_to_days, latest_per_key, lit_date, valid_on
 from ledgerline.schemas import ASSET, LIABILITY, MONEY
 
@@ -102,11 +103,7 @@ def balance_range(accounts: DataFrame, snapshots: DataFrame, totals: DataFrame,
             "account_rk", lit_date(lo).alias("on_date"), none_v.alias("v"), none_m.alias("debit"),
             none_m.alias("credit"), money("balance_out").alias("seed"), F.lit(0).alias("known")))
 
-    # With a number Spark keeps all partitions. It would merge them by their compressed
-    # size, which for rows as alike as an account's days says little about memory.
-    partitions = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_day = (days.unionByName(moves).unionByName(snaps)
-               .repartition(partitions, "account_rk")
+    per_day = (dealt(days.unionByName(moves).unionByName(snaps), accounts.count() * ((hi - lo).days + 1), "account_rk")
                .groupBy("account_rk", "on_date")
                .agg(F.max("v").alias("v"), F.sum("debit").alias("debit"), F.sum("credit").alias("credit"),
                     F.sum("seed").alias("seed"), F.max("known").alias("known")))

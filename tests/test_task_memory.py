@@ -3,7 +3,9 @@
 import datetime as dt
 from types import SimpleNamespace
 
+from ledgerline.operators import spread
 from ledgerline.operators.balance import balance_range
+from ledgerline.operators.form101 import form_101
 from ledgerline.operators.reconcile import backfill_missing
 from ledgerline.operators.turnover import side_totals
 from ledgerline.plans.warehouse import TASK_BYTES, Warehouse
@@ -30,6 +32,22 @@ def test_postings_are_dealt_out_before_they_are_summed(spark):
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 10)
+    postings = spark.range(200).selectExpr("date'2018-01-01' oper_date", "id credit_account_rk", "id + 1 debet_account_rk",
+                                           "cast(1 as decimal(23,8)) credit_amount", "cast(1 as decimal(23,8)) debet_amount")
+    accounts = spark.range(200).selectExpr("id account_rk", "date'2018-01-01' data_actual_date", "date'2018-01-31' data_actual_end_date",
+                                           "'\u0410' char_type", "1L currency_rk", "'40702' account_number", "'810' currency_code")
+    balances = spark.createDataFrame([], "on_date date, account_rk long, currency_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    turnover = spark.createDataFrame([], "on_date date, account_rk long, debet_amount_rub decimal(23,8), credit_amount_rub decimal(23,8)")
+    ledger = spark.createDataFrame([], "ledger_account int, start_date date, chapter string, ledger_account_name string")
+    rates = spark.createDataFrame([], "currency_rk long, data_actual_date date, data_actual_end_date date, reduced_cource decimal(23,8)")
+    totals = side_totals(postings)
+    for rows, tasks in ((totals, 20), (balance_range(accounts, balances, totals, rates, DAY, DAY), 20),
+                        (form_101(accounts, ledger, balances, turnover, "2018-02-01"), 620)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_missing_rows_are_found_without_sending_the_table_around(spark):
     table = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "k long, v string")
     extract = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (3, "c"), (3, "c"), (None, None)], "k long, v string")
