@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,28 @@ def test_repeated_bytes_go(docs, monkeypatch, block_anchors):
     assert {r["doc_id"]: bytes(r["kept"]) for r in byte_repeats.without_repeats(docs).collect()} == want
 
 
+def test_small_groups_of_repeated_bytes_are_compared_together(spark, monkeypatch):
+    # Made-up texts: 200 pairs share 60 bytes each.
+    texts = [(i, "".join(f"{i % 200:03d}{c}" for c in "abcdefghijklmno")) for i in range(400)]
+    docs = spark.createDataFrame([(i, t + "." * (i > 199)) for i, t in texts], "doc_id long, text string")
+    calls, compare = spark.sparkContext.accumulator(0), byte_repeats._repeats
+
+    def counted(group: pd.DataFrame) -> pd.DataFrame:
+        calls.add(1)
+        return compare(group)
+
+    monkeypatch.setattr(byte_repeats, "_repeats", counted)
+    got = {r["doc_id"]: r["n_removed"] for r in byte_repeats.without_repeats(docs).collect()}
+    assert got == {i: 60 * (i > 199) for i, _ in texts}
+    assert calls.value == 1
+
+
+def test_equal_hashes_lead_to_their_first_place():
+    one = np.array([9 << 40, 1, 9 << 40, (9 << 40) + 1, 1, 9 << 40], np.uint64)
+    two = np.array([5, 0, 5, 5, 0, 6], np.uint64)
+    assert byte_repeats.first_equal(one, two).tolist() == [0, 1, 0, 3, 1, 5]
+
+
 def test_repeated_passages_go_and_others_stay(spark):
     passage = " ".join(f"w{i}" for i in range(30)) + ". And so it ends here."
     rows = [(1, f"First one. {passage} Own words of one."), (2, f"Second text. {passage} Own words of two."), (3, None)]
