@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -100,6 +101,16 @@ def test_groups_get_texts_which_are_smaller_than_their_sets(spark):
         (1, 7, 0, same), (2, 7, 0, f"{same} u\n"), (2, 8, 1, f"{same} u\n")]
 
 
+def test_whole_texts_go_to_their_groups_compressed(spark):
+    # A made-up text.
+    text = " ".join(f"word{i}" for i in range(300))
+    docs = spark.createDataFrame([(1, text)], "id long, text string")
+    rule = set_join.SetRule(jaccard_join.shingle_sets(5), 75)
+    place = spark.createDataFrame([(1, 0, 7, 0, 0)], "id long, part int, hub long, left int, block int")
+    sent = bytes(set_join.candidates(docs, rule).with_texts(place).first().text)
+    assert len(sent) < len(text) / 2 and zlib.decompress(sent).decode() == text
+
+
 def test_columns_of_any_name_stay(spark):
     # Made-up texts; one line comes twice.
     line = "one two three four five six\n"
