@@ -169,6 +169,16 @@ def test_small_groups_of_repeated_bytes_are_compared_together(spark, monkeypatch
     assert calls.value == 1
 
 
+def test_new_strings_of_a_block_are_listed_in_stretches():
+    # Made-up texts: both share 60 bytes with the first one, then go on for 200 of their own.
+    shared = bytes(range(60))
+    own = [bytes((i * k * k + k + i) % 251 for k in range(200)) for i in (3, 5)]
+    group = pd.DataFrame({"hub": 1, "id": [1, 2, 3], "start": [0, 7, 0], "piece": [shared, shared + own[0], shared + own[1]],
+                          "split": True, "block": 0})
+    got = byte_repeats._repeats(group).astype({"piece": object}).to_numpy().tolist()
+    assert got == [[2, 7, 67, None], [3, 0, 60, None], [2, 18, 267, shared[11:] + own[0]], [3, 11, 260, shared[11:] + own[1]]]
+
+
 def test_equal_hashes_lead_to_their_first_place():
     one = np.array([9 << 40, 1, 9 << 40, (9 << 40) + 1, 1, 9 << 40], np.uint64)
     two = np.array([5, 0, 5, 5, 0, 6], np.uint64)
